@@ -1,0 +1,81 @@
+"""Joins whose broadcast side is size-checked and whose hot keys are salted.
+
+The catalog is usually small enough to broadcast, but it grows with the
+data.  `left_join_lookup` broadcasts it only after checking a row bound;
+beyond that bound it runs a shuffle join in which the few item codes that
+carry a large share of the lines are spread over several tasks.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest lookup table, in rows, that is broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+# A key with more left rows than this is salted in the shuffle join.
+DEFAULT_HOT_KEY_ROWS = 1_000_000
+# Number of tasks a salted key is spread over.
+DEFAULT_SALTS = 64
+
+
+def has_at_most(df: DataFrame, max_rows: int) -> bool:
+    """True when `df` has no more than `max_rows` rows.
+
+    Reads at most `max_rows + 1` rows, so the check stays cheap on a large
+    table.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def left_join_lookup(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    salt_by: Sequence[str],
+    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    hot_key_rows: int = DEFAULT_HOT_KEY_ROWS,
+    salts: int = DEFAULT_SALTS,
+) -> DataFrame:
+    """`left LEFT JOIN right USING (key)`, safe for a hot key on the left.
+
+    NULL keys never match.  Every right row with an equal key pairs with the
+    left row, so repeated right keys fan out.  `salt_by` names left columns
+    that identify a row; they decide the salt, which keeps the plan
+    deterministic when a task is retried.
+    """
+    if has_at_most(right, max_broadcast_rows):
+        return left.join(F.broadcast(right), on=key, how="left")
+
+    # Keys with many left rows; at most (left rows / hot_key_rows) of them.
+    hot = (
+        left.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .where(F.col("_n") > hot_key_rows)
+        .select(key, F.lit(True).alias("_hot"))
+    )
+    salted_left = left.join(F.broadcast(hot), on=key, how="left").withColumn(
+        "_salt",
+        F.when(
+            F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in salt_by]), F.lit(salts))
+        ).otherwise(F.lit(0)).cast("long"),
+    )
+    salted_right = right.join(F.broadcast(hot), on=key, how="left").withColumn(
+        "_salt",
+        F.explode(
+            F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+        ).cast("long"),
+    )
+    return (
+        salted_left.drop("_hot")
+        .join(salted_right.drop("_hot"), on=[key, "_salt"], how="left")
+        .drop("_salt")
+    )
+
+
+def keys_in(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Distinct key combinations of `df`, for semi- and anti-joins."""
+    return df.select(*keys).distinct()
