@@ -1,4 +1,4 @@
-"""Reference SQL of the invoice rules, for DuckDB over the same tables.
+"""SQL statements of the invoice rules, for DuckDB over the same tables.
 
 Each constant is one complete statement over views named after the tables
 (`shop_order_lines`, `seller_discounts`, `catalog_items`, ...).  The tests run
