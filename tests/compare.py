@@ -7,6 +7,7 @@ compared the same way and so must agree to within that tolerance.
 
 from __future__ import annotations
 
+import datetime
 import math
 from collections import Counter
 
@@ -45,6 +46,8 @@ def _norm(v, places: int = 6):
         return round(v, places - mag)
     if isinstance(v, list):
         return tuple(_norm(x, places) for x in v)
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None).isoformat()
     if hasattr(v, "isoformat"):
         return v.isoformat()
     return v

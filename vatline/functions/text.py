@@ -25,7 +25,7 @@ MISSING_MARKERS = ("", "NA", "N/A", "#N/A", "NULL", "null", "NaN", "nan", "None"
 
 # A decimal number: optional surrounding spaces, optional sign, digits with at
 # most one decimal point, optional exponent.
-NUMBER_PATTERN = r"\A[ \t]*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?[ \t]*\z"
+NUMBER_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 
 
 def strip_ws(c: Column) -> Column:

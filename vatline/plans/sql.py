@@ -37,7 +37,8 @@ _FILL_COLUMNS = [
 ]
 
 
-def _filled_ctes() -> str:
+def filled_ctes(source: str = "shop_order_lines") -> str:
+    """CTEs `stripped` and `filled`: keys stripped, blanks filled from above."""
     stripped_cols = ",\n           ".join(
         f"regexp_replace({c}, '{STRIP_PATTERN}', '', 'g') AS {c}" if c in ("order_id", "sku_id") else c
         for c in _FILL_COLUMNS
@@ -46,7 +47,7 @@ def _filled_ctes() -> str:
     return f"""stripped AS (
     SELECT batch_id, row_no,
            {stripped_cols}
-    FROM shop_order_lines
+    FROM {source}
 ),
 filled AS (
     SELECT batch_id, row_no,
@@ -57,7 +58,7 @@ filled AS (
 )"""
 
 
-FILLED_CTES = _filled_ctes()
+FILLED_CTES = filled_ctes()
 
 PRICED_CTES = (
     FILLED_CTES

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
-from vatline.operators import cleaning, invoice, pricing, vouchers
-from vatline.sources import tables
+from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
+from vatline.sources import cells, files, tables
 
 
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -69,3 +69,176 @@ def invoice_lines(spark: SparkSession, root: str, config: InvoiceConfig | None =
 def invoice_layout(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """Invoice lines with their sheet row, numbered from row 11 per workbook."""
     return invoice.invoice_layout(invoice_detail(spark, root, config))
+
+
+# Workbook cells and folder listings.
+
+
+def _cells(spark: SparkSession, root: str) -> DataFrame:
+    return tables.workbook_cells(spark, root)
+
+
+def required_sheet_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Each workbook accepted or rejected by its required sheets."""
+    return cells.required_sheet_gate(_cells(spark, root))
+
+
+def first_valid_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The first accepted workbook, the only one a single-workbook run reads."""
+    return cells.first_valid_batch(cells.required_sheet_gate(_cells(spark, root)))
+
+
+def numeric_cell_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Matching-sheet cells that should hold numbers but do not."""
+    return cells.numeric_cell_violations(_cells(spark, root))
+
+
+def discount_header_check(spark: SparkSession, root: str) -> DataFrame:
+    """Absent discount headers of each source sheet."""
+    return cells.discount_header_check(_cells(spark, root))
+
+
+def discount_cell_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Source-sheet discount cells that are not numbers."""
+    return cells.discount_cell_violations(_cells(spark, root))
+
+
+def order_lines_from_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Typed, filled order lines decoded from matching-sheet cells."""
+    return cells.order_lines_from_cells(_cells(spark, root))
+
+
+def sku_discounts_from_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Seller discounts decoded from source-sheet cells by header text."""
+    return cells.sku_discounts_from_cells(_cells(spark, root))
+
+
+def workbook_sheet_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Sheets of each decoded workbook with their row counts."""
+    return cells.workbook_sheet_counts(_cells(spark, root))
+
+
+def workbook_discovery(spark: SparkSession, root: str) -> DataFrame:
+    """Order workbooks in each data folder listing, lock files flagged."""
+    return files.workbook_discovery(tables.workbook_files(spark, root))
+
+
+def input_manifest_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Required input files of every data folder, counted and checked."""
+    return files.input_manifest_audit(tables.workbook_files(spark, root))
+
+
+# Checks of the inputs.
+
+
+def missing_products(spark: SparkSession, root: str) -> DataFrame:
+    """Items sold whose code is not in the catalog, with the sheet's name."""
+    return audits.missing_products(clean_lines(spark, root), clean_catalog(spark, root))
+
+
+def missing_product_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of rows of the missing-product report."""
+    return audits.missing_product_count(missing_products(spark, root))
+
+
+def bundle_value_check(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs whose catalog items do not add up to the SKU's sold value."""
+    return audits.bundle_value_check(clean_lines(spark, root))
+
+
+def unrated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales invoiced without VAT, per workbook and cause."""
+    priced = pricing.priced_lines_detail(clean_lines(spark, root), clean_catalog(spark, root))
+    return audits.unrated_sales(priced)
+
+
+def daily_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders, lines and gross value per order day."""
+    return audits.daily_orders(clean_lines(spark, root))
+
+
+def stale_invoice_batches(spark: SparkSession, root: str) -> DataFrame:
+    """Issued invoice batches whose workbook is no longer delivered."""
+    return audits.stale_invoice_batches(tables.prior_invoices(spark, root), tables.order_lines(spark, root))
+
+
+def unmatched_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Seller discount rows that reach no order line."""
+    return audits.unmatched_discounts(tables.seller_discounts(spark, root), clean_lines(spark, root))
+
+
+def repeated_discount_rows(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs with several discount rows: their sum against the mean spread."""
+    return audits.repeated_discount_rows(tables.seller_discounts(spark, root))
+
+
+def catalog_issues(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows that will distort invoices."""
+    return audits.catalog_issues(tables.catalog(spark, root))
+
+
+def repeated_order_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Order lines pasted twice or more into a sheet."""
+    return audits.repeated_order_lines(clean_lines(spark, root))
+
+
+def redelivered_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Workbooks delivered again under another file name."""
+    return audits.redelivered_workbooks(tables.order_lines(spark, root))
+
+
+def padded_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Stored key values with surrounding white space."""
+    return audits.padded_keys(
+        tables.order_lines(spark, root), tables.seller_discounts(spark, root), tables.catalog(spark, root)
+    )
+
+
+def shared_invoice_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice numbers holding more than one order."""
+    return audits.shared_invoice_groups(clean_lines(spark, root))
+
+
+def blank_order_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Fully blank rows inside order sheets."""
+    return audits.blank_order_rows(tables.order_lines(spark, root))
+
+
+# Reports over invoice lines.
+
+
+def lost_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Discount money that no voucher line carries."""
+    priced = pricing.priced_lines_detail(clean_lines(spark, root), clean_catalog(spark, root))
+    shares = vouchers.line_discount_shares(priced, clean_discounts(spark, root))
+    return reports.lost_discounts(shares, vouchers.voucher_lines(shares))
+
+
+def invoice_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Goods, deductions and amount payable per invoice."""
+    return reports.invoice_totals(invoice_detail(spark, root))
+
+
+def batch_invoice_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Run summary per workbook."""
+    return reports.batch_invoice_summary(invoice_detail(spark, root))
+
+
+def vat_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Net sales and output VAT per month and rate."""
+    return reports.vat_by_month(invoice_detail(spark, root), clean_lines(spark, root))
+
+
+def issued_vat_by_rate(spark: SparkSession, root: str) -> DataFrame:
+    """VAT already issued per workbook and rate."""
+    return reports.issued_vat_by_rate(tables.prior_invoices(spark, root))
+
+
+def top_items_by_net_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty items with the largest net invoiced value."""
+    return reports.top_items_by_net_sales(invoice_detail(spark, root))
+
+
+def invoice_rerun_diff(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """New invoice lines of each workbook compared with those already issued."""
+    return reports.invoice_rerun_diff(tables.prior_invoices(spark, root), invoice_detail(spark, root, config))
