@@ -11,7 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
 from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
+from vatline.sinks import tables as sinks
+from vatline.session import scratch_path
 from vatline.sources import cells, files, tables
+from vatline.streaming.invoice_stream import StreamPaths, read_stream_output, start_invoice_stream
 
 
 def clean_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -242,3 +245,31 @@ def top_items_by_net_sales(spark: SparkSession, root: str) -> DataFrame:
 def invoice_rerun_diff(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """New invoice lines of each workbook compared with those already issued."""
     return reports.invoice_rerun_diff(tables.prior_invoices(spark, root), invoice_detail(spark, root, config))
+
+
+def invoice_upsert(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """The invoice table after a run: rerun workbooks replaced whole.
+
+    New lines are stamped with the run's time; earlier lines of workbooks
+    without new lines are kept.  `sinks.tables.upsert_invoice_lines` writes
+    the same result into a partitioned table.
+    """
+    new_lines = sinks.stamp_written_at(invoice_lines(spark, root, config))
+    return sinks.merged_invoice_table(tables.prior_invoices(spark, root), new_lines)
+
+
+def invoice_stream(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """Invoice lines kept by the streaming job after all order lines arrived.
+
+    Streams the order-line files, keeping progress and staged rows in a new
+    folder under the session's checkpoint folder, runs until every file
+    present is processed, and reads the per-workbook output back.
+    """
+    out = scratch_path(spark, "invoice-stream")
+    paths = StreamPaths(checkpoint=f"{out}/checkpoint", staging=f"{out}/staging", output=f"{out}/output")
+    query = start_invoice_stream(
+        spark, tables.table_path(root, tables.ORDER_LINES), clean_discounts(spark, root), clean_catalog(spark, root),
+        paths, config,
+    )
+    query.awaitTermination()
+    return read_stream_output(spark, paths.output)
