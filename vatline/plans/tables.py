@@ -268,7 +268,7 @@ def invoice_stream(spark: SparkSession, root: str, config: InvoiceConfig | None
     out = scratch_path(spark, "invoice-stream")
     paths = StreamPaths(checkpoint=f"{out}/checkpoint", staging=f"{out}/staging", output=f"{out}/output")
     query = start_invoice_stream(
-        spark, tables.table_path(root, tables.ORDER_LINES), clean_discounts(spark, root), clean_catalog(spark, root),
+        spark, tables.table_glob(root, tables.ORDER_LINES), clean_discounts(spark, root), clean_catalog(spark, root),
         paths, config,
     )
     query.awaitTermination()

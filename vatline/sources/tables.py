@@ -20,6 +20,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(root: str, name: str) -> str:
+    """The table's path as a glob that matches exactly that file or folder.
+
+    A file stream source needs a folder or a glob; the one-choice brace
+    pattern lets it watch a table stored as one file as well as a folder.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan one table of the data root."""
     return spark.read.parquet(table_path(root, name))
