@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
 from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
+from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
 from vatline.session import scratch_path
 from vatline.sources import cells, files, tables
@@ -74,6 +75,16 @@ def invoice_layout(spark: SparkSession, root: str, config: InvoiceConfig | None
     return invoice.invoice_layout(invoice_detail(spark, root, config))
 
 
+def invoice_workbook_export(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """Each workbook's laid-out invoice as a new spreadsheet file.
+
+    One row per workbook: `batch_id`, `file_name`, `n_lines` and the file's
+    bytes in `content`; `sinks.spreadsheets.write_workbook_files` writes
+    them out.
+    """
+    return spreadsheet_sinks.render_invoice_workbooks(invoice_layout(spark, root, config), config)
+
+
 # Workbook cells and folder listings.
 
 
