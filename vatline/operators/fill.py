@@ -51,10 +51,12 @@ def forward_fill(
         ]
     )
 
-    # Last value of every column in every chunk after the local fill: one row
-    # per chunk.  Taken from `local`, so both branches share one shuffle of
-    # the input and the input is computed once.
-    summary = local.groupBy(*by, _CHUNK).agg(*[F.max_by(F.col(c), order_col).alias(c) for c in columns])
+    # Last non-NULL value of every column in every chunk: one row per chunk,
+    # aggregated from the input with a map-side partial aggregate, so only a
+    # few rows per task cross the network besides the window's own shuffle.
+    summary = chunked.groupBy(*by, _CHUNK).agg(
+        *[F.max_by(F.col(c), F.when(F.col(c).isNotNull(), order_col)).alias(c) for c in columns]
+    )
     earlier = (
         Window.partitionBy(*by)
         .orderBy(_CHUNK)
@@ -66,17 +68,13 @@ def forward_fill(
         *[F.last(F.col(c), ignorenulls=True).over(earlier).alias(f"_carry_{i}") for i, c in enumerate(columns)],
     )
 
-    # A null-safe join infers no IS NOT NULL filter, so the summary branch
-    # keeps the same input plan as `local` and Spark reuses its shuffle.
-    carried = carried.select(*[F.col(k).alias(f"_key_{i}") for i, k in enumerate([*by, _CHUNK])], *carried.columns[len(by) + 1 :])
-    cond = [local[k].eqNullSafe(carried[f"_key_{i}"]) for i, k in enumerate([*by, _CHUNK])]
-    joined = local.join(carried, on=cond, how="left")
+    joined = local.join(carried, on=[*by, _CHUNK], how="left")
     out = []
     for c in df.columns:
         if c in columns:
-            out.append(F.coalesce(local[c], F.col(f"_carry_{list(columns).index(c)}")).alias(c))
+            out.append(F.coalesce(F.col(c), F.col(f"_carry_{list(columns).index(c)}")).alias(c))
         else:
-            out.append(local[c])
+            out.append(F.col(c))
     return joined.select(*out)
 
 
