@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -119,3 +120,36 @@ def test_written_files_replace_whole(spark, odd_root):
     assert names == sorted(os.path.basename(r.path) for r in written)
     for r in written:
         assert os.path.getsize(r.path) == r.length
+
+
+def _write_catalog_file(path, header, records):
+    rows = [(1, header)] + [(i, list(r)) for i, r in enumerate(records, start=2)]
+    with open(path, "wb") as f:
+        f.write(spreadsheet.write_workbook([("Sheet1", rows), ("Notes", [(1, ["other sheet"])])]))
+
+
+def test_catalog_file_reads_back_as_clean_products(spark, odd_root):
+    from vatline.sources import cells as cell_source
+
+    catalog = tables.clean_products(spark, odd_root)
+    records = [(r.item_code, r.item_name, r.item_unit, r.tax_ratio) for r in catalog.collect()]
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    # Headers in another order than the table, with an extra column.
+    header = ["item_name", "barcode", "tax_ratio", "item_code", "item_unit"]
+    _write_catalog_file(
+        f"{folder}/catalog.xlsx", header, [(n, None, t, c, u) for c, n, u, t in records]
+    )
+    scanned = sources.workbook_sheet_scan(sources.read_spreadsheet_files(spark, folder, "*.xlsx"))
+    products = cell_source.products_from_cells(scanned.where(F.col("sheet_index") == 1))
+    assert products.columns == catalog.columns
+    assert products.exceptAll(catalog).count() == 0 and catalog.exceptAll(products).count() == 0
+
+
+def test_catalog_file_without_a_header_fails(spark):
+    from vatline.sources import cells as cell_source
+
+    folder = tempfile.mkdtemp(prefix="catalog-")
+    _write_catalog_file(f"{folder}/c.xlsx", ["item_code", "item_name", "item_unit"], [("MH1", "A", "Cai")])
+    scanned = sources.workbook_sheet_scan(sources.read_spreadsheet_files(spark, folder, "*.xlsx"))
+    with pytest.raises(Exception, match="tax_ratio"):
+        cell_source.products_from_cells(scanned.where(F.col("sheet_index") == 1)).collect()

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from vatline.config import DISCOUNT_HEADERS, InvoiceConfig
+from vatline.config import CATALOG_HEADERS, DISCOUNT_HEADERS, InvoiceConfig
 from vatline.functions.text import cell_text, is_missing_marker, is_number_text
 from vatline.operators.cleaning import clean_order_lines
 from vatline.schemas import SHEET_COLUMNS
@@ -264,3 +264,42 @@ def workbook_sheet_counts(cells: DataFrame) -> DataFrame:
         F.max(F.col("row_no").cast("long")).alias("max_row_no"),
         F.count(F.when(F.exists(F.col("cells"), lambda c: c.isNotNull()), F.lit(1))).alias("n_nonblank"),
     )
+
+
+def products_from_cells(rows: DataFrame) -> DataFrame:
+    """Catalog sheet rows to clean products, columns found by header text.
+
+    `rows` hold one sheet per catalog file (`batch_id` = the file,
+    `row_no`, `cells`), such as the first sheet of each file scanned by
+    `vatline.sources.spreadsheets`.  Row 1 names the columns; the four
+    catalog headers may sit at any position.  Every later row with some
+    content gives one product, repeats kept, texts exact.  The catalog is
+    required input, so a file lacking a header or holding a rate that is
+    not a number stops the job with an error naming the file (and row).
+    """
+    header = rows.where(F.col("row_no") == 1).groupBy("batch_id").agg(
+        *[
+            F.max(F.array_position(F.col("cells"), h)).cast("int").alias(f"_pos_{name}")
+            for h, name in CATALOG_HEADERS.items()
+        ]
+    )
+    data = rows.where((F.col("row_no") >= 2) & row_has_content(F.col("cells"))).join(header, "batch_id", "left")
+    fields = {}
+    for h, name in CATALOG_HEADERS.items():
+        pos = F.coalesce(F.col(f"_pos_{name}"), F.lit(0))
+        missing = F.raise_error(F.concat(F.lit(f"catalog header '{h}' missing in "), F.col("batch_id")))
+        fields[name] = F.when(pos == 0, missing).otherwise(cell_text(F.get(F.col("cells"), pos - 1)))
+    rate_text = fields["tax_ratio"]
+    bad_rate = F.raise_error(
+        F.concat(F.lit("tax_ratio is not a number in "), F.col("batch_id"), F.lit(" row "),
+                 F.col("row_no").cast("string"), F.lit(": "), rate_text)
+    )
+    rate = F.when(rate_text.isNull() | is_missing_marker(rate_text), F.lit(None).cast("double")).when(
+        is_number_text(rate_text), _number_value(rate_text)
+    ).otherwise(bad_rate.cast("double"))
+    return data.select(
+        fields["item_code"].cast("string").alias("item_code"),
+        fields["item_name"].cast("string").alias("item_name"),
+        fields["item_unit"].cast("string").alias("item_unit"),
+        rate.cast("double").alias("tax_ratio"),
+    )
