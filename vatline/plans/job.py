@@ -14,8 +14,12 @@ A run over many shop data folders at once:
    after writing it when `fail_on_missing` is set and it has rows;
 6. return one summary row per workbook.
 
-The invoice lines are computed once: the table write cuts the lineage and
-the summary reads the counts back from the written table.
+The clean order lines feed the goods lines, the voucher lines and the
+missing-product report, so they are checkpointed once into the shared
+checkpoint folder: the fill-down runs once, and a lost executor does not
+send the later steps back to the raw cells.  The invoice lines are computed
+once too: the table write cuts the lineage and the summary reads the counts
+back from the written table.
 """
 
 from __future__ import annotations
@@ -28,6 +32,7 @@ from pyspark.sql import functions as F
 
 from vatline.config import InvoiceConfig
 from vatline.operators import audits, cleaning, invoice
+from vatline.session import scratch_root
 from vatline.sinks import tables as sinks
 from vatline.sources import cells as cell_source
 from vatline.sources import files as file_source
@@ -81,7 +86,8 @@ def run_invoice_job(
     workbooks = usable_workbooks(files)
     run_cells = cells.join(workbooks.select("batch_id"), "batch_id", "left_semi")
 
-    lines = cell_source.order_lines_from_cells(run_cells, config)
+    scratch_root(spark)
+    lines = cell_source.order_lines_from_cells(run_cells, config).checkpoint(eager=True)
     discounts = cell_source.sku_discounts_from_cells(run_cells, config)
     products = cleaning.clean_products(catalog)
 
