@@ -29,6 +29,7 @@ CASES = [
     ("stale_invoice_batches", A.STALE_INVOICE_BATCHES_SQL),
     ("unmatched_discounts", A.UNMATCHED_DISCOUNTS_SQL),
     ("repeated_discount_rows", A.REPEATED_DISCOUNT_ROWS_SQL),
+    ("discount_over_value", A.DISCOUNT_OVER_VALUE_SQL),
     ("catalog_issues", A.CATALOG_ISSUES_SQL),
     ("repeated_order_lines", A.REPEATED_ORDER_LINES_SQL),
     ("redelivered_workbooks", A.REDELIVERED_WORKBOOKS_SQL),

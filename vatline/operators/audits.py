@@ -132,6 +132,38 @@ def repeated_discount_rows(discounts: DataFrame) -> DataFrame:
     )
 
 
+def discount_over_value(lines: DataFrame, discounts: DataFrame) -> DataFrame:
+    """SKUs whose allocated seller discount exceeds the gross value of their lines.
+
+    The invoice spreads a SKU's discount rows over its lines and keeps
+    `sum / number of rows` in total (a repeated row halves each copy), so
+    that is the amount compared with the SKU's gross line value.  Such a
+    voucher reduces the invoice by more than the goods it belongs to.  Both
+    sides are reduced to one row per SKU before they meet, so a hot SKU key
+    never crosses the network as many rows.
+    """
+    goods = lines.groupBy(*SKU_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(gross_value(F.col("item_price"), F.col("item_quantity"))).alias("goods_value"),
+    )
+    allocated = discounts.groupBy(*SKU_KEY).agg(
+        F.count(F.lit(1)).alias("n_discount_rows"),
+        (F.sum("sku_seller_discount") / F.count(F.lit(1))).alias("allocated_discount"),
+    )
+    return (
+        goods.join(allocated, SKU_KEY)
+        .where(F.col("allocated_discount") > F.col("goods_value"))
+        .select(
+            *SKU_KEY,
+            "n_lines",
+            "goods_value",
+            "n_discount_rows",
+            "allocated_discount",
+            (F.col("allocated_discount") - F.col("goods_value")).alias("excess"),
+        )
+    )
+
+
 def catalog_issues(catalog: DataFrame) -> DataFrame:
     """One row per catalog row and issue: repeated, unrated, odd rate, padded."""
     repeats = (

@@ -74,6 +74,23 @@ REPEATED_DISCOUNT_ROWS_SQL = """SELECT batch_id, order_id, sku_id, count(*) AS n
        sum(sku_seller_discount) AS total, avg(sku_seller_discount) AS allocated
 FROM seller_discounts GROUP BY batch_id, order_id, sku_id HAVING count(*) >= 2"""
 
+DISCOUNT_OVER_VALUE_SQL = f"""WITH {FILLED_CTES},
+per_sku AS (
+    SELECT batch_id, order_id, sku_id, count(*) AS n_lines, sum({_GROSS}) AS goods_value
+    FROM filled GROUP BY batch_id, order_id, sku_id
+),
+allocated AS (
+    SELECT batch_id, order_id, sku_id, count(*) AS n_discount_rows,
+           sum(CASE WHEN isnan(sku_seller_discount) THEN NULL ELSE sku_seller_discount END) / count(*)
+               AS allocated_discount
+    FROM seller_discounts GROUP BY batch_id, order_id, sku_id
+)
+SELECT p.batch_id, p.order_id, p.sku_id, p.n_lines, p.goods_value, a.n_discount_rows, a.allocated_discount,
+       a.allocated_discount - p.goods_value AS excess
+FROM per_sku p
+JOIN allocated a ON a.batch_id = p.batch_id AND a.order_id = p.order_id AND a.sku_id = p.sku_id
+WHERE a.allocated_discount > p.goods_value"""
+
 CATALOG_ISSUES_SQL = f"""WITH c AS (
     SELECT item_code, item_name, CASE WHEN isnan(tax_ratio) THEN NULL ELSE tax_ratio END AS tax_ratio
     FROM catalog_items

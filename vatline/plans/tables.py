@@ -186,6 +186,11 @@ def repeated_discount_rows(spark: SparkSession, root: str) -> DataFrame:
     return audits.repeated_discount_rows(tables.seller_discounts(spark, root))
 
 
+def discount_over_value(spark: SparkSession, root: str) -> DataFrame:
+    """SKUs whose allocated seller discount exceeds their gross line value."""
+    return audits.discount_over_value(clean_lines(spark, root), clean_discounts(spark, root))
+
+
 def catalog_issues(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows that will distort invoices."""
     return audits.catalog_issues(tables.catalog(spark, root))
