@@ -41,3 +41,23 @@ def test_position_within_small_buckets_matches_row_number(spark, odd_root):
             "position")
     )
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+@pytest.mark.parametrize("bucket_numbers", [1, 2, 7])
+def test_gaps_across_small_buckets_match_sql(spark, odd_root, bucket_numbers):
+    from vatline.operators import audits
+    from vatline.plans import audit_sql
+
+    lines = cleaning.clean_order_lines(tables.order_lines(spark, odd_root))
+    gaps = audits.invoice_number_gaps(lines, bucket_numbers=bucket_numbers)
+    assert_same_rows(gaps, odd_root, audit_sql.INVOICE_NUMBER_GAPS_SQL)
+
+
+def test_gaps_of_made_up_numbers(spark):
+    from vatline.operators import audits
+
+    # Made-up invoice numbers: repeats, a null, gaps inside and across buckets.
+    rows = [("a", 1), ("a", 1), ("a", 2), ("a", 5), ("a", None), ("a", 9), ("a", 30), ("b", 4), ("b", 6)]
+    lines = spark.createDataFrame(rows, "batch_id string, order_group long")
+    got = sorted(tuple(r) for r in audits.invoice_number_gaps(lines, bucket_numbers=4).collect())
+    assert got == [("a", 3, 4, 2), ("a", 6, 8, 3), ("a", 10, 29, 20), ("b", 5, 5, 1)]

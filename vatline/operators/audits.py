@@ -9,7 +9,7 @@ reduced with a map-side partial aggregate before they are shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vatline.functions.money import nan_to_null
@@ -164,6 +164,46 @@ def discount_over_value(lines: DataFrame, discounts: DataFrame) -> DataFrame:
     )
 
 
+# Invoice numbers per bucket when gaps are searched in parallel.
+GAP_BUCKET_NUMBERS = 1 << 16
+
+
+def invoice_number_gaps(lines: DataFrame, bucket_numbers: int = GAP_BUCKET_NUMBERS) -> DataFrame:
+    """Runs of invoice numbers missing inside each workbook's numbering.
+
+    Between the smallest and the largest invoice number (`order_group`) of a
+    workbook, every run of absent numbers gives one row: `gap_start`,
+    `gap_end` and `n_missing`.  Each distinct number is compared with the
+    one before it: within buckets of `bucket_numbers` consecutive numbers in
+    parallel, and across buckets through the largest number of the previous
+    non-empty bucket, so a large workbook is not handled by one task.
+    """
+    nums = lines.where(F.col("order_group").isNotNull()).select("batch_id", F.col("order_group").alias("g")).distinct()
+    bucket = F.floor(F.col("g") / F.lit(bucket_numbers)).cast("long")
+    nums = nums.withColumn("_bucket", bucket)
+    local = nums.withColumn("_prev", F.lag("g").over(Window.partitionBy("batch_id", "_bucket").orderBy("g")))
+    carried = (
+        nums.groupBy("batch_id", "_bucket")
+        .agg(F.max("g").alias("_bucket_max"))
+        .select(
+            "batch_id",
+            "_bucket",
+            F.lag("_bucket_max").over(Window.partitionBy("batch_id").orderBy("_bucket")).alias("_carry"),
+        )
+    )
+    prev = F.coalesce(F.col("_prev"), F.col("_carry"))
+    return (
+        local.join(carried, ["batch_id", "_bucket"], "left")
+        .where(prev.isNotNull() & (F.col("g") - prev > 1))
+        .select(
+            "batch_id",
+            (prev + 1).alias("gap_start"),
+            (F.col("g") - 1).alias("gap_end"),
+            (F.col("g") - prev - 1).alias("n_missing"),
+        )
+    )
+
+
 def catalog_issues(catalog: DataFrame) -> DataFrame:
     """One row per catalog row and issue: repeated, unrated, odd rate, padded."""
     repeats = (

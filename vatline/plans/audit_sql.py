@@ -91,6 +91,12 @@ FROM per_sku p
 JOIN allocated a ON a.batch_id = p.batch_id AND a.order_id = p.order_id AND a.sku_id = p.sku_id
 WHERE a.allocated_discount > p.goods_value"""
 
+INVOICE_NUMBER_GAPS_SQL = f"""WITH {FILLED_CTES},
+nums AS (SELECT DISTINCT batch_id, order_group AS g FROM filled WHERE order_group IS NOT NULL),
+prev AS (SELECT batch_id, g, lag(g) OVER (PARTITION BY batch_id ORDER BY g) AS p FROM nums)
+SELECT batch_id, p + 1 AS gap_start, g - 1 AS gap_end, g - p - 1 AS n_missing
+FROM prev WHERE g - p > 1"""
+
 CATALOG_ISSUES_SQL = f"""WITH c AS (
     SELECT item_code, item_name, CASE WHEN isnan(tax_ratio) THEN NULL ELSE tax_ratio END AS tax_ratio
     FROM catalog_items

@@ -191,6 +191,11 @@ def discount_over_value(spark: SparkSession, root: str) -> DataFrame:
     return audits.discount_over_value(clean_lines(spark, root), clean_discounts(spark, root))
 
 
+def invoice_number_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of invoice numbers missing inside each workbook's numbering."""
+    return audits.invoice_number_gaps(clean_lines(spark, root))
+
+
 def catalog_issues(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows that will distort invoices."""
     return audits.catalog_issues(tables.catalog(spark, root))
