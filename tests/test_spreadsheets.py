@@ -29,11 +29,8 @@ def test_text_cells_round_trip(rows):
     back = [(r, c) for _, _, r, c in spreadsheet.read_workbook(data)]
     width = max((len(c) for c in rows), default=0)
     expected = [(i, list(c) + [None] * (width - len(c))) for i, c in numbered]
-    if not any(v is not None for c in rows for v in c):
-        # Without any cell the sheet keeps its used range of blank rows.
-        assert [c for _, c in back] == [[None] * width for _ in rows]
-    else:
-        assert back == expected
+    # An empty sheet reads back as one blank row 1.
+    assert back == (expected or [(1, [None])])
 
 
 def test_sheets_numbers_and_gaps():
@@ -48,6 +45,7 @@ def test_sheets_numbers_and_gaps():
         (1, "GHEPSP", 2, [None, None, None, None]),
         (1, "GHEPSP", 3, [None, None, None, None]),
         (1, "GHEPSP", 4, [None, "1.5", "2", " x\t"]),
+        (2, "NGUON", 1, [None]),
         (3, "Other", 1, ["TRUE"]),
     ]
     assert spreadsheet.column_letters(40) == "AN" and spreadsheet.column_number("AN") == 40
@@ -71,6 +69,7 @@ def test_scan_decodes_files_in_parallel_and_skips_lock_files(spark):
     assert rows == [
         ("a.xlsm", 1, "GHEPSP", 1, ("h1", "h2")),
         ("a.xlsm", 1, "GHEPSP", 2, ("1", None)),
+        ("a.xlsm", 2, "NGUON", 1, (None,)),
         ("b.xlsm", 1, "NGUON", 1, ("Order ID",)),
         ("b.xlsm", 1, "NGUON", 2, (None,)),
         ("b.xlsm", 1, "NGUON", 3, ("A1 ",)),
@@ -153,3 +152,47 @@ def test_catalog_file_without_a_header_fails(spark):
     scanned = sources.workbook_sheet_scan(sources.read_spreadsheet_files(spark, folder, "*.xlsx"))
     with pytest.raises(Exception, match="tax_ratio"):
         cell_source.products_from_cells(scanned.where(F.col("sheet_index") == 1)).collect()
+
+
+_HAND_WRITTEN = {
+    "[Content_Types].xml": '<?xml version="1.0"?><Types xmlns="http://schemas.openxmlformats.org/package/2006/'
+    'content-types"/>',
+    "xl/workbook.xml": '<?xml version="1.0"?><workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/'
+    '2006/main" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
+    '<sheet name="NGUON" sheetId="7" r:id="rId9"/><sheet name="GHEPSP" sheetId="2" r:id="rId3"/>'
+    '</sheets></workbook>',
+    "xl/_rels/workbook.xml.rels": '<?xml version="1.0"?><Relationships xmlns="http://schemas.openxmlformats.org/'
+    'package/2006/relationships"><Relationship Id="rId3" Type="x" Target="/xl/worksheets/data.xml"/>'
+    '<Relationship Id="rId9" Type="x" Target="worksheets/src.xml"/><Relationship Id="rId1" Type="x" '
+    'Target="styles.xml"/></Relationships>',
+    "xl/sharedStrings.xml": '<?xml version="1.0"?><sst xmlns="http://schemas.openxmlformats.org/spreadsheetml/'
+    '2006/main"><si><t>Order ID</t></si><si><r><t>SKU </t></r><r><rPr/><t>ID</t></r><rPh><t>ignored</t></rPh>'
+    '</si><si><t xml:space="preserve">  A1_x000D_</t></si></sst>',
+    # Sparse cells, a formula with its cached text, a boolean, an error and a
+    # row without a reference.
+    "xl/worksheets/src.xml": '<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+    'spreadsheetml/2006/main"><dimension ref="A1:D4"/><sheetData><row r="1"><c r="A1" t="s"><v>0</v></c>'
+    '<c r="C1" t="s"><v>1</v></c></row><row r="3"><c r="A3" t="s"><v>2</v></c><c r="B3" t="str"><f>A3</f>'
+    '<v>x</v></c><c r="C3" t="b"><v>1</v></c><c r="D3" t="e"><v>#N/A</v></c></row><row><c t="inlineStr">'
+    '<is><t>inline</t></is></c><c><v>1.5E-3</v></c></row></sheetData></worksheet>',
+    "xl/worksheets/data.xml": '<?xml version="1.0"?><worksheet xmlns="http://schemas.openxmlformats.org/'
+    'spreadsheetml/2006/main"><sheetData/></worksheet>',
+}
+
+
+def test_reads_hand_written_sheet_xml():
+    import io
+    import zipfile
+
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as archive:
+        for name, text in _HAND_WRITTEN.items():
+            archive.writestr(name, text)
+    rows = list(spreadsheet.read_workbook(buffer.getvalue()))
+    assert rows == [
+        (1, "NGUON", 1, ["Order ID", None, "SKU ID", None]),
+        (1, "NGUON", 2, [None, None, None, None]),
+        (1, "NGUON", 3, ["  A1\r", "x", "TRUE", "#N/A"]),
+        (1, "NGUON", 4, ["inline", "1.5E-3", None, None]),
+        (2, "GHEPSP", 1, [None]),
+    ]

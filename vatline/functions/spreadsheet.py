@@ -138,7 +138,8 @@ def iter_sheet_rows(
 
     Rows run from 1 to the last row of the sheet's used range and are padded
     with None to its width, so the sheet reads back as a full grid.  A row
-    wider than the declared range keeps all its cells.
+    wider than the declared range keeps all its cells.  An empty sheet gives
+    one blank row 1, so that the sheet is still seen to exist.
     """
     width, last_row = 0, 0
     next_row = 1
@@ -163,8 +164,8 @@ def iter_sheet_rows(
                 yield row_no, cells
                 next_row = row_no + 1
                 elem.clear()
-    while next_row <= last_row:
-        yield next_row, [None] * width
+    while next_row <= max(last_row, 1):
+        yield next_row, [None] * max(width, 1)
         next_row += 1
 
 
