@@ -36,6 +36,7 @@ from vatline.session import scratch_root
 from vatline.sinks import tables as sinks
 from vatline.sources import cells as cell_source
 from vatline.sources import files as file_source
+from vatline.sources import spreadsheets
 
 
 class MissingProductsError(RuntimeError):
@@ -135,3 +136,73 @@ def run_invoice_job(
         .otherwise(F.lit("written"))
     )
     return summary.withColumn("status", status)
+
+
+def decode_workbook_cells(spark: SparkSession, files: DataFrame) -> DataFrame:
+    """Decoded cells of spreadsheet files, parsed once.
+
+    `files` come from `spreadsheets.read_spreadsheet_files`.  The cells are
+    checkpointed into the shared checkpoint folder: the sheet gate, the
+    number checks, the order lines and the discounts all read them, and
+    decoding is the one costly Python step.
+    """
+    scratch_root(spark)
+    return spreadsheets.as_workbook_cells(spreadsheets.workbook_sheet_scan(files)).checkpoint(eager=True)
+
+
+def load_order_workbooks(
+    spark: SparkSession,
+    folder: str | list[str],
+    config: InvoiceConfig | None = None,
+    first_only: bool = False,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Order workbook files under `folder` to (order lines, discounts, gate).
+
+    Lock files are skipped; workbooks lacking a required sheet are rejected
+    in the gate (`batch_id`, `missing`, `accepted`) and give no rows.  With
+    `first_only`, only the first accepted workbook by path is used, as a
+    single-workbook run would.
+    """
+    config = config or InvoiceConfig()
+    cells = decode_workbook_cells(spark, spreadsheets.read_spreadsheet_files(spark, folder, "*.xlsm"))
+    gate = cell_source.required_sheet_gate(cells, config)
+    if first_only:
+        cells = cells.join(cell_source.first_valid_batch(gate).select("batch_id"), "batch_id", "left_semi")
+    lines = cell_source.order_lines_from_cells(cells, config)
+    discounts = cell_source.sku_discounts_from_cells(cells, config)
+    return lines, discounts, gate
+
+
+def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the first sheet of every catalog file under `folder`."""
+    files = spreadsheets.read_spreadsheet_files(spark, folder, "*.xlsx")
+    first_sheets = spreadsheets.workbook_sheet_scan(files).where(F.col("sheet_index") == 1)
+    return cell_source.products_from_cells(first_sheets)
+
+
+def run_invoice_job_on_folder(
+    spark: SparkSession,
+    data_root: str,
+    paths: JobPaths,
+    config: InvoiceConfig | None = None,
+    fail_on_missing: bool = False,
+) -> DataFrame:
+    """The whole run over one shop data folder of real files.
+
+    `data_root` holds the order workbooks, the invoice template and the
+    catalog in their usual subfolders.  The folder is listed and audited,
+    the workbooks and the catalog files are decoded on executors, and the
+    run continues as `run_invoice_job`.  A folder that fails the audit
+    yields an empty summary and writes nothing but an empty report.
+    """
+    root = data_root.rstrip("/")
+    listing = file_source.list_files(spark, root)
+    audit = file_source.input_manifest_audit(listing)
+    if file_source.failed_roots(audit).limit(1).count():
+        cells = spark.createDataFrame([], "batch_id string, sheet string, row_no long, cells array<string>")
+        catalog = spark.createDataFrame([], "item_code string, item_name string, item_unit string, tax_ratio double")
+    else:
+        orders = spreadsheets.read_spreadsheet_files(spark, f"{root}/{file_source.ORDERS_FOLDER}", "*.xlsm")
+        cells = decode_workbook_cells(spark, orders)
+        catalog = read_catalog_files(spark, f"{root}/{file_source.CATALOG_FOLDER}")
+    return run_invoice_job(spark, listing, cells, catalog, paths, config, fail_on_missing)

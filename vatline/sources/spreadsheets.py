@@ -86,14 +86,19 @@ def _decode_sheet_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
         yield pd.DataFrame(rows, columns=SHEET_LIST_SCHEMA.fieldNames())
 
 
+def _plain_paths(files: DataFrame) -> DataFrame:
+    # Local files are named by plain path, as in folder listings.
+    return files.select(F.regexp_replace(F.col("path"), r"^file:", "").alias("path"), "content")
+
+
 def workbook_sheet_scan(files: DataFrame) -> DataFrame:
     """One row per sheet row of every file in `files` (`path`, `content`)."""
-    return files.select("path", "content").mapInPandas(_decode_rows, SCANNED_ROW_SCHEMA)
+    return _plain_paths(files).mapInPandas(_decode_rows, SCANNED_ROW_SCHEMA)
 
 
 def workbook_sheets(files: DataFrame) -> DataFrame:
     """Every sheet of every file, empty sheets included, with its position."""
-    return files.select("path", "content").mapInPandas(_decode_sheet_names, SHEET_LIST_SCHEMA)
+    return _plain_paths(files).mapInPandas(_decode_sheet_names, SHEET_LIST_SCHEMA)
 
 
 def as_workbook_cells(scanned: DataFrame) -> DataFrame:
