@@ -8,10 +8,11 @@ A run over many shop data folders at once:
    files, and keep those whose decoded cells hold both required sheets;
 3. decode order lines and seller discounts from the cells; a workbook with a
    malformed number yields no lines;
-4. compute the invoice lines and merge them into the invoice table, one
+4. write the missing-product report, empty or not, and stop with an error
+   after writing it when `fail_on_missing` is set and it has rows, before
+   any invoice is written;
+5. compute the invoice lines and merge them into the invoice table, one
    partition per workbook, replacing only the workbooks that got lines;
-5. write the missing-product report, empty or not, and stop with an error
-   after writing it when `fail_on_missing` is set and it has rows;
 6. return one summary row per workbook.
 
 The clean order lines feed the goods lines, the voucher lines and the
@@ -92,9 +93,8 @@ def run_invoice_job(
     discounts = cell_source.sku_discounts_from_cells(run_cells, config)
     products = cleaning.clean_products(catalog)
 
-    run_start = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
-    sinks.upsert_invoice_lines(invoice.invoice_lines(lines, discounts, products, config), paths.invoice_table)
-
+    # The report comes first, so that a run stopped for missing items writes
+    # the report but leaves the invoice table as it was.
     missing = audits.missing_products(lines, products)
     sinks.write_report(missing, paths.missing_report)
     if fail_on_missing:
@@ -102,6 +102,9 @@ def run_invoice_job(
         if n_missing:
             raise MissingProductsError(f"items not in the catalog; see {paths.missing_report}")
 
+    run_start = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
+    sinks.upsert_invoice_lines(invoice.invoice_lines(lines, discounts, products, config), paths.invoice_table)
+
     written = (
         sinks.read_invoice_table(spark, paths.invoice_table)
         .where(F.col("written_at") >= F.lit(run_start.replace(tzinfo=None)))
