@@ -67,3 +67,20 @@ def test_replayed_micro_batch_is_not_doubled(spark, odd_root):
     # The same micro-batch id delivered again, as after a failure before commit.
     write(rows, 0)
     assert_same_rows(read_stream_output(spark, paths.output), odd_root, S.INVOICE_LINES_SQL)
+
+
+def test_staged_rows_are_read_by_partition_filter(spark, odd_root):
+    from vatline.streaming import invoice_stream as stream
+
+    _, paths = _paths()
+    rows = sources.order_lines(spark, odd_root)
+    rows.withColumn(stream.EPOCH_COLUMN, F.lit(0).cast("long")).write.partitionBy(
+        "batch_id", stream.EPOCH_COLUMN
+    ).parquet(paths.staging)
+    one = rows.select("batch_id").distinct().orderBy("batch_id").limit(1)
+    picked = stream.staged_rows_of(spark, paths.staging, one)
+    plan = picked._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "batch_id" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    want = rows.join(one, "batch_id", "left_semi")
+    got = picked.drop(stream.EPOCH_COLUMN).select(*want.columns)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

@@ -9,7 +9,8 @@ split over all of a SKU's lines).  Each micro-batch therefore:
    overwriting that micro-batch's own partitions, so a replay after a
    failure rewrites the same files instead of adding copies;
 2. recomputes the invoice lines of the workbooks it touched from all of
-   their staged rows, reading only those workbooks' partitions;
+   their staged rows, reading only those workbooks' partitions (see
+   `staged_rows_of`);
 3. overwrites those workbooks' partitions of the output table whole.
 
 Progress lives in the checkpoint folder: a restarted query resumes after
@@ -57,6 +58,26 @@ def read_staged_rows(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(staging)
 
 
+# Most workbooks a micro-batch may touch for their staged rows to be read by
+# a literal filter on the partition column, which prunes the other folders.
+MAX_PRUNED_WORKBOOKS = 10_000
+
+
+def staged_rows_of(spark: SparkSession, staging: str, touched: DataFrame) -> DataFrame:
+    """Staged rows, from every micro-batch so far, of the `touched` workbooks.
+
+    A micro-batch usually touches few workbooks: their ids (at most
+    MAX_PRUNED_WORKBOOKS of them) become a literal filter, so only their
+    partition folders are listed and read.  A larger micro-batch touches a
+    large share of the table anyway and uses a semi-join instead.
+    """
+    staged = read_staged_rows(spark, staging)
+    ids = [r.batch_id for r in touched.limit(MAX_PRUNED_WORKBOOKS + 1).collect()]
+    if len(ids) <= MAX_PRUNED_WORKBOOKS:
+        return staged.where(F.col("batch_id").isin(ids))
+    return staged.join(touched, "batch_id", "left_semi")
+
+
 def invoice_batch_writer(
     spark: SparkSession,
     paths: StreamPaths,
@@ -74,10 +95,7 @@ def invoice_batch_writer(
             .partitionBy("batch_id", EPOCH_COLUMN)
             .parquet(paths.staging)
         )
-        touched = rows.select("batch_id").distinct()
-        # Rows of the touched workbooks from every micro-batch so far; the
-        # semi-join on the partition column prunes the other workbooks.
-        workbook_rows = read_staged_rows(spark, paths.staging).join(touched, "batch_id", "left_semi")
+        workbook_rows = staged_rows_of(spark, paths.staging, rows.select("batch_id").distinct())
         lines = invoice.invoice_lines(
             cleaning.clean_order_lines(workbook_rows.drop(EPOCH_COLUMN)), discounts, products, config
         )
