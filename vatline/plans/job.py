@@ -105,8 +105,9 @@ def run_invoice_job(
     run_start = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
     sinks.upsert_invoice_lines(invoice.invoice_lines(lines, discounts, products, config), paths.invoice_table)
 
+    # Only the run's workbooks' partitions are read back.
     written = (
-        sinks.read_invoice_table(spark, paths.invoice_table)
+        sinks.rows_of_partitions(sinks.read_invoice_table(spark, paths.invoice_table), workbooks)
         .where(F.col("written_at") >= F.lit(run_start.replace(tzinfo=None)))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("n_invoice_lines"))

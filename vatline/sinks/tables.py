@@ -18,6 +18,9 @@ PARTITION_COLUMN = "batch_id"
 # Upper bound on rows per written file, so a very large workbook is split
 # over several files instead of one huge one.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Most workbooks whose partitions are picked by a literal filter, which lets
+# Spark list and read only their folders.
+MAX_PRUNED_PARTITIONS = 10_000
 
 
 def merged_invoice_table(prior: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -61,6 +64,20 @@ def read_invoice_table(spark: SparkSession, path: str, file_format: str = "parqu
     return table.select(*INVOICE_TABLE_SCHEMA.fieldNames())
 
 
+def rows_of_partitions(table: DataFrame, keys: DataFrame, column: str = PARTITION_COLUMN) -> DataFrame:
+    """Rows of a table partitioned by `column` whose value is among `keys`.
+
+    Up to MAX_PRUNED_PARTITIONS distinct keys become a literal filter on the
+    partition column, so only their folders are listed and read.  More keys
+    cover a large share of the table anyway and use a semi-join instead.
+    """
+    distinct = keys.select(column).distinct()
+    ids = [r[0] for r in distinct.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
+    if len(ids) <= MAX_PRUNED_PARTITIONS:
+        return table.where(F.col(column).isin(ids))
+    return table.join(distinct, column, "left_semi")
+
+
 def stamp_written_at(lines: DataFrame) -> DataFrame:
     """Add the run's time as `written_at`, one value for the whole run."""
     return lines.withColumn("written_at", F.current_timestamp())

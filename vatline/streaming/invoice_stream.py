@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 from vatline.config import InvoiceConfig
 from vatline.operators import cleaning, invoice
 from vatline.schemas import INVOICE_LINE_SCHEMA, ORDER_LINE_SCHEMA
-from vatline.sinks.tables import write_batches
+from vatline.sinks.tables import rows_of_partitions, write_batches
 
 EPOCH_COLUMN = "_epoch"
 STAGED_SCHEMA = T.StructType(ORDER_LINE_SCHEMA.fields + [T.StructField(EPOCH_COLUMN, T.LongType())])
@@ -58,24 +58,13 @@ def read_staged_rows(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(staging)
 
 
-# Most workbooks a micro-batch may touch for their staged rows to be read by
-# a literal filter on the partition column, which prunes the other folders.
-MAX_PRUNED_WORKBOOKS = 10_000
-
-
 def staged_rows_of(spark: SparkSession, staging: str, touched: DataFrame) -> DataFrame:
     """Staged rows, from every micro-batch so far, of the `touched` workbooks.
 
-    A micro-batch usually touches few workbooks: their ids (at most
-    MAX_PRUNED_WORKBOOKS of them) become a literal filter, so only their
-    partition folders are listed and read.  A larger micro-batch touches a
-    large share of the table anyway and uses a semi-join instead.
+    A micro-batch usually touches few workbooks, so only their partition
+    folders are read (see `rows_of_partitions`).
     """
-    staged = read_staged_rows(spark, staging)
-    ids = [r.batch_id for r in touched.limit(MAX_PRUNED_WORKBOOKS + 1).collect()]
-    if len(ids) <= MAX_PRUNED_WORKBOOKS:
-        return staged.where(F.col("batch_id").isin(ids))
-    return staged.join(touched, "batch_id", "left_semi")
+    return rows_of_partitions(read_staged_rows(spark, staging), touched)
 
 
 def invoice_batch_writer(
