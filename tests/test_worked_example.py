@@ -78,3 +78,11 @@ def test_invoice_lines_of_the_worked_example(spark):
 def test_missing_products_of_the_worked_example(spark):
     lines, _, products = _tables(spark)
     assert [tuple(r) for r in audits.missing_products(lines, products).collect()] == [("X", "tray")]
+
+
+def test_priced_lines_come_in_sheet_order(spark):
+    from vatline.operators import pricing
+
+    lines, _, products = _tables(spark)
+    out = pricing.priced_lines(lines.repartition(4), products).collect()
+    assert [r.row_no for r in out] == [r[0] for r in ORDER_ROWS]

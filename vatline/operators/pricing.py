@@ -86,6 +86,23 @@ def priced_lines_detail(
     return number_lines(add_prices(match_catalog(lines, products), config))
 
 
+def in_sheet_order(df: DataFrame) -> DataFrame:
+    """Rows by workbook and sheet row, for results read as they were entered.
+
+    A global sort: Spark samples the keys and range-partitions the rows, so
+    a large workbook is spread over many tasks.  Rows of one sheet row (a
+    code listed twice in the catalog) follow in catalog name, unit and rate
+    order.
+    """
+    return df.orderBy(
+        "batch_id",
+        "row_no",
+        F.col("catalog_name").asc_nulls_last(),
+        F.col("item_unit").asc_nulls_last(),
+        F.col("tax_ratio").asc_nulls_last(),
+    )
+
+
 def priced_lines(lines: DataFrame, products: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
     """Each clean order line with catalog fields, line number and VAT split.
 
@@ -93,6 +110,6 @@ def priced_lines(lines: DataFrame, products: DataFrame, config: InvoiceConfig |
     R0(net price * quantity), `tax_amount` = R0(net price * quantity * rate),
     `tax_percentage` = rate * 100 rounded half to even.  Unknown items and
     missing rates keep the gross price and get NULL VAT.  Gifts (gross price
-    0) get the gift suffix on their catalog name.
+    0) get the gift suffix on their catalog name.  Lines come in sheet order.
     """
-    return priced_lines_detail(lines, products, config).select(*PRICED_COLUMNS)
+    return in_sheet_order(priced_lines_detail(lines, products, config)).select(*PRICED_COLUMNS)
