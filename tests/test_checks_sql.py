@@ -31,6 +31,7 @@ CASES = [
     ("repeated_discount_rows", A.REPEATED_DISCOUNT_ROWS_SQL),
     ("discount_over_value", A.DISCOUNT_OVER_VALUE_SQL),
     ("invoice_number_gaps", A.INVOICE_NUMBER_GAPS_SQL),
+    ("early_dated_orders", A.EARLY_DATED_ORDERS_SQL),
     ("catalog_issues", A.CATALOG_ISSUES_SQL),
     ("repeated_order_lines", A.REPEATED_ORDER_LINES_SQL),
     ("redelivered_workbooks", A.REDELIVERED_WORKBOOKS_SQL),

@@ -204,6 +204,39 @@ def invoice_number_gaps(lines: DataFrame, bucket_numbers: int = GAP_BUCKET_NUMBE
     )
 
 
+def early_dated_orders(lines: DataFrame, min_days_before: int = 7) -> DataFrame:
+    """Orders dated well before the week their workbook covers.
+
+    A workbook's week is the week (starting Monday) that holds most of its
+    orders, the latest such week on a tie.  An order whose day (its earliest
+    parsable date) lies `min_days_before` days or more before that week
+    starts is listed, with `days_before`.  Such orders may belong to an
+    earlier workbook and be invoiced twice.  Orders are made distinct and
+    weeks counted per workbook before anything is joined, so the join sees
+    one row per order and one per workbook.
+    """
+    orders = (
+        lines.where(F.col("order_id").isNotNull())
+        .select("batch_id", "order_id", order_day(F.col("date")).alias("order_day"))
+        .where(F.col("order_day").isNotNull())
+        .groupBy("batch_id", "order_id")
+        .agg(F.min("order_day").alias("order_day"))
+    )
+    week = F.to_date(F.date_trunc("week", F.col("order_day")))
+    main_week = (
+        orders.groupBy("batch_id", week.alias("week_start"))
+        .agg(F.count(F.lit(1)).alias("n_orders"))
+        .groupBy("batch_id")
+        .agg(F.max_by("week_start", F.struct("n_orders", "week_start")).alias("workbook_week"))
+    )
+    days_before = F.datediff(F.col("workbook_week"), F.col("order_day"))
+    return (
+        orders.join(main_week, "batch_id")
+        .where(days_before >= min_days_before)
+        .select("batch_id", "order_id", "order_day", "workbook_week", days_before.alias("days_before"))
+    )
+
+
 def catalog_issues(catalog: DataFrame) -> DataFrame:
     """One row per catalog row and issue: repeated, unrated, odd rate, padded."""
     repeats = (

@@ -97,6 +97,28 @@ prev AS (SELECT batch_id, g, lag(g) OVER (PARTITION BY batch_id ORDER BY g) AS p
 SELECT batch_id, p + 1 AS gap_start, g - 1 AS gap_end, g - p - 1 AS n_missing
 FROM prev WHERE g - p > 1"""
 
+EARLY_DATED_ORDERS_SQL = f"""WITH {FILLED_CTES},
+orders AS (
+    SELECT batch_id, order_id, min(CAST(try_strptime(date, {_DAY_FORMAT}) AS DATE)) AS order_day
+    FROM filled
+    WHERE order_id IS NOT NULL AND try_strptime(date, {_DAY_FORMAT}) IS NOT NULL
+    GROUP BY batch_id, order_id
+),
+weeks AS (
+    SELECT batch_id, CAST(date_trunc('week', order_day) AS DATE) AS week_start, count(*) AS n_orders
+    FROM orders GROUP BY ALL
+),
+main AS (
+    SELECT batch_id, week_start AS workbook_week FROM (
+        SELECT *, row_number() OVER (PARTITION BY batch_id ORDER BY n_orders DESC, week_start DESC) AS rn
+        FROM weeks
+    ) WHERE rn = 1
+)
+SELECT o.batch_id, o.order_id, o.order_day, m.workbook_week,
+       CAST(date_diff('day', o.order_day, m.workbook_week) AS INTEGER) AS days_before
+FROM orders o JOIN main m ON m.batch_id = o.batch_id
+WHERE date_diff('day', o.order_day, m.workbook_week) >= 7"""
+
 CATALOG_ISSUES_SQL = f"""WITH c AS (
     SELECT item_code, item_name, CASE WHEN isnan(tax_ratio) THEN NULL ELSE tax_ratio END AS tax_ratio
     FROM catalog_items

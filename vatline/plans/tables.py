@@ -196,6 +196,11 @@ def invoice_number_gaps(spark: SparkSession, root: str) -> DataFrame:
     return audits.invoice_number_gaps(clean_lines(spark, root))
 
 
+def early_dated_orders(spark: SparkSession, root: str) -> DataFrame:
+    """Orders dated a week or more before the week their workbook covers."""
+    return audits.early_dated_orders(clean_lines(spark, root))
+
+
 def catalog_issues(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows that will distort invoices."""
     return audits.catalog_issues(tables.catalog(spark, root))
