@@ -4,6 +4,8 @@ including across chunk boundaries."""
 from __future__ import annotations
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -61,3 +63,33 @@ def test_gaps_of_made_up_numbers(spark):
     lines = spark.createDataFrame(rows, "batch_id string, order_group long")
     got = sorted(tuple(r) for r in audits.invoice_number_gaps(lines, bucket_numbers=4).collect())
     assert got == [("a", 3, 4, 2), ("a", 6, 8, 3), ("a", 10, 29, 20), ("b", 5, 5, 1)]
+
+
+def _brute_fill(rows):
+    """Fill each NULL from the nearest earlier row of its group, in plain Python."""
+    out, last = [], {}
+    for g, n, v in sorted(rows, key=lambda r: (r[0], r[1])):
+        if v is None:
+            v = last.get(g)
+        else:
+            last[g] = v
+        out.append((g, n, v))
+    return out
+
+
+_rows = st.lists(
+    st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 60), st.one_of(st.none(), st.integers(-5, 5))),
+    max_size=40,
+    unique_by=lambda r: (r[0], r[1]),
+)
+
+
+@settings(max_examples=25, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(_rows, st.integers(1, 9))
+def test_fill_matches_brute_force_and_is_idempotent(spark, rows, chunk_rows):
+    df = spark.createDataFrame(rows, "g string, n long, v long")
+    once = forward_fill(df, ["v"], by=["g"], order="n", chunk_rows=chunk_rows)
+    got = sorted(tuple(r) for r in once.collect())
+    assert got == _brute_fill(rows)
+    twice = sorted(tuple(r) for r in forward_fill(once, ["v"], by=["g"], order="n", chunk_rows=chunk_rows).collect())
+    assert twice == got
