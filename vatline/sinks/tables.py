@@ -65,11 +65,13 @@ def read_invoice_table(spark: SparkSession, path: str, file_format: str = "parqu
 
 
 def rows_of_partitions(table: DataFrame, keys: DataFrame, column: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows of a table partitioned by `column` whose value is among `keys`.
+    """Rows of `table` whose `column` value is among `keys`.
 
-    Up to MAX_PRUNED_PARTITIONS distinct keys become a literal filter on the
-    partition column, so only their folders are listed and read.  More keys
-    cover a large share of the table anyway and use a semi-join instead.
+    Up to MAX_PRUNED_PARTITIONS distinct keys become a literal filter: on a
+    table partitioned by `column` only their folders are listed and read,
+    and on other Parquet tables the filter is pushed into the scan.  More
+    keys cover a large share of the table anyway and use a semi-join
+    instead.
     """
     distinct = keys.select(column).distinct()
     ids = [r[0] for r in distinct.limit(MAX_PRUNED_PARTITIONS + 1).collect()]

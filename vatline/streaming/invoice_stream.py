@@ -84,9 +84,12 @@ def invoice_batch_writer(
             .partitionBy("batch_id", EPOCH_COLUMN)
             .parquet(paths.staging)
         )
-        workbook_rows = staged_rows_of(spark, paths.staging, rows.select("batch_id").distinct())
+        touched = rows.select("batch_id").distinct()
+        workbook_rows = staged_rows_of(spark, paths.staging, touched)
+        # Only the touched workbooks' discounts take part.
+        workbook_discounts = rows_of_partitions(discounts, touched)
         lines = invoice.invoice_lines(
-            cleaning.clean_order_lines(workbook_rows.drop(EPOCH_COLUMN)), discounts, products, config
+            cleaning.clean_order_lines(workbook_rows.drop(EPOCH_COLUMN)), workbook_discounts, products, config
         )
         write_batches(lines, paths.output)
 
