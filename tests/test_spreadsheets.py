@@ -196,3 +196,16 @@ def test_reads_hand_written_sheet_xml():
         (1, "NGUON", 4, ["inline", "1.5E-3", None, None]),
         (2, "GHEPSP", 1, [None]),
     ]
+
+
+def test_rows_beyond_the_sheet_limit_fail_instead_of_being_dropped():
+    with pytest.raises(ValueError, match="sheet limit"):
+        spreadsheet.write_workbook([("S", [(1, ["a"]), (spreadsheet.MAX_SHEET_ROWS + 1, ["b"])])])
+
+
+def test_export_folder_must_be_a_mounted_path():
+    assert sinks.mounted_path("file:///data/out") == "/data/out"
+    assert sinks.mounted_path("file:/data/out") == "/data/out"
+    assert sinks.mounted_path("/data/out") == "/data/out"
+    with pytest.raises(ValueError):
+        sinks.mounted_path("hdfs://namenode/data/out")
