@@ -29,20 +29,21 @@ from vatline.llm.arrays import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_000_000
 # Pieces are partial UTF-8, so DuckDB gets each byte as the character 256 + byte.
 BYTE_SHIFT = 256
 
 # A pair's rank is the id of the token that it makes.  `pos` counts over all words.  Where hits overlap, as in a
 # run of one letter, every second one is taken, from the left.  Taking all places of a word's lowest pair at once
 # gives what taking them one by one gives, because a merged token only forms pairs of higher rank.
+# Each position is kept once, with its latest token; a position merged into the one before it has none.
 CONTRACT_SQL = """
-WITH RECURSIVE parts AS (
-    SELECT word, pos, token, 0 AS round FROM byte_tokens
+WITH RECURSIVE parts(pos, word, token) USING KEY (pos) AS (
+    SELECT pos, word, token FROM byte_tokens
     UNION ALL (
         WITH neighbours AS MATERIALIZED (
             SELECT *, lead(token) OVER w AS next_token, lead(pos) OVER w AS next_pos, lead(word) OVER w AS next_word
-            FROM parts WINDOW w AS (ORDER BY pos)
+            FROM parts WHERE token IS NOT NULL WINDOW w AS (ORDER BY pos)
         ), pairs AS MATERIALIZED (
             SELECT n.word, n.pos, n.next_pos, m.merged
             FROM neighbours n JOIN merges m ON m.first = n.token AND m.second = n.next_token
@@ -56,21 +57,18 @@ WITH RECURSIVE parts AS (
             SELECT pos, next_pos, merged FROM hits
             QUALIFY (n - max(if(starts_run, n, 0)) OVER (ORDER BY pos ROWS UNBOUNDED PRECEDING)) % 2 = 0
         )
-        SELECT n.word, n.pos, coalesce(t.merged, n.token), n.round + 1
+        SELECT n.pos, n.word, if(gone.next_pos IS NULL, coalesce(t.merged, n.token), NULL)
         FROM neighbours n
         SEMI JOIN lowest l ON l.word = n.word
         LEFT JOIN taken t ON t.pos = n.pos
-        ANTI JOIN taken gone ON gone.next_pos = n.pos
+        LEFT JOIN taken gone ON gone.next_pos = n.pos
     )
 )
-SELECT word, token FROM parts
-SEMI JOIN (SELECT word, max(round) AS round FROM parts GROUP BY word) last USING (word, round)
-ORDER BY pos
+SELECT word, token FROM parts WHERE token IS NOT NULL ORDER BY pos
 """
 
 DECODE_SQL = """
-SELECT string_agg(v.piece, '' ORDER BY t.pos) AS text, t.doc
-FROM ids t JOIN vocabulary v ON v.token = t.token GROUP BY t.doc ORDER BY t.doc
+SELECT coalesce(string_agg(v.piece, '' ORDER BY t.pos), '') FROM ids t JOIN vocabulary v ON v.token = t.token
 """
 
 
@@ -94,6 +92,8 @@ class Codec:
         first, second, merged = (np.array(x, np.int32) for x in zip(*pairs))
         self._table("merge_rows", first=first, second=second, merged=merged)
         self._db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
+        self._sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self._sizes[list(ranks.values())] = [len(t) for t in ranks]
         self._table("piece_rows", token=np.array(list(ranks.values()), np.int32),
                     piece=["".join(chr(BYTE_SHIFT + b) for b in t) for t in ranks])
         self._db.execute("CREATE TABLE vocabulary AS SELECT * FROM piece_rows")
@@ -129,16 +129,12 @@ class Codec:
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids stands for."""
-        sizes = np.array([len(e) // 4 for e in encoded], np.int64)
         ids = np.frombuffer(b"".join(encoded), np.uint32).astype(np.int32)
-        self._table("ids", doc=np.repeat(np.arange(len(encoded), dtype=np.int32), sizes),
-                    pos=np.arange(len(ids), dtype=np.int64), token=ids)
-        out = self._db.sql(DECODE_SQL).to_arrow_table()
-        texts = [b""] * len(encoded)
-        for doc, text in zip(out.column("doc").to_pylist(), out.column("text").to_pylist()):
-            shifted = np.frombuffer(text.encode("utf-16-le"), np.uint16)
-            texts[doc] = (shifted - BYTE_SHIFT).astype(np.uint8).tobytes()
-        return texts
+        self._table("ids", pos=np.arange(len(ids), dtype=np.int64), token=ids)
+        [(shifted,)] = self._db.sql(DECODE_SQL).fetchall()
+        data = (np.frombuffer(shifted.encode("utf-16-le"), np.uint16) - BYTE_SHIFT).astype(np.uint8).tobytes()
+        ends = np.concatenate([[0], np.cumsum(self._sizes[ids])])[np.cumsum([0, *(len(e) // 4 for e in encoded)])]
+        return [data[start:end] for start, end in zip(ends[:-1], ends[1:])]
 
 
 @lru_cache(maxsize=1)
