@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding and decoding with DuckDB inside each task.
 
-Texts are split into words by a pattern.  Words that are tokens themselves are
-looked up; the others go to DuckDB as one row per token position.  A recursive
+Texts are cut at spaces into runs, and each distinct run is split into words by
+a pattern.  Words that are tokens themselves are looked up; the others go to
+DuckDB as one row per token position.  A recursive
 query joins neighbouring positions with the merge table and contracts, in every
 word at once, the pair of the lowest rank, until no pair of any word can be
 merged.  Decoding joins token positions with the vocabulary and puts the pieces
@@ -32,6 +33,9 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 KNOWN_WORDS = 1_000_000
 # Pieces are partial UTF-8, so DuckDB gets each byte as the character 256 + byte.
 BYTE_SHIFT = 256
+# First bytes of the characters that count as white space in UTF-8.
+MAY_BE_SPACE = np.zeros(256, bool)
+MAY_BE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 # A pair's rank is the id of the token that it makes.  `pos` counts over all words.  Where hits overlap, as in a
 # run of one letter, every second one is taken, from the left.  Taking all places of a word's lowest pair at once
@@ -72,6 +76,14 @@ SELECT coalesce(string_agg(v.piece, '' ORDER BY t.pos), '') FROM ids t JOIN voca
 """
 
 
+def _run_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where the pattern begins a word in any case: spaces with another character than white space after them."""
+    starts = data == 0x20
+    starts[:-1] &= ~MAY_BE_SPACE[data[1:]]
+    starts[offsets[1:] - 1] = False
+    return np.flatnonzero(starts)
+
+
 class Codec:
     """Encoder and decoder for one file of token ranks (lines of base64 token and rank)."""
 
@@ -117,15 +129,26 @@ class Codec:
             self._known[w] = ids[start:end].tobytes()
             start = end
 
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        split = [self._pattern.findall(t) for t in texts]
+    def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+        """Token ids, as little-endian unsigned 32-bit integers, of each text of UTF-8 bytes laid end to end."""
+        if not len(data):
+            return [b""] * (len(offsets) - 1)
+        cuts = np.union1d(_run_starts(data, offsets), offsets)
+        runs = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
+                                     [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
+        distinct = runs.dictionary.to_pylist()
         if len(self._known) > KNOWN_WORDS:
             self._known = dict(self._tokens)
-        new = set().union(*split).difference(self._known)
+        split = {run: self._pattern.findall(run) for run in distinct if run not in self._known}
+        new = set().union(*split.values()).difference(self._known)
         if new:
             self._learn(sorted(new))
-        return [b"".join(map(self._known.__getitem__, words)) for words in split]
+        for run, words in split.items():
+            self._known[run] = b"".join(map(self._known.__getitem__, words))
+        encoded = list(map(self._known.__getitem__, distinct))
+        order = runs.indices.to_pylist()
+        at = np.searchsorted(cuts, offsets).tolist()
+        return [b"".join([encoded[k] for k in order[start:end]]) for start, end in zip(at[:-1], at[1:])]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids stands for."""
@@ -145,9 +168,8 @@ def _codec(ranks_file: bytes) -> Codec:
 def _encoded(batch: pa.RecordBatch, column: str, codec: Codec) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     at = batch.schema.get_field_index(column)
     texts = pc.fill_null(batch.column(at), "")
-    for _, _, rows in slices(texts):
-        part = slice(rows.start, rows.stop)
-        yield batch.slice(part.start, part.stop - part.start), codec.encode(texts[part].to_pylist())
+    for data, offsets, rows in slices(texts):
+        yield batch.slice(rows.start, rows.stop - rows.start), codec.encode(data, offsets)
 
 
 def add_token_ids(batches: Iterator[pa.RecordBatch], column: str, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
