@@ -76,12 +76,18 @@ SELECT coalesce(string_agg(v.piece, '' ORDER BY t.pos), '') FROM ids t JOIN voca
 """
 
 
-def _run_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Places where the pattern begins a word in any case: spaces with another character than white space after them."""
-    starts = data == 0x20
-    starts[:-1] &= ~MAY_BE_SPACE[data[1:]]
-    starts[offsets[1:] - 1] = False
-    return np.flatnonzero(starts)
+def _run_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Sorted borders of texts and of runs within them.
+
+    A run starts where the pattern begins a word in any case: at a space with
+    another character than white space after it.
+    """
+    border = np.zeros(len(data) + 1, bool)
+    border[:-2] = (data[:-1] == 0x20) & ~MAY_BE_SPACE[data[1:]]
+    # After a text's last character comes nothing, whatever the next text begins with.
+    border[offsets[1:] - 1] = False
+    border[offsets] = True
+    return np.flatnonzero(border)
 
 
 class Codec:
@@ -133,7 +139,7 @@ class Codec:
         """Token ids, as little-endian unsigned 32-bit integers, of each text of UTF-8 bytes laid end to end."""
         if not len(data):
             return [b""] * (len(offsets) - 1)
-        cuts = np.union1d(_run_starts(data, offsets), offsets)
+        cuts = _run_borders(data, offsets)
         runs = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
                                      [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         distinct = runs.dictionary.to_pylist()
