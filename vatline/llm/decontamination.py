@@ -116,5 +116,6 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
 def drop_leaking_documents(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
                            text_col: str = "text") -> DataFrame:
     """The documents without a benchmark passage; documents with a null id are judged together."""
-    leaks = benchmark_leaks(documents, benchmark, id_col, text_col).select(F.col(id_col).alias("_leak")).distinct()
-    return documents.join(leaks, documents[id_col].eqNullSafe(F.col("_leak")), "left_anti")
+    leaks = benchmark_leaks(documents, benchmark, id_col, text_col).select(F.col(id_col).alias("leak")).distinct()
+    rows = documents.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return rows.join(leaks, F.col("id").eqNullSafe(F.col("leak")), "left_anti").select("row.*")

@@ -63,7 +63,9 @@ def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     """
     rows = recipes(df, id_col, text_col, **options).withColumn("row", F.monotonically_increasing_id())
     first = F.struct(F.col("id").isNull().alias("no_id"), "id", "row")
-    groups = rows.groupBy("recipe").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    # Written, so that Spark can split the join's partition of a recipe that very many rows share.
+    groups = stored(rows.groupBy("recipe").agg(F.min(first).alias("first"), F.count(F.lit(1)).alias("group_size")),
+                    "recipe-groups")
     return rows.join(groups, "recipe").select(
         F.col("id").alias(id_col), F.col("first.id").alias("keep_id"), "group_size",
         (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256",
@@ -73,7 +75,8 @@ def exact_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 def drop_exact_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, with all their columns; a row repeated in full stays once."""
     kept = exact_groups(df, id_col, text_col).where("kept").select(
-        F.col(id_col).alias("_keep_id"), F.col("text_sha256").alias("_keep_text"))
-    same = F.col(id_col).eqNullSafe(F.col("_keep_id")) & (F.col("_text") == F.col("_keep_text"))
-    rows = df.withColumn("_text", F.sha2(normalised(F.col(text_col)), 256)).join(kept, same, "left_semi")
-    return rows.dropDuplicates([id_col, "_text"]).drop("_text")
+        F.col(id_col).alias("keep_id"), F.col("text_sha256").alias("keep_text"))
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"),
+                     F.sha2(normalised(F.col(text_col)), 256).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("text") == F.col("keep_text"))
+    return rows.join(kept, same, "left_semi").dropDuplicates(["id", "text"]).select("row.*")

@@ -128,7 +128,7 @@ class Identifier:
         counts = np.zeros((len(self.languages), len(sizes)))
         for k, automaton in enumerate(self._automata):
             state = np.zeros(len(first), np.int64)
-            found = np.ones(len(first), np.int64)
+            found = np.zeros(len(first), np.int64)
             for step in range(LANE):
                 n = running[step]
                 if not n:
@@ -136,7 +136,8 @@ class Identifier:
                 symbol = symbols[first[:n] + step]
                 then = automaton.table[state[:n] * automaton.width + symbol]
                 stuck = then == 0
-                found[:n] += stuck
+                # A phrase begins at the start, after a symbol that the sample lacks, and where the last one ends.
+                found[:n] += stuck | (state[:n] == 0)
                 state[:n] = np.where(stuck, automaton.table[symbol], then)
             counts[k] = np.bincount(text, found, len(sizes))
         return counts, has_letter

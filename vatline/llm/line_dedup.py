@@ -43,30 +43,32 @@ def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return F.when(F.char_length(key) >= min_key_chars,
                       F.struct(F.xxhash64(key).alias("h1"), F.hash(key).alias("h2")))
 
-    keyed = df.withColumns({"_id": F.col(id_col), "_text": F.xxhash64(text_col)})
-    hashes = stored(keyed.select("_id", "_text", F.transform(_lines(F.col(text_col)), hashed).alias("hashes")),
+    keyed = df.drop("n_lines", "n_dropped", "kept_text").select(
+        F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
+    text = F.col("row")[text_col]
+    hashes = stored(keyed.select("id", "text_hash", F.transform(_lines(text), hashed).alias("hashes")),
                     "line-hashes")
-    common = (
+    # Written, so that Spark can split the join's partition of a line that very many documents have.
+    common = stored(
         hashes.select(F.explode(F.array_distinct("hashes")).alias("h")).where("h is not null")
-        .groupBy("h.h1", "h.h2").count().where(F.col("count") >= min_documents).select("h1", "h2")
-    )
+        .groupBy("h.h1", "h.h2").count().where(F.col("count") >= min_documents).select("h1", "h2"),
+        "common-lines")
     # A text's dropped positions depend on the text alone, so repeated rows share them.
     dropped = (
-        hashes.select("_id", "_text", F.posexplode("hashes").alias("pos", "h"))
-        .select("_id", "_text", "pos", "h.h1", "h.h2").join(common, ["h1", "h2"])
-        .groupBy("_id", "_text").agg(F.collect_set("pos").alias("_dropped"))
-        .withColumnsRenamed({"_id": "_drop_id", "_text": "_drop_text"})
+        hashes.select("id", "text_hash", F.posexplode("hashes").alias("pos", "h"))
+        .select("id", "text_hash", "pos", "h.h1", "h.h2").join(common, ["h1", "h2"])
+        .groupBy(F.col("id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
+        .agg(F.collect_set("pos").alias("dropped"))
     )
     matched = keyed.join(
-        dropped, F.col("_id").eqNullSafe(F.col("_drop_id")) & (F.col("_text") == F.col("_drop_text")), "left")
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_dropped"))
-    return (
-        with_computed(matched, "_lines", _lines(F.col(text_col)))
-        .withColumn("n_lines", F.size("_lines").cast("long"))
-        .withColumn("n_dropped", F.coalesce(F.size("_dropped"), F.lit(0)).cast("long"))
-        .withColumn("kept_text", F.when(F.col("_dropped").isNull(), F.coalesce(text_col, F.lit(""))).otherwise(
-            F.array_join(F.transform(kept, lambda i: F.get("_lines", i)), "\n")))
-        .drop("_id", "_text", "_drop_id", "_drop_text", "_dropped", "_lines")
+        dropped, F.col("id").eqNullSafe(F.col("drop_id")) & (F.col("text_hash") == F.col("drop_hash")), "left")
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    return with_computed(matched, "lines", _lines(text)).select(
+        "row.*",
+        F.size("lines").cast("long").alias("n_lines"),
+        F.coalesce(F.size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        F.when(F.col("dropped").isNull(), F.coalesce(text, F.lit(""))).otherwise(
+            F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")).alias("kept_text"),
     )
 
 

@@ -219,10 +219,11 @@ def near_groups(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", p
 def drop_near_copies(df: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """One row of each group of near duplicates, that with the smallest id, with all its columns."""
     first = _grouped(df, id_col, text_col, percent).groupBy("group").agg(F.min(F.struct("id", "text_hash")).alias("x"))
-    kept = first.select(F.when(F.col("x.id") < NO_ID, F.col("x.id")).alias("_keep_id"),
-                        F.col("x.text_hash").alias("_keep_text"))
-    return df.join(kept, F.col(id_col).eqNullSafe(F.col("_keep_id"))
-                   & (F.xxhash64(text_col) == F.col("_keep_text")), "left_semi")
+    kept = first.select(F.when(F.col("x.id") < NO_ID, F.col("x.id")).alias("keep_id"),
+                        F.col("x.text_hash").alias("keep_text"))
+    rows = df.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    same = F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("text") == F.col("keep_text"))
+    return rows.join(kept, same, "left_semi").select("row.*")
 
 
 def near_duplicate_report(documents: DataFrame, percent: int = 85) -> DataFrame:

@@ -115,17 +115,16 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
     chosen = labels.where(F.col(label_col).isNotNull() & F.col(id_col).isNotNull()).groupBy(id_col).agg(
         F.max(label_col).cast("int").alias("label")).orderBy(order, id_col).limit(examples)
     # At most `examples` short rows, whatever the size of the corpus.
-    rows = documents.where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col).select("label", text_col)
+    rows = documents.select(id_col, text_col).where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col).select("label", text_col)
     found = rows.mapInArrow(_feature_rows, "label int, slots array<int>").toPandas()
     return fit([np.asarray(s, np.int64) for s in found["slots"]], found["label"].to_numpy(float))
 
 
-def _score(batches: Iterator[pa.RecordBatch], model: Broadcast) -> Iterator[pa.RecordBatch]:
+def _score(batches: Iterator[pa.RecordBatch], at: int, model: Broadcast) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for data, offsets, rows in slices(batch.column(0)):
+        for data, offsets, rows in slices(batch.column(at)):
             part = batch.slice(rows.start, rows.stop - rows.start)
-            yield pa.RecordBatch.from_arrays([*part.columns[1:], pa.array(model.value.scores(data, offsets))],
-                                             names=[*part.schema.names[1:], "score"])
+            yield part.append_column("score", pa.array(model.value.scores(data, offsets)))
 
 
 def add_scores(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
@@ -135,8 +134,9 @@ def add_scores(df: DataFrame, model: Model, text_col: str = "text") -> DataFrame
     """
     shared = df.sparkSession.sparkContext.broadcast(model)
     df = df.drop("score")
-    return df.select(F.col(text_col).alias("_scored"), "*").mapInArrow(
-        lambda batches: _score(batches, shared), StructType([*df.schema.fields, StructField("score", DoubleType())]))
+    at = df.columns.index(text_col)
+    return df.mapInArrow(
+        lambda batches: _score(batches, at, shared), StructType([*df.schema.fields, StructField("score", DoubleType())]))
 
 
 def quality_report(documents: DataFrame, labels: DataFrame) -> DataFrame:

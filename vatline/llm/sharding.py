@@ -92,19 +92,14 @@ def number_rows(df: DataFrame, order: list[str], name: str = "row_no") -> DataFr
     its partition plus the rows of earlier partitions.  Rows that tie on all
     `order` columns are spread over partitions and numbered in any order.
     """
-    sorted_rows = df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").drop("_tie")
-    placed = stored(sorted_rows.withColumn("_place", F.monotonically_increasing_id()), "sorted-rows")
-    part = F.shiftright("_place", PLACE_BITS)
-    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = df.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("tie"))
+    in_order = rows.orderBy(*[F.col("row")[c] for c in order], "tie").select("row", F.monotonically_increasing_id().alias("place"))
+    placed = stored(in_order, "sorted-rows").withColumn("part", F.shiftright("place", PLACE_BITS))
+    sizes = placed.groupBy("part").agg(F.count(F.lit(1)).alias("n"))
     # One row per partition, so a single ordered window is small.
-    before = F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")
-    earlier = sizes.select("_part", before.alias("_before"))
-    place = F.col("_place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
-    return (
-        placed.withColumn("_part", part).join(earlier, "_part")
-        .withColumn(name, F.col("_before") + place)
-        .drop("_part", "_before", "_place")
-    )
+    earlier = sizes.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
+    place = F.col("place").bitwiseAND(F.lit((1 << PLACE_BITS) - 1))
+    return placed.join(earlier, "part").select("row.*", (F.col("before") + place).alias(name))
 
 
 def shard_rows(df: DataFrame, n_shards: int, order: list[str], seed: int = 0) -> DataFrame:
@@ -118,12 +113,11 @@ def shard_rows(df: DataFrame, n_shards: int, order: list[str], seed: int = 0) ->
     """
     numbered = number_rows(df.drop("row_no", "shard", "slot"), order)
     position = Permutation(numbered.count(), seed).position(F.col("row_no"))
-    shard = F.pmod("_position", F.lit(n_shards).cast("long"))
     return (
-        numbered.withColumn("_position", position)
-        .withColumn("shard", shard.cast("int"))
-        .withColumn("slot", ((F.col("_position") - F.col("shard")) / n_shards).cast("long"))
-        .drop("_position", "row_no")
+        numbered.withColumn("row_no", position)
+        .withColumn("shard", F.pmod("row_no", F.lit(n_shards).cast("long")).cast("int"))
+        .withColumn("slot", ((F.col("row_no") - F.col("shard")) / n_shards).cast("long"))
+        .drop("row_no")
     )
 
 
