@@ -3,9 +3,9 @@
 A seed is a hash of some words of a short window; a fixed mask says which.
 Because every mask ignores other places, a passage with a few substituted words
 still shares seeds with its source.  Seeds that no benchmark item has are
-discarded within each document by a bit table of fixed size; the few left are
-joined with the benchmark's seeds, and every hit is verified by comparing the
-item with the document word by word around it.
+discarded while the documents are read, by a bit table of fixed size; the few
+left are joined with the benchmark's seeds, and every hit is verified by
+comparing the item with the document word by word around it.
 """
 
 from __future__ import annotations
@@ -18,33 +18,41 @@ from vatline.llm.tables import stored, with_computed
 # 1: the word counts; 0: any word may stand there.
 MASKS = ("1101011", "1011101", "11100101")
 SHORTEST_ITEM = max(map(len, MASKS))
-# Bits of the table of benchmark seeds.  With more seeds than bits, more false hits reach the join; none is lost.
+# The bit table of benchmark seeds has 2**TABLE_BITS bits, PROBES of them set for each seed.  With very many seeds
+# more false hits reach the join; none is lost.
 TABLE_BITS = 20
+PROBES = 3
 _WORD_BITS = 6
 
 
 def words(text: Column) -> Column:
     """Lower-case runs of letters and digits."""
-    return F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
 
 
-def _seed(tokens: Column, at: Column, mask: str) -> Column:
-    return F.xxhash64(*[F.get(tokens, at + k) for k, bit in enumerate(mask) if bit == "1"], F.lit(mask))
+def _seeds(df: DataFrame, words_col: str, at: str) -> DataFrame:
+    """One row per window and mask: the other columns, the window's place and its seed."""
+    others = [c for c in df.columns if c != words_col]
+    hashed = with_computed(df, "hashes", F.transform(words_col, lambda w: F.xxhash64(w))).drop(words_col)
+    places = F.sequence(F.lit(0), F.size("hashes") - min(map(len, MASKS)))
+    windows = hashed.where(F.size("hashes") >= min(map(len, MASKS))).select("*", F.explode(places).alias(at))
 
+    def seed(mask: str) -> Column:
+        word = [F.get("hashes", F.col(at) + k) for k in range(len(mask))]
+        # The last word of a mask counts, so it is missing where the mask does not fit.
+        return F.when(word[-1].isNotNull(), F.xxhash64(*[w for w, bit in zip(word, mask) if bit == "1"], F.lit(mask)))
 
-def _windows(tokens: Column, mask: str) -> Column:
-    """Places where the mask fits; none in a shorter text."""
-    last = F.size(tokens) - len(mask)
-    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array().cast("array<int>"))
+    return windows.select(*others, at, F.explode(F.array(*map(seed, MASKS))).alias("seed")).where("seed IS NOT NULL")
 
 
-def _slot(seed: Column) -> Column:
-    return F.shiftrightunsigned(seed, 64 - TABLE_BITS)
+def _slots(seed: Column) -> list[Column]:
+    """The places of a seed's bits in the table."""
+    return [F.shiftrightunsigned(seed, 64 - TABLE_BITS * (k + 1)).bitwiseAND(F.lit(2**TABLE_BITS - 1)) for k in range(PROBES)]
 
 
 def _seed_table(seeds: DataFrame) -> Column:
-    """A literal array of longs with one bit set per seed slot; its size does not depend on the data."""
-    slot = _slot(F.col("seed"))
+    """A literal array of longs with the bits of all seeds set; its size does not depend on the data."""
+    slot = F.explode(F.array(*_slots(F.col("seed"))))
     filled = seeds.select(slot.alias("slot")).distinct().groupBy(F.shiftright("slot", _WORD_BITS).alias("word")).agg(
         F.bit_or(F.expr(f"shiftleft(1L, CAST(slot & {2**_WORD_BITS - 1} AS INT))")).alias("bits"))
     table = ["0"] * (1 << (TABLE_BITS - _WORD_BITS))
@@ -53,6 +61,15 @@ def _seed_table(seeds: DataFrame) -> Column:
     return F.split(F.lit(",".join(table)), ",").cast("array<bigint>")
 
 
+def _known(seed: Column, table: Column) -> Column:
+    """Whether the benchmark may have a seed."""
+    known = F.lit(True)
+    for slot in _slots(seed):
+        bits = F.get(table, F.shiftright(slot, _WORD_BITS).cast("int"))
+        known &= F.getbit(bits, slot.bitwiseAND(F.lit(2**_WORD_BITS - 1)).cast("int")) == 1
+    return known
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_share: float = 0.6) -> DataFrame:
     """Documents that hold `least_share` or more of a benchmark item's words in place.
@@ -66,44 +83,25 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     """
     items = with_computed(benchmark.select("item_id", "text"), "item_words", words(F.col("text"))).drop("text").where(
         F.size("item_words") >= SHORTEST_ITEM)
-    seeds = None
-    for mask in MASKS:
-        one = items.select("item_id", "item_words", F.explode(_windows(F.col("item_words"), mask)).alias("item_at"))
-        one = one.select("item_id", "item_at", _seed(F.col("item_words"), F.col("item_at"), mask).alias("seed"))
-        seeds = one if seeds is None else seeds.union(one)
-    seeds = stored(seeds, "benchmark-seeds")
+    seeds = stored(_seeds(items, "item_words", "item_at"), "benchmark-seeds")
     table = _seed_table(seeds)
 
-    def known(seed: Column) -> Column:
-        slot = _slot(seed)
-        bits = F.get(table, F.shiftright(slot, _WORD_BITS).cast("int"))
-        return F.getbit(bits, slot.bitwiseAND(F.lit(2**_WORD_BITS - 1)).cast("int")) == 1
-
-    tokens = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
-    tokens = with_computed(tokens, "words", words(F.col("text"))).drop("text")
-
-    def known_places(mask: str) -> Column:
-        return F.filter(_windows(F.col("words"), mask), lambda at: known(_seed(F.col("words"), at, mask)))
-
-    hits = F.struct(*[known_places(mask).alias(mask) for mask in MASKS])
-    suspects = stored(with_computed(tokens, "hits", hits).where(
-        " OR ".join(f"size(hits.`{mask}`) > 0" for mask in MASKS)), "suspects")
-
-    found = None
-    for mask in MASKS:
-        one = suspects.select("id", "text_key", "words", F.explode(F.col("hits")[mask]).alias("at"))
-        one = one.select("id", "text_key", "at", _seed(F.col("words"), F.col("at"), mask).alias("seed"))
-        found = one if found is None else found.union(one)
-    alignments = found.join(seeds, "seed").select("id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias(
-        "shift")).distinct()
-    texts = suspects.select(F.col("id").alias("text_id"), F.col("text_key").alias("key"), "words").dropDuplicates(
-        ["text_id", "key"])
-    compared = alignments.join(items, "item_id").join(
-        texts, F.col("id").eqNullSafe(F.col("text_id")) & (F.col("text_key") == F.col("key")))
+    texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
+    tokens = with_computed(texts, "words", words(F.col("text"))).drop("text")
+    hits = _seeds(tokens, "words", "at").where(_known(F.col("seed"), table))
+    alignments = stored(hits.join(seeds, "seed").select(
+        "id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "alignments")
+
+    # Only documents that share a seed are split into words again.
+    suspects = alignments.select(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key")).distinct()
+    same = F.col("id").eqNullSafe(F.col("hit_id")) & (F.col("text_key") == F.col("hit_key"))
+    texts = texts.join(suspects, same, "left_semi").dropDuplicates(["id", "text_key"])
+    texts = texts.select(F.col("id").alias("hit_id"), F.col("text_key").alias("hit_key"), words(F.col("text")).alias("words"))
+    compared = with_computed(alignments.join(items, "item_id").join(texts, same), "text_words", F.col("words"))
     place = F.col("shift")
     equal = F.filter(
         F.sequence(F.lit(0), F.size("item_words") - 1),
-        lambda i: (place + i >= 0) & (F.get("words", F.greatest(place + i, F.lit(0))) == F.get("item_words", i)))
+        lambda i: (place + i >= 0) & (F.get("text_words", F.greatest(place + i, F.lit(0))) == F.get("item_words", i)))
     return (
         compared.select("id", "text_key", "item_id", F.size("item_words").alias("n_words"), F.explode(equal).alias("i"))
         .distinct().groupBy("id", "text_key", "item_id", "n_words").agg(F.count(F.lit(1)).alias("n_equal"))
