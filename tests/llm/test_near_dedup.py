@@ -73,6 +73,9 @@ def test_estimate_follows_the_similarity(spark):
     pair = rows.where("id = 1").select(F.col("bits").alias("x")).crossJoin(rows.where("id = 2").select(F.col("bits").alias("y")))
     estimate = pair.select(near_dedup.estimate(F.col("x"), F.col("y")).alias("e")).first().e
     assert abs(estimate - true) < 0.15
+    fine = documents(spark, {1: a, 2: b}).select("doc_id", "text").mapInArrow(near_dedup.fine_sketch, "node long, fine array<long>")
+    pair = fine.where("node = 1").select(F.col("fine").alias("x")).crossJoin(fine.where("node = 2").select(F.col("fine").alias("y")))
+    assert abs(pair.select(near_dedup.fine_estimate(F.col("x"), F.col("y")).alias("e")).first().e - true) < 0.08
 
 
 def test_rows_without_or_with_repeated_ids(spark):

@@ -147,6 +147,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
                  "texts array<struct<slot: int, text: string>>")
     kept = F.filter("texts", lambda t: F.get("keep", t["slot"]))
     text = F.array_join(F.transform(kept, lambda t: t["text"]), " ")
-    return parsed.join(host_wrappers(pages), ["host", "shape"], "left").select(
+    # Written, so that Spark knows how small it is and need not deal out the pages of a large host by name.
+    wrappers = stored(host_wrappers(pages), "wrappers")
+    return parsed.join(wrappers, ["host", "shape"], "left").select(
         "page_id", "url", F.coalesce(text, F.lit("")).alias("text")).withColumn(
         "n_chars", F.char_length("text").cast("long"))

@@ -10,7 +10,9 @@ are confirmed on the full shingle sets.
 Within a band key, texts are first compared with one leader.  Only keys that
 still hold several components afterwards are compared further, and there only
 texts outside the key's largest component, so a large group of near copies
-costs a number of comparisons in proportion to its size.
+costs a number of comparisons in proportion to its size.  Those texts first get
+a finer signature, one bit of each of 1,024 minima, since many of them are
+almost but not quite similar enough.
 """
 
 from __future__ import annotations
@@ -36,10 +38,15 @@ BITS = 4
 FIELDS = 64 // BITS
 # An estimate has a standard error of 0.04 at most near the thresholds used; five of them are allowed for.
 ESTIMATE_SLACK = 0.2
+FINE_MINIMA = 1024
+# With one bit of each, the standard error is 0.017 near the thresholds used; again five are allowed for.
+FINE_SLACK = 0.085
 # Rows without an id get numbers after all ids, so that they never name a group that has one.
 NO_ID = 1 << 62
 _FACTORS = np.random.default_rng(3).integers(1, 2**63, MINIMA, dtype=np.uint64) | np.uint64(1)
 _MASKS = np.random.default_rng(4).integers(1, 2**63, MINIMA, dtype=np.uint64)
+_FINE_FACTORS = np.random.default_rng(5).integers(1, 2**63, FINE_MINIMA, dtype=np.uint64) | np.uint64(1)
+_FINE_MASKS = np.random.default_rng(6).integers(1, 2**63, FINE_MINIMA, dtype=np.uint64)
 
 SKETCH = pa.schema([("id", pa.int64()), ("text_hash", pa.int64()), ("text_key", pa.string()), ("n_shingles", pa.int64()),
                     ("bands", pa.list_(pa.int64())), ("bits", pa.list_(pa.int64()))])
@@ -100,6 +107,27 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], schema=SKETCH)
 
 
+def fine_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (node, text with words) to (node, one bit of each of FINE_MINIMA minima, packed)."""
+    for batch in batches:
+        for data, offsets, rows in slices(batch.column(1)):
+            _, _, shingles, at = _shingles(data, offsets)
+            packed = np.zeros((FINE_MINIMA // 64, len(at) - 1), np.uint64)
+            for k in range(FINE_MINIMA):
+                minima = np.minimum.reduceat((shingles ^ _FINE_MASKS[k]) * _FINE_FACTORS[k], at[:-1])
+                packed[k // 64] |= (mix(minima) & np.uint64(1)) << np.uint64(k % 64)
+            lists_at = np.arange(len(at), dtype=np.int32) * (FINE_MINIMA // 64)
+            bits = pa.array(np.ascontiguousarray(packed.T).view(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(rows.start, len(at) - 1),
+                                              pa.ListArray.from_arrays(pa.array(lists_at), bits)], names=["node", "fine"])
+
+
+def fine_estimate(a: Column, b: Column) -> Column:
+    """Similarity estimated from two fine signatures; half of all chance pairs of bits agree."""
+    differing = sum((F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(FINE_MINIMA // 64)), F.lit(0))
+    return 1 - differing / F.lit(FINE_MINIMA / 2)
+
+
 def estimate(a: Column, b: Column) -> Column:
     """Similarity estimated from two packed signatures, corrected for chance collisions."""
     ones = F.lit(0x1111111111111111)
@@ -163,10 +191,8 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
     def side(name: str) -> DataFrame:
         return sketches.withColumnsRenamed({"node": name, "n_shingles": f"n_{name}", "bits": f"bits_{name}"})
 
-    hopeful = (
-        (100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-        & (estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - ESTIMATE_SLACK)
-    )
+    sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+    hopeful = sizes_fit & (estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - ESTIMATE_SLACK)
     starts = members.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     starts = starts.join(side("a"), "a").join(side("b"), "b").where(hopeful).select("a", "b")
 
@@ -181,15 +207,23 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
         "key", "node", F.coalesce("component", "node").alias("component"))
     largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
         F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
-    split = stored(placed.join(largest.where("components > 1").select("key", F.col("most.component").alias("main")),
-                               "key").join(sketches, "node"), "split-keys")
-    outside = split.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("in_a"),
-                                                      F.col("n_shingles").alias("n_a"), F.col("bits").alias("bits_a"))
-    others = split.select("key", F.col("node").alias("b"), F.col("component").alias("in_b"), "main",
-                          F.col("n_shingles").alias("n_b"), F.col("bits").alias("bits_b"))
+    split_keys = stored(placed.join(largest.where("components > 1").select("key", F.col("most.component").alias("main")),
+                                    "key"), "split-keys")
+    fine = texts.join(split_keys.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
+        fine_sketch, "node long, fine array<long>").join(nodes.select("node", "n_shingles", "bands"), "node")
+    split = stored(split_keys.join(stored(fine, "fine-sketches"), "node"), "split-members")
+    outside = split.where("component <> main").select(
+        "key", F.col("node").alias("a"), F.col("component").alias("in_a"), F.col("n_shingles").alias("n_a"),
+        F.col("fine").alias("fine_a"), F.col("bands").alias("bands_a"))
+    others = split.select(
+        "key", F.col("node").alias("b"), F.col("component").alias("in_b"), "main", F.col("n_shingles").alias("n_b"),
+        F.col("fine").alias("fine_b"), F.col("bands").alias("bands_b"))
     # Two texts that are both outside meet once, in the order of their numbers.
     once = (F.col("in_b") == F.col("main")) | (F.col("a") < F.col("b"))
-    rest = outside.join(others, (outside["key"] == others["key"]) & (F.col("in_a") != F.col("in_b")) & once & hopeful)
+    alike = sizes_fit & (fine_estimate(F.col("fine_a"), F.col("fine_b")) >= percent / 100 - FINE_SLACK)
+    # Of all the keys that two texts share, only the smallest one names the pair.
+    first_key = outside["key"] == F.array_min(F.array_intersect("bands_a", "bands_b"))
+    rest = outside.join(others, (outside["key"] == others["key"]) & (F.col("in_a") != F.col("in_b")) & once & alike & first_key)
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _confirmed(rest.join(starts, ["a", "b"], "left_anti"), texts, percent)
 
