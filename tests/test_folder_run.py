@@ -56,6 +56,7 @@ def test_folder_run_matches_table_computation(spark, odd_root):
     # Expected: the invoice lines of the same workbooks from the cell table.
     config = InvoiceConfig()
     cells = tables.workbook_cells(spark, odd_root)
+    cells = cells.join(cell_source.workbook_checks(cells, config).where("usable"), "batch_id", "left_semi")
     expected_lines = invoice.invoice_lines(
         cell_source.order_lines_from_cells(cells, config),
         cell_source.sku_discounts_from_cells(cells, config),

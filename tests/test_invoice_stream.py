@@ -69,18 +69,22 @@ def test_replayed_micro_batch_is_not_doubled(spark, odd_root):
     assert_same_rows(read_stream_output(spark, paths.output), odd_root, S.INVOICE_LINES_SQL)
 
 
-def test_staged_rows_are_read_by_partition_filter(spark, odd_root):
+def test_staged_rows_are_read_by_bucket(spark, odd_root):
     from vatline.streaming import invoice_stream as stream
 
     _, paths = _paths()
     rows = sources.order_lines(spark, odd_root)
-    rows.withColumn(stream.EPOCH_COLUMN, F.lit(0).cast("long")).write.partitionBy(
-        "batch_id", stream.EPOCH_COLUMN
-    ).parquet(paths.staging)
     one = rows.select("batch_id").distinct().orderBy("batch_id").limit(1)
-    picked = stream.staged_rows_of(spark, paths.staging, one)
+    last = rows.join(one, "batch_id", "left_semi").where("row_no >= 20")
+    bucket = F.pmod(F.xxhash64("batch_id"), F.lit(stream.BUCKETS)).cast("int")
+    # Every workbook arrives first, then more rows of one of them.
+    for epoch, part in enumerate((rows, last)):
+        part.withColumn(stream.EPOCH_COLUMN, F.lit(epoch).cast("long")).withColumn(stream.BUCKET_COLUMN, bucket).write.mode(
+            "append").partitionBy(stream.EPOCH_COLUMN, stream.BUCKET_COLUMN).parquet(paths.staging)
+    touched, picked = stream.staged_rows_of(spark, paths.staging, 1)
+    assert touched.collect() == one.collect()
     plan = picked._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [" in plan and "batch_id" in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
-    want = rows.join(one, "batch_id", "left_semi")
-    got = picked.drop(stream.EPOCH_COLUMN).select(*want.columns)
+    assert stream.BUCKET_COLUMN in plan.split("PartitionFilters: [", 1)[1].split("]", 1)[0]
+    want = rows.join(one, "batch_id", "left_semi").union(last.select(*rows.join(one, "batch_id", "left_semi").columns))
+    got = picked.select(*want.columns)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0

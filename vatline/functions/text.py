@@ -54,13 +54,3 @@ def cell_text(c: Column) -> Column:
 def is_number_text(c: Column) -> Column:
     """True when the text is a decimal number (see NUMBER_PATTERN)."""
     return c.rlike(NUMBER_PATTERN)
-
-
-def parse_number(c: Column) -> Column:
-    """Cell text to DOUBLE: missing markers give NULL, other non-numbers NULL.
-
-    Callers that must reject bad text check is_number_text first; this
-    function never raises, so it is safe under ANSI mode.
-    """
-    text = cell_text(c)
-    return F.when(is_number_text(text), F.trim(text).try_cast("double"))

@@ -61,8 +61,17 @@ def invoice_lines_detail(
     `products` the clean catalog.  The helpers (`row_no`, `catalog_name`,
     `unit_key`, `tax_ratio`) are NULL on vouchers.
     """
+    return priced_invoice_detail(priced_lines_detail(lines, products, config), discounts, config)
+
+
+def priced_invoice_detail(
+    priced: DataFrame, discounts: DataFrame, config: InvoiceConfig | None = None
+) -> DataFrame:
+    """`invoice_lines_detail` from lines that are priced already.
+
+    Goods and vouchers both read `priced`, so a stored one spares its work.
+    """
     config = config or InvoiceConfig()
-    priced = priced_lines_detail(lines, products, config)
     goods = _invoice_select(
         priced,
         money.line_kind(F.col("item_code"), F.col("item_price_novat")),
@@ -112,7 +121,11 @@ def invoice_lines(
     Sorted by batch, then invoice number, line number and rate with NULLs
     last, then sheet row.
     """
-    detail = invoice_lines_detail(lines, discounts, products, config)
+    return in_written_order(invoice_lines_detail(lines, discounts, products, config))
+
+
+def in_written_order(detail: DataFrame) -> DataFrame:
+    """Invoice lines sorted as they are written, without the sort helpers."""
     return detail.orderBy(F.col("batch_id"), *invoice_sort_keys()).select(
         "batch_id", *INVOICE_COLUMN_NAMES
     )
@@ -135,25 +148,3 @@ def invoice_layout(detail: DataFrame) -> DataFrame:
         (F.col("_position") + F.lit(10)).cast("long").alias("sheet_row"),
         *INVOICE_COLUMN_NAMES,
     )
-
-
-def invoice_grid(layout: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
-    """The laid-out lines as a 40-column grid of cell texts.
-
-    Columns `c1` ... `c40`; fields sit at their grid positions and the other
-    columns are NULL (blank cells).  Numbers are written without a trailing
-    `.0` when whole.
-    """
-    config = config or InvoiceConfig()
-    by_position = {pos: name for name, pos in config.grid_positions.items()}
-    cells = []
-    for pos in range(1, config.grid_width + 1):
-        name = by_position.get(pos)
-        if name is None:
-            cells.append(F.lit(None).cast("string").alias(f"c{pos}"))
-            continue
-        c = F.col(name)
-        if dict(layout.dtypes)[name] == "double":
-            c = F.when(c == F.floor(c), F.floor(c).cast("string")).otherwise(c.cast("string"))
-        cells.append(c.cast("string").alias(f"c{pos}"))
-    return layout.select("batch_id", "sheet_row", *cells)

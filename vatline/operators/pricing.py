@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from vatline.config import InvoiceConfig
 from vatline.functions import money
-from vatline.operators.joins import left_join_lookup
 
 PRICED_COLUMNS = [
     "batch_id",
@@ -33,7 +32,9 @@ def match_catalog(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Left-join clean order lines to the catalog on the exact item code.
 
     Adds `catalog_name`, `item_unit`, `tax_ratio` and `in_catalog` (true when
-    some catalog row matched).  A code listed twice gives two rows.
+    some catalog row matched).  A code listed twice gives two rows.  Spark
+    broadcasts the catalog while it is small; beyond that, adaptive execution
+    splits the partition of a code that a large share of the lines carries.
     """
     catalog = products.select(
         "item_code",
@@ -45,7 +46,7 @@ def match_catalog(lines: DataFrame, products: DataFrame) -> DataFrame:
     base = lines.select(
         "batch_id", "row_no", "order_group", "order_id", "sku_id", "item_code", "item_price", "item_quantity"
     )
-    matched = left_join_lookup(base, catalog, "item_code", salt_by=["batch_id", "row_no"])
+    matched = base.join(catalog, "item_code", "left")
     return matched.withColumn("in_catalog", F.coalesce(F.col("in_catalog"), F.lit(False)))
 
 

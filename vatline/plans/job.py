@@ -6,8 +6,10 @@ A run over many shop data folders at once:
    that fail (`input_manifest_audit`);
 2. take the order workbooks of the remaining folders, never editor lock
    files, and keep those whose decoded cells hold both required sheets;
-3. decode order lines and seller discounts from the cells; a workbook with a
-   malformed number yields no lines;
+3. decode order lines and seller discounts from the cells of the workbooks
+   that pass all checks; one with a malformed number, or whose discounts
+   cannot be read, is set aside whole, since an invoice without its discounts
+   would be wrong, and keeps its earlier invoice;
 4. write the missing-product report, empty or not, and stop with an error
    after writing it when `fail_on_missing` is set and it has rows, before
    any invoice is written;
@@ -81,16 +83,18 @@ def run_invoice_job(
     `catalog` the raw product catalog.  Writes the invoice table and the
     missing-product report at `paths`.  Summary columns: `batch_id`,
     `data_root`, `accepted` (both sheets present), `missing_sheets`,
-    `bad_numbers` (malformed number cells), `n_invoice_lines` written and
-    `status`.
+    `missing_headers` (of the discount sheet), `bad_numbers` and
+    `bad_discounts` (malformed cells), `n_invoice_lines` written and `status`.
     """
     config = config or InvoiceConfig()
     workbooks = usable_workbooks(files)
     run_cells = cells.join(workbooks.select("batch_id"), "batch_id", "left_semi")
 
     scratch_root(spark)
-    lines = cell_source.order_lines_from_cells(run_cells, config).checkpoint(eager=True)
-    discounts = cell_source.sku_discounts_from_cells(run_cells, config)
+    checks = cell_source.workbook_checks(run_cells, config).checkpoint(eager=True)
+    good_cells = run_cells.join(checks.where("usable").select("batch_id"), "batch_id", "left_semi")
+    lines = cell_source.order_lines_from_cells(good_cells, config).checkpoint(eager=True)
+    discounts = cell_source.sku_discounts_from_cells(good_cells, config)
     products = cleaning.clean_products(catalog)
 
     # The report comes first, so that a run stopped for missing items writes
@@ -102,40 +106,35 @@ def run_invoice_job(
         if n_missing:
             raise MissingProductsError(f"items not in the catalog; see {paths.missing_report}")
 
-    run_start = datetime.datetime.now(datetime.timezone.utc).replace(microsecond=0)
-    sinks.upsert_invoice_lines(invoice.invoice_lines(lines, discounts, products, config), paths.invoice_table)
-
-    # Only the run's workbooks' partitions are read back.
+    # One time for the run, with its zone, marks the lines that it wrote.
+    run_time = datetime.datetime.now(datetime.timezone.utc)
+    sinks.upsert_invoice_lines(
+        invoice.invoice_lines(lines, discounts, products, config), paths.invoice_table, written_at=run_time)
     written = (
-        sinks.rows_of_partitions(sinks.read_invoice_table(spark, paths.invoice_table), workbooks)
-        .where(F.col("written_at") >= F.lit(run_start.replace(tzinfo=None)))
+        sinks.read_invoice_table(spark, paths.invoice_table)
+        .where(F.col("written_at") == F.lit(run_time))
         .groupBy("batch_id")
         .agg(F.count(F.lit(1)).alias("n_invoice_lines"))
     )
-    gate = cell_source.required_sheet_gate(run_cells, config)
-    bad = (
-        cell_source.numeric_cell_violations(run_cells, config)
-        .groupBy("batch_id")
-        .agg(F.count(F.lit(1)).alias("bad_numbers"))
-    )
+    all_sheets = F.array(*[F.lit(s) for s in config.required_sheets])
     summary = (
-        workbooks.join(gate, "batch_id", "left")
-        .join(bad, "batch_id", "left")
+        workbooks.join(checks, "batch_id", "left")
         .join(written, "batch_id", "left")
         .select(
             "batch_id",
             "data_root",
-            F.coalesce(F.col("accepted"), F.lit(False)).alias("accepted"),
-            F.coalesce(F.col("missing"), F.array(*[F.lit(s) for s in config.required_sheets])).alias(
-                "missing_sheets"
-            ),
-            F.coalesce(F.col("bad_numbers"), F.lit(0)).cast("long").alias("bad_numbers"),
-            F.coalesce(F.col("n_invoice_lines"), F.lit(0)).cast("long").alias("n_invoice_lines"),
+            (F.size(F.coalesce("missing_sheets", all_sheets)) == 0).alias("accepted"),
+            F.coalesce("missing_sheets", all_sheets).alias("missing_sheets"),
+            F.coalesce("missing_headers", F.array().cast("array<string>")).alias("missing_headers"),
+            *[F.coalesce(name, F.lit(0)).cast("long").alias(name)
+              for name in ("bad_numbers", "bad_discounts", "n_invoice_lines")],
         )
     )
     status = (
         F.when(~F.col("accepted"), F.lit("rejected: missing sheets"))
+        .when(F.size("missing_headers") > 0, F.lit("rejected: missing discount headers"))
         .when(F.col("bad_numbers") > 0, F.lit("rejected: malformed numbers"))
+        .when(F.col("bad_discounts") > 0, F.lit("rejected: malformed discounts"))
         .when(F.col("n_invoice_lines") == 0, F.lit("no lines: earlier invoices kept"))
         .otherwise(F.lit("written"))
     )

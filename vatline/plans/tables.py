@@ -2,7 +2,8 @@
 
 Each function takes a SparkSession and the folder holding the tables
 (`shop_order_lines`, `seller_discounts`, `catalog_items`, ...) and returns a
-lazy DataFrame.  Nothing is collected to the Spark driver.
+DataFrame.  Nothing is collected to the Spark driver.  Jobs that read the
+priced lines in several places store them once in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from vatline.config import InvoiceConfig
 from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
 from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
-from vatline.session import scratch_path
+from vatline.session import scratch_path, stored
 from vatline.sources import cells, files, tables
 from vatline.streaming.invoice_stream import StreamPaths, read_stream_output, start_invoice_stream
 
@@ -57,22 +58,22 @@ def voucher_lines(spark: SparkSession, root: str, config: InvoiceConfig | None =
     return vouchers.voucher_lines(vouchers.line_discount_shares(priced, clean_discounts(spark, root)), config)
 
 
-def invoice_detail(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
-    return invoice.invoice_lines_detail(
-        clean_lines(spark, root), clean_discounts(spark, root), clean_catalog(spark, root), config
-    )
+def invoice_detail(
+    spark: SparkSession, root: str, config: InvoiceConfig | None = None, lines: DataFrame | None = None
+) -> DataFrame:
+    lines = clean_lines(spark, root) if lines is None else lines
+    priced = stored(pricing.priced_lines_detail(lines, clean_catalog(spark, root), config), "priced-lines")
+    return invoice.priced_invoice_detail(priced, clean_discounts(spark, root), config)
 
 
 def invoice_lines(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """The 17-column invoice lines of every workbook, in written order."""
-    return invoice.invoice_lines(
-        clean_lines(spark, root), clean_discounts(spark, root), clean_catalog(spark, root), config
-    )
+    return invoice.in_written_order(invoice_detail(spark, root, config))
 
 
 def invoice_layout(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """Invoice lines with their sheet row, numbered from row 11 per workbook."""
-    return invoice.invoice_layout(invoice_detail(spark, root, config))
+    return invoice.invoice_layout(stored(invoice_detail(spark, root, config), "invoice-lines"))
 
 
 def invoice_workbook_export(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
@@ -255,7 +256,8 @@ def batch_invoice_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def vat_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Net sales and output VAT per month and rate."""
-    return reports.vat_by_month(invoice_detail(spark, root), clean_lines(spark, root))
+    lines = stored(clean_lines(spark, root), "order-lines")
+    return reports.vat_by_month(invoice_detail(spark, root, lines=lines), lines)
 
 
 def issued_vat_by_rate(spark: SparkSession, root: str) -> DataFrame:

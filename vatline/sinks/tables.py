@@ -9,6 +9,8 @@ the invoices written for it earlier.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,9 +20,6 @@ PARTITION_COLUMN = "batch_id"
 # Upper bound on rows per written file, so a very large workbook is split
 # over several files instead of one huge one.
 MAX_RECORDS_PER_FILE = 5_000_000
-# Most workbooks whose partitions are picked by a literal filter, which lets
-# Spark list and read only their folders.
-MAX_PRUNED_PARTITIONS = 10_000
 
 
 def merged_invoice_table(prior: DataFrame, new_lines: DataFrame) -> DataFrame:
@@ -64,35 +63,27 @@ def read_invoice_table(spark: SparkSession, path: str, file_format: str = "parqu
     return table.select(*INVOICE_TABLE_SCHEMA.fieldNames())
 
 
-def rows_of_partitions(table: DataFrame, keys: DataFrame, column: str = PARTITION_COLUMN) -> DataFrame:
-    """Rows of `table` whose `column` value is among `keys`.
+def stamp_written_at(lines: DataFrame, written_at: datetime.datetime | None = None) -> DataFrame:
+    """Add the run's time as `written_at`, one value for the whole run.
 
-    Up to MAX_PRUNED_PARTITIONS distinct keys become a literal filter: on a
-    table partitioned by `column` only their folders are listed and read,
-    and on other Parquet tables the filter is pushed into the scan.  More
-    keys cover a large share of the table anyway and use a semi-join
-    instead.
+    A given time must carry its time zone; without one it is the time at
+    which the query starts.
     """
-    distinct = keys.select(column).distinct()
-    ids = [r[0] for r in distinct.limit(MAX_PRUNED_PARTITIONS + 1).collect()]
-    if len(ids) <= MAX_PRUNED_PARTITIONS:
-        return table.where(F.col(column).isin(ids))
-    return table.join(distinct, column, "left_semi")
-
-
-def stamp_written_at(lines: DataFrame) -> DataFrame:
-    """Add the run's time as `written_at`, one value for the whole run."""
-    return lines.withColumn("written_at", F.current_timestamp())
+    if written_at is not None and written_at.tzinfo is None:
+        raise ValueError("written_at needs a time zone")
+    return lines.withColumn("written_at", F.current_timestamp() if written_at is None else F.lit(written_at))
 
 
-def upsert_invoice_lines(lines: DataFrame, path: str, file_format: str = "parquet") -> None:
+def upsert_invoice_lines(
+    lines: DataFrame, path: str, file_format: str = "parquet", written_at: datetime.datetime | None = None
+) -> None:
     """Merge a run's invoice lines into the invoice table at `path`.
 
     `lines` has `batch_id` and the 17 invoice fields; each is stamped with
     the run's time.  Workbooks with new lines are replaced whole; all other
     workbooks keep their earlier lines.
     """
-    stamped = stamp_written_at(lines).select(*INVOICE_TABLE_SCHEMA.fieldNames())
+    stamped = stamp_written_at(lines, written_at).select(*INVOICE_TABLE_SCHEMA.fieldNames())
     write_batches(stamped, path, file_format)
 
 

@@ -257,6 +257,32 @@ def sku_discounts_from_cells(cells: DataFrame, config: InvoiceConfig | None = No
     )
 
 
+def workbook_checks(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
+    """Everything that can keep a workbook from being invoiced, one row each.
+
+    `missing_sheets` and `missing_headers` list what is absent (headers only
+    where the source sheet exists); `bad_numbers` and `bad_discounts` count
+    cells that hold other text than a number.  `usable` is true when nothing
+    is wrong.
+    """
+    config = config or InvoiceConfig()
+
+    def per_workbook(violations: DataFrame, name: str) -> DataFrame:
+        return violations.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
+
+    none = F.array().cast("array<string>")
+    checks = (
+        required_sheet_gate(cells, config).select("batch_id", F.col("missing").alias("missing_sheets"))
+        .join(discount_header_check(cells, config).select("batch_id", "missing_headers"), "batch_id", "left")
+        .join(per_workbook(numeric_cell_violations(cells, config), "bad_numbers"), "batch_id", "left")
+        .join(per_workbook(discount_cell_violations(cells, config), "bad_discounts"), "batch_id", "left")
+        .withColumn("missing_headers", F.coalesce("missing_headers", none))
+        .fillna(0, ["bad_numbers", "bad_discounts"])
+    )
+    wrong = F.size("missing_sheets") + F.size("missing_headers") + F.col("bad_numbers") + F.col("bad_discounts")
+    return checks.withColumn("usable", wrong == 0)
+
+
 def workbook_sheet_counts(cells: DataFrame) -> DataFrame:
     """Per workbook and sheet: rows, largest row number, rows with content."""
     return cells.groupBy("batch_id", "sheet").agg(

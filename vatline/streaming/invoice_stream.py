@@ -5,11 +5,11 @@ several micro-batches, and its invoice depends on all of them (blanks are
 filled from the rows above, lines are numbered per order, discounts are
 split over all of a SKU's lines).  Each micro-batch therefore:
 
-1. stages its rows in a table partitioned by workbook and micro-batch id,
-   overwriting that micro-batch's own partitions, so a replay after a
-   failure rewrites the same files instead of adding copies;
+1. stages its rows in a table partitioned by micro-batch id and by a hash
+   bucket of the workbook, overwriting that micro-batch's own partitions, so
+   a replay after a failure rewrites the same files instead of adding copies;
 2. recomputes the invoice lines of the workbooks it touched from all of
-   their staged rows, reading only those workbooks' partitions (see
+   their staged rows, reading only those workbooks' buckets (see
    `staged_rows_of`);
 3. overwrites those workbooks' partitions of the output table whole.
 
@@ -30,10 +30,15 @@ from pyspark.sql.streaming import StreamingQuery
 from vatline.config import InvoiceConfig
 from vatline.operators import cleaning, invoice
 from vatline.schemas import INVOICE_LINE_SCHEMA, ORDER_LINE_SCHEMA
-from vatline.sinks.tables import rows_of_partitions, write_batches
+from vatline.sinks.tables import write_batches
 
 EPOCH_COLUMN = "_epoch"
-STAGED_SCHEMA = T.StructType(ORDER_LINE_SCHEMA.fields + [T.StructField(EPOCH_COLUMN, T.LongType())])
+BUCKET_COLUMN = "_bucket"
+# Folders that a micro-batch stages at most, however many workbooks it holds.
+BUCKETS = 64
+STAGED_SCHEMA = T.StructType(
+    ORDER_LINE_SCHEMA.fields + [T.StructField(EPOCH_COLUMN, T.LongType()), T.StructField(BUCKET_COLUMN, T.IntegerType())]
+)
 
 
 @dataclass(frozen=True)
@@ -58,13 +63,18 @@ def read_staged_rows(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(STAGED_SCHEMA).parquet(staging)
 
 
-def staged_rows_of(spark: SparkSession, staging: str, touched: DataFrame) -> DataFrame:
-    """Staged rows, from every micro-batch so far, of the `touched` workbooks.
+def staged_rows_of(spark: SparkSession, staging: str, epoch_id: int) -> tuple[DataFrame, DataFrame]:
+    """The workbooks that a micro-batch touched, and all their staged rows so far.
 
-    A micro-batch usually touches few workbooks, so only their partition
-    folders are read (see `rows_of_partitions`).
+    Only the buckets that the micro-batch staged are read.
     """
-    return rows_of_partitions(read_staged_rows(spark, staging), touched)
+    staged = read_staged_rows(spark, staging)
+    own = staged.where(F.col(EPOCH_COLUMN) == epoch_id)
+    touched = own.select("batch_id").distinct()
+    # At most BUCKETS numbers.
+    buckets = [r[0] for r in own.select(BUCKET_COLUMN).distinct().collect()]
+    rows = staged.where(F.col(BUCKET_COLUMN).isin(buckets)).join(touched, "batch_id", "left_semi")
+    return touched, rows.drop(EPOCH_COLUMN, BUCKET_COLUMN)
 
 
 def invoice_batch_writer(
@@ -77,19 +87,19 @@ def invoice_batch_writer(
     """The `foreachBatch` function of the streaming invoice query."""
 
     def write(rows: DataFrame, epoch_id: int) -> None:
-        staged = rows.withColumn(EPOCH_COLUMN, F.lit(epoch_id).cast("long"))
+        bucket = F.pmod(F.xxhash64("batch_id"), F.lit(BUCKETS)).cast("int")
+        staged = rows.withColumn(EPOCH_COLUMN, F.lit(epoch_id).cast("long")).withColumn(BUCKET_COLUMN, bucket)
         (
             staged.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id", EPOCH_COLUMN)
+            .partitionBy(EPOCH_COLUMN, BUCKET_COLUMN)
             .parquet(paths.staging)
         )
-        touched = rows.select("batch_id").distinct()
-        workbook_rows = staged_rows_of(spark, paths.staging, touched)
+        touched, workbook_rows = staged_rows_of(spark, paths.staging, epoch_id)
         # Only the touched workbooks' discounts take part.
-        workbook_discounts = rows_of_partitions(discounts, touched)
+        workbook_discounts = discounts.join(touched, "batch_id", "left_semi")
         lines = invoice.invoice_lines(
-            cleaning.clean_order_lines(workbook_rows.drop(EPOCH_COLUMN)), workbook_discounts, products, config
+            cleaning.clean_order_lines(workbook_rows), workbook_discounts, products, config
         )
         write_batches(lines, paths.output)
 
