@@ -66,15 +66,14 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(dots + self.bias, -35, 35)))
 
 
-def fit(examples: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha: float = 60.0, beta: float = 1.0,
+def fit(vectors: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 4, alpha: float = 60.0, beta: float = 1.0,
         l1: float = 0.002, l2: float = 0.001) -> Model:
-    """Fit by FTRL-proximal: each slot has its own learning rate, and slots without enough evidence weigh 0."""
+    """Fit by FTRL-proximal to sparse vectors (slots, shares).
+
+    Each slot has its own learning rate, and slots without enough evidence weigh 0.
+    """
     z, n = np.zeros(2**SLOTS_BITS), np.zeros(2**SLOTS_BITS)
     bias = bias_squares = 0.0
-    vectors = []
-    for slots in examples:
-        used, counts = np.unique(slots, return_counts=True)
-        vectors.append((used, counts / max(1, len(slots))))
 
     def weights(z: np.ndarray, n: np.ndarray) -> np.ndarray:
         return np.where(np.abs(z) > l1, -(z - np.sign(z) * l1) / ((beta + np.sqrt(n)) / alpha + l2), 0.0)
@@ -96,12 +95,20 @@ def fit(examples: list[np.ndarray], labels: np.ndarray, epochs: int = 4, alpha:
 
 
 def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows (label, text) to (label, distinct slots, their shares)."""
     for batch in batches:
         for data, offsets, rows in slices(batch.column(1)):
             slots, at = features(data, offsets)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(rows.start, rows.stop - rows.start),
-                 pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(slots))], names=["label", "slots"])
+            sizes = np.diff(at)
+            text = np.repeat(np.arange(len(sizes)), sizes)
+            used, counts = np.unique((text << SLOTS_BITS) | slots, return_counts=True)
+            text = used >> SLOTS_BITS
+            lists_at = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).slice(rows.start, len(sizes)),
+                pa.ListArray.from_arrays(lists_at, pa.array((used & (2**SLOTS_BITS - 1)).astype(np.int32))),
+                pa.ListArray.from_arrays(lists_at, pa.array((counts / sizes[text]).astype(np.float32))),
+            ], names=["label", "slots", "shares"])
 
 
 def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -116,8 +123,10 @@ def train(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_
         F.max(label_col).cast("int").alias("label")).orderBy(order, id_col).limit(examples)
     # At most `examples` short rows, whatever the size of the corpus.
     rows = documents.select(id_col, text_col).where(F.col(text_col).isNotNull()).join(F.broadcast(chosen), id_col).select("label", text_col)
-    found = rows.mapInArrow(_feature_rows, "label int, slots array<int>").toPandas()
-    return fit([np.asarray(s, np.int64) for s in found["slots"]], found["label"].to_numpy(float))
+    found = rows.mapInArrow(_feature_rows, "label int, slots array<int>, shares array<float>").toArrow()
+    # The vectors are views of the received data.
+    vectors = [(slots.values.to_numpy(), shares.values.to_numpy()) for slots, shares in zip(found["slots"], found["shares"])]
+    return fit(vectors, found["label"].to_numpy().astype(float))
 
 
 def _score(batches: Iterator[pa.RecordBatch], at: int, model: Broadcast) -> Iterator[pa.RecordBatch]:
