@@ -29,6 +29,25 @@ def test_constant_blocks_of_a_host_are_template_even_without_telling_names(spark
     assert {r.text for r in got.values()} == {f"Own words {n}" for n in range(10)}
 
 
+def test_only_the_common_text_of_a_slot_is_template(spark):
+    page = "<html><body><article><h2>{h}</h2><p>Own words {n}</p></article></body></html>"
+    headings = {n: "Summary" if n < 46 else f"Heading {n}" for n in range(50)}
+    got = extract(spark, [(n, "http://f.example.org", page.replace("{h}", h).replace("{n}", str(n))) for n, h in headings.items()])
+    assert {n: r.text for n, r in got.items()} == {
+        n: f"Own words {n}" if n < 46 else f"Heading {n} Own words {n}" for n in range(50)}
+
+
+def test_copies_of_a_page_do_not_make_its_text_template(spark):
+    page = "<html><body><article><h1>{t}</h1><p>{t} text</p>{more}</article></body></html>"
+    copied = page.replace("{t}", "Copied").replace("{more}", "")
+    own = page.replace("{t}", "Own").replace("{more}", "<blockquote>Quoted</blockquote>")
+    quoting = page.replace("{t}", "Copied").replace("{more}", "<blockquote>Another</blockquote>")
+    got = extract(spark, [(n, "http://g.example.org", copied) for n in range(58)] + [
+        (58, "http://g.example.org", own), (59, "http://g.example.org", quoting)])
+    assert {n: r.text for n, r in got.items()} == {n: "Copied Copied text" for n in range(58)} | {
+        58: "Own Own text Quoted", 59: "Copied Copied text Another"}
+
+
 def test_odd_pages(spark):
     long = "<p>" + "word " * 100_000
     got = extract(spark, [

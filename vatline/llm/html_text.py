@@ -2,8 +2,8 @@
 
 The most common page shape of a host is its wrapper.  Every other shape of the
 host is aligned with it, and the texts found in each slot of the wrapper are
-compared over all pages: slots with one constant text are template, varying
-ones are content.  Slots whose tags or names mark them as menus, adverts,
+compared over all distinct pages: a text that nearly all of them have in a slot
+is template, any other text there is content.  Slots whose tags or names mark them as menus, adverts,
 comments and the like are never content, nor are slots of links outside an
 article.
 """
@@ -12,15 +12,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vatline.llm.dom import align, is_boilerplate, parse, slots_of
+from vatline.llm.dom import Page, align, is_boilerplate, parse, slots_of
 from vatline.llm.tables import stored
 
-# A slot is template if this share of at least so many pages have the same text in it.
+# A text is template if this share of at least so many distinct pages have it in the same slot.
 CONSTANT_SHARE = 0.9
 CONSTANT_PAGES = 5
 LINK_SHARE = 0.5
@@ -30,61 +31,81 @@ def _host(url: Column) -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), r"^\w+://([^/?#]*)", 1))
 
 
+@lru_cache(maxsize=10_000)
+def _places(shape: str) -> tuple[list[bool], list[bool]]:
+    """For every slot, whether names rule it out as content and whether it is in an article."""
+    parents, names = slots_of(shape)
+    excluded, in_article = [], []
+    for parent, name in zip(parents, names):
+        within = parent >= 0 and in_article[parent]
+        heading = within and name.split()[0] == "header"
+        excluded.append(parent >= 0 and excluded[parent] or is_boilerplate(name)
+                        or name.split()[0] == "header" and not heading)
+        in_article.append(within or name.split()[0] == "article")
+    return excluded, in_article
+
+
+def _slot_texts(page: Page) -> dict[int, tuple[int, int, int]]:
+    """Text hash, characters and characters in links of every slot with text that names do not rule out."""
+    excluded, _ = _places(page.shape)
+    found: dict[int, list] = {}
+    for slot, text, in_link in page.texts:
+        if not excluded[slot]:
+            entry = found.setdefault(slot, [hashlib.blake2b(digest_size=8), 0, 0])
+            entry[0].update(text.encode())
+            entry[1] += len(text)
+            entry[2] += len(text) * in_link
+    return {s: (int.from_bytes(h.digest(), "little", signed=True), n, links) for s, (h, n, links) in found.items()}
+
+
 def _outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (host, html) to one row per slot with text: host, shape, slot, text hash, characters, characters in links."""
+    """Rows (host, html) to host, shape, a hash that copies of a page share, and the slots with their texts' hashes."""
     for batch in batches:
-        out: dict[str, list] = {"host": [], "shape": [], "slots": []}
+        out: dict[str, list] = {"host": [], "shape": [], "page": [], "slots": []}
         for host, source in zip(batch.column(0), batch.column(1)):
             page = parse(source.as_py() or "")
-            found: dict[int, list] = {}
-            for slot, text, in_link in page.texts:
-                entry = found.setdefault(slot, [hashlib.blake2b(digest_size=8), 0, 0])
-                entry[0].update(text.encode())
-                entry[1] += len(text)
-                entry[2] += len(text) * in_link
+            found = _slot_texts(page)
+            key = hashlib.blake2b(f"{page.shape}\n{found}".encode(), digest_size=8)
             out["host"].append(host.as_py())
             out["shape"].append(page.shape)
-            out["slots"].append([{"slot": s, "text": int.from_bytes(h.digest(), "little", signed=True), "chars": n,
-                                  "linked": links} for s, (h, n, links) in found.items()])
+            out["page"].append(int.from_bytes(key.digest(), "little", signed=True))
+            out["slots"].append([{"slot": s, "text": h, "chars": n, "linked": links} for s, (h, n, links) in found.items()])
         yield pa.RecordBatch.from_pydict(out, schema=_OUTLINE)
 
 
 _SLOT = pa.struct([("slot", pa.int32()), ("text", pa.int64()), ("chars", pa.int64()), ("linked", pa.int64())])
-_OUTLINE = pa.schema([("host", pa.string()), ("shape", pa.string()), ("slots", pa.list_(_SLOT))])
-_OUTLINE_DDL = "host string, shape string, slots array<struct<slot: int, text: long, chars: long, linked: long>>"
+_OUTLINE = pa.schema([("host", pa.string()), ("shape", pa.string()), ("page", pa.int64()), ("slots", pa.list_(_SLOT))])
+_OUTLINE_DDL = ("host string, shape string, page long, "
+                "slots array<struct<slot: int, text: long, chars: long, linked: long>>")
 
 
-def content_slots(shape: str, constant: set[int], linked: set[int]) -> list[bool]:
-    """Which slots hold content, given those with constant text and those made of links."""
-    parents, names = slots_of(shape)
-    excluded, in_article = [], []
-    for slot, (parent, name) in enumerate(zip(parents, names)):
-        within = parent >= 0 and in_article[parent]
-        heading = within and name.split()[0] == "header"
-        excluded.append(parent >= 0 and excluded[parent] or is_boilerplate(name)
-                        or name.split()[0] == "header" and not heading)
-        in_article.append(within or name.split()[0] == "article")
+def content_slots(shape: str, linked: set[int]) -> list[bool]:
+    """Which slots may hold content, given those made of links."""
+    excluded, in_article = _places(shape)
     if not any(inside and not out for inside, out in zip(in_article, excluded)):
-        in_article = [True] * len(names)
+        in_article = [True] * len(excluded)
     else:
         linked = set()
-    keep = [inside and not out and slot not in linked for slot, (inside, out) in enumerate(zip(in_article, excluded))]
-    # Pages that agree in everything are copies of one page, not a template without content.
-    varying = [k and slot not in constant for slot, k in enumerate(keep)]
-    return varying if any(varying[slot] for slot in range(len(keep)) if slot) else keep
+    return [inside and not out and slot not in linked for slot, (inside, out) in enumerate(zip(in_article, excluded))]
 
 
 def _plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (host, shape, wrapper, constant, linked), the last two in slots of the wrapper, to the shape's content slots."""
+    """Rows (host, shape, partners, constant, linked) to the shape's content slots and the template text of each slot."""
     for batch in batches:
-        keeps = []
-        for row in batch.to_pylist():
-            partners = align(row["shape"], row["wrapper"])
-            constant, linked = set(row["constant"] or ()), set(row["linked"] or ())
-            keeps.append(content_slots(row["shape"], {s for s, p in enumerate(partners) if p in constant},
-                                       {s for s, p in enumerate(partners) if p in linked}))
-        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(keeps, pa.list_(pa.bool_()))],
-                                         names=["host", "shape", "keep"])
+        keeps, templates = [], []
+        for row in batch.select(["shape", "partners", "constant", "linked"]).to_pylist():
+            constant = {c["slot"]: c["text"] for c in row["constant"] or ()}
+            linked = set(row["linked"] or ())
+            keep = content_slots(row["shape"], {s for s, p in enumerate(row["partners"]) if p in linked})
+            template = [constant.get(p) for p in row["partners"]]
+            # Pages that agree in all of their content are copies of one page, not a template without content.
+            if not any(k and t is None for k, t in zip(keep[1:], template[1:])):
+                template = [None] * len(keep)
+            keeps.append(keep)
+            templates.append(template)
+        yield pa.RecordBatch.from_arrays([
+            batch.column(0), batch.column(1), pa.array(keeps, pa.list_(pa.bool_())),
+            pa.array(templates, pa.list_(pa.int64()))], names=["host", "shape", "keep", "template"])
 
 
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +115,10 @@ def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, shape, keep): for every page shape of a host, which of its slots hold content."""
+    """(host, shape, keep, template): for every page shape of a host, its content slots and the hash of each one's template text."""
     outlines = pages.select(_host(F.col("url")).alias("host"), "html").mapInArrow(_outline, _OUTLINE_DDL)
+    # However often a page is copied, it says only once what its host's pages have in common.
+    outlines = outlines.dropDuplicates(["host", "page"])
     # Counted first by text, then by slot: a host with very many pages is reduced before it meets.
     slots = outlines.select("host", "shape", F.explode_outer("slots").alias("s")).groupBy(
         "host", "shape", "s.slot", "s.text").agg(
@@ -109,26 +132,31 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         "host", F.get("partners", F.col("slot")).alias("slot"), "text", "pages", "chars", "linked").where("slot >= 0")
     verdicts = (
         texts.groupBy("host", "slot", "text").agg(*[F.sum(c).alias(c) for c in ("pages", "chars", "linked")])
-        .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.max("pages").alias("same"),
+        .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.max(F.struct("pages", "text")).alias("same"),
                                      F.sum("chars").alias("chars"), F.sum("linked").alias("linked"))
         .groupBy("host").agg(
-            F.collect_list(F.when((F.col("pages") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("pages")),
-                                  F.col("slot"))).alias("constant"),
+            F.collect_list(F.when(
+                (F.col("pages") >= CONSTANT_PAGES) & (F.col("same.pages") >= CONSTANT_SHARE * F.col("pages")),
+                F.struct("slot", "same.text"))).alias("constant"),
             F.collect_list(F.when(F.col("linked") > LINK_SHARE * F.col("chars"), F.col("slot"))).alias("linked"))
     )
-    return aligned.drop("partners").join(verdicts, "host", "left").select(
-        "host", "shape", "wrapper", "constant", "linked").mapInArrow(
-        _plans, "host string, shape string, keep array<boolean>")
+    return aligned.join(verdicts, "host", "left").select("host", "shape", "partners", "constant", "linked").mapInArrow(
+        _plans, "host string, shape string, keep array<boolean>, template array<long>")
 
 
 def _shapes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows (page_id, url, host, html) with the shape and the texts, each led by its slot's number."""
+    """Rows (page_id, url, host, html) with the shape, the texts, each led by its slot's number, and every slot's text hash."""
     for batch in batches:
         pages = [parse(source.as_py() or "") for source in batch.column(3)]
+        hashes = []
+        for page in pages:
+            found = _slot_texts(page)
+            hashes.append([found[slot][0] if slot in found else None for slot in range(max(found, default=-1) + 1)])
         yield pa.RecordBatch.from_arrays([
             *batch.columns[:3], pa.array([p.shape for p in pages], pa.string()),
             pa.array([[{"slot": slot, "text": text} for slot, text, _ in p.texts] for p in pages], _TEXTS),
-        ], names=["page_id", "url", "host", "shape", "texts"])
+            pa.array(hashes, pa.list_(pa.int64())),
+        ], names=["page_id", "url", "host", "shape", "texts", "hashes"])
 
 
 _TEXTS = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())]))
@@ -144,8 +172,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     id_type = pages.schema["page_id"].dataType.simpleString()
     parsed = pages.select("page_id", "url", _host(F.col("url")).alias("host"), "html").mapInArrow(
         _shapes, f"page_id {id_type}, url string, host string, shape string, "
-                 "texts array<struct<slot: int, text: string>>")
-    kept = F.filter("texts", lambda t: F.get("keep", t["slot"]))
+                 "texts array<struct<slot: int, text: string>>, hashes array<long>")
+    kept = F.filter("texts", lambda t: F.get("keep", t["slot"]) & ~F.get("template", t["slot"]).eqNullSafe(
+        F.get("hashes", t["slot"])))
     text = F.array_join(F.transform(kept, lambda t: t["text"]), " ")
     # Written, so that Spark knows how small it is and need not deal out the pages of a large host by name.
     wrappers = stored(host_wrappers(pages), "wrappers")
