@@ -12,8 +12,8 @@ def benchmark(spark, items=None):
     return spark.createDataFrame([*(items or ITEMS).items(), (5, None)], "item_id long, text string")
 
 
-def found(spark, texts, **options):
-    leaks = decontamination.benchmark_leaks(documents(spark, texts), benchmark(spark), **options)
+def found(spark, texts, items=None, **options):
+    leaks = decontamination.benchmark_leaks(documents(spark, texts), benchmark(spark, items), **options)
     return {(r.doc_id, r.item_id): round(r.share, 2) for r in leaks.collect()}
 
 
@@ -39,6 +39,18 @@ def test_substituted_inserted_and_missing_words(spark):
     assert shares[21, 2] == 1 and 0.8 < shares[20, 2] < 0.9 and shares[22, 2] == 0.94
 
 
+def test_long_passages_of_longer_items(spark):
+    items = {1: prose(111, 59), 2: prose(112, 400)}
+    short, long = items[1].split(), items[2].split()
+    changed = [w if k % 7 else "other" for k, w in enumerate(long[100:300])]
+    texts = {
+        30: " ".join([prose(11, 200), *short[20:50], prose(12, 200)]),
+        31: " ".join([prose(13, 200), *changed, prose(14, 200)]),
+        32: " ".join([prose(15, 200), *long[100:115], prose(16, 200)]),
+    }
+    assert set(found(spark, texts, items)) == {(30, 1), (31, 2)}
+
+
 def test_leaking_documents_go_and_others_stay(spark):
     rows = [(1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (None, "clean text"), (4, prose(7, 100)), (4, prose(7, 100))]
     kept = decontamination.drop_leaking_documents(documents(spark, rows), benchmark(spark))

@@ -23,6 +23,9 @@ SHORTEST_ITEM = max(map(len, MASKS))
 TABLE_BITS = 20
 PROBES = 3
 _WORD_BITS = 6
+# So many words in place among so many words in a row of an item are a passage of it, however long the item is.
+STRETCH = 30
+STRETCH_EQUAL = 24
 
 
 def words(text: Column) -> Column:
@@ -70,10 +73,19 @@ def _known(seed: Column, table: Column) -> Column:
     return known
 
 
+def _has_stretch(places: Column) -> Column:
+    """Whether sorted places of an item's words hold a long stretch with few gaps."""
+    last = STRETCH_EQUAL - 1
+    return F.exists(F.slice(F.transform(places, lambda at, k: F.get(places, k + last) - at), 1, F.greatest(
+        F.size(places) - last, F.lit(0))), lambda reach: reach < STRETCH)
+
+
 def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     least_share: float = 0.6) -> DataFrame:
-    """Documents that hold `least_share` or more of a benchmark item's words in place.
+    """Documents that hold `least_share` or more of a benchmark item's words in place, or a long stretch of them.
 
+    A stretch is 30 words in a row of the item, 24 or more of them in place; it
+    counts whatever its share of the item.
     Returns (id, item_id, n_words, n_equal, share) per document and item found.
     Words are compared in lower case and without punctuation.  Inserted or
     missing words split a passage into parts; an item's words are counted once
@@ -104,9 +116,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
         lambda i: (place + i >= 0) & (F.get("text_words", F.greatest(place + i, F.lit(0))) == F.get("item_words", i)))
     return (
         compared.select("id", "text_key", "item_id", F.size("item_words").alias("n_words"), F.explode(equal).alias("i"))
-        .distinct().groupBy("id", "text_key", "item_id", "n_words").agg(F.count(F.lit(1)).alias("n_equal"))
+        .groupBy("id", "text_key", "item_id", "n_words").agg(F.sort_array(F.collect_set("i")).alias("places"))
+        .withColumn("n_equal", F.size("places").cast("long"))
+        .where((F.col("n_equal") / F.col("n_words") >= least_share) | _has_stretch(F.col("places")))
         .groupBy("id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_equal").alias("n_equal"))
-        .withColumn("share", F.col("n_equal") / F.col("n_words")).where(F.col("share") >= least_share)
+        .withColumn("share", F.col("n_equal") / F.col("n_words"))
         .withColumnRenamed("id", id_col)
     )
 
