@@ -51,6 +51,16 @@ def test_long_passages_of_longer_items(spark):
     assert set(found(spark, texts, items)) == {(30, 1), (31, 2)}
 
 
+def test_phrases_far_apart_are_no_passage(spark):
+    items = {1: prose(113, 15)}
+    words = items[1].split()
+    texts = {
+        40: " ".join([*words[:7], prose(17, 4000), *words[8:]]),
+        41: " ".join([*words[:7], prose(18, 5), *words[8:]]),
+    }
+    assert set(found(spark, texts, items)) == {(41, 1)}
+
+
 def test_leaking_documents_go_and_others_stay(spark):
     rows = [(1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (None, "clean text"), (4, prose(7, 100)), (4, prose(7, 100))]
     kept = decontamination.drop_leaking_documents(documents(spark, rows), benchmark(spark))

@@ -89,7 +89,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     Returns (id, item_id, n_words, n_equal, share) per document and item found.
     Words are compared in lower case and without punctuation.  Inserted or
     missing words split a passage into parts; an item's words are counted once
-    over all parts.  Items under eight words are not searched for, since so
+    over all parts that such words move apart by less than the item's length,
+    or by less than twice that at most.  Of several such places in a document
+    the best one counts.  Items under eight words are not searched for, since so
     few common words also meet by chance.  Null texts have no words; documents
     that repeat an id are reported once under it.
     """
@@ -114,9 +116,13 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     equal = F.filter(
         F.sequence(F.lit(0), F.size("item_words") - 1),
         lambda i: (place + i >= 0) & (F.get("text_words", F.greatest(place + i, F.lit(0))) == F.get("item_words", i)))
+    # Regions of two item lengths that overlap by half: shifts closer than one item length always share a region.
+    region = F.floor(place / F.size("item_words"))
     return (
-        compared.select("id", "text_key", "item_id", F.size("item_words").alias("n_words"), F.explode(equal).alias("i"))
-        .groupBy("id", "text_key", "item_id", "n_words").agg(F.sort_array(F.collect_set("i")).alias("places"))
+        compared.select("id", "text_key", "item_id", F.size("item_words").alias("n_words"), region.alias("region"),
+                        F.explode(equal).alias("i"))
+        .withColumn("region", F.explode(F.array(F.col("region") - 1, F.col("region"))))
+        .groupBy("id", "text_key", "item_id", "n_words", "region").agg(F.sort_array(F.collect_set("i")).alias("places"))
         .withColumn("n_equal", F.size("places").cast("long"))
         .where((F.col("n_equal") / F.col("n_words") >= least_share) | _has_stretch(F.col("places")))
         .groupBy("id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_equal").alias("n_equal"))
