@@ -91,6 +91,13 @@ def test_rows_without_or_with_repeated_ids(spark):
     assert kept.where("doc_id is null").count() == 1
 
 
+def test_every_text_of_a_repeated_id_is_compared(spark):
+    one, other = sorted([prose(21, 100), prose(22, 100)])
+    for rows in ([(3, one), (3, other), (7, other), (9, other + " end")], [(3, one), (3, other), (7, one + " end"), (9, other + " end")]):
+        groups = near_dedup.near_groups(documents(spark, rows)).collect()
+        assert sorted((r.doc_id, r.component_id) for r in groups) == [(i, 3) for i, _ in rows]
+
+
 def test_components_of_random_links(spark):
     pick = random.Random(2)
     links = [(pick.randrange(300), pick.randrange(300)) for _ in range(220)] + [(k, k + 1) for k in range(400, 460)]

@@ -144,7 +144,7 @@ def estimate(a: Column, b: Column) -> Column:
 
 
 def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Rows (a, b, text_a, text_b) to the pairs (a, b) with 100 * |A & B| >= percent * |A | B|."""
+    """Rows (a, b, text_a, text_b, id_a, id_b) to the rows (a, b, id_a, id_b) with 100 * |A & B| >= percent * |A | B|."""
     known: tuple[int | None, np.ndarray] = (None, np.empty(0, np.uint64))
 
     def shingle_set(text: pa.Array) -> np.ndarray:
@@ -160,28 +160,27 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
             both = len(np.intersect1d(known[1], other, assume_unique=True))
             if 100 * both >= percent * (len(known[1]) + len(other) - both):
                 linked.append(k)
-        yield batch.select([0, 1]).take(pa.array(linked, pa.int64()))
+        yield batch.select([0, 1, 4, 5]).take(pa.array(linked, pa.int64()))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) linked on their full shingle sets."""
-    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"))
-    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"))
-    joined = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
-    return stored(joined.mapInArrow(partial(_confirm, percent=percent), "a long, b long"), "near-links")
+    """Pairs (a, b) linked on their full shingle sets, with an id of each."""
+    left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"), F.col("id").alias("id_a"))
+    right = texts.select(F.col("node").alias("b"), F.col("text").alias("text_b"), F.col("id").alias("id_b"))
+    joined = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b", "id_a", "id_b")
+    return stored(joined.mapInArrow(partial(_confirm, percent=percent), "a long, b long, id_a long, id_b long"), "near-links")
 
 
 def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFrame:
     """(id, text_hash, n_shingles, group) per row; numbers from NO_ID on stand for null ids."""
-    node = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(text_col), 3))
-    rows = stored(df.select(node.alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash")).mapInArrow(
-        sketch, SKETCH_DDL), "sketches")
+    row_id = F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID) + F.shiftrightunsigned(F.xxhash64(text_col), 3))
+    texts = df.select(row_id.alias("id"), F.col(text_col).alias("text"), F.xxhash64(text_col).alias("text_hash"))
+    rows = stored(texts.select("id", "text", "text_hash").mapInArrow(sketch, SKETCH_DDL), "sketches")
     filled = rows.where("n_shingles > 0")
-    # Equal word sequences are one node from here on.
-    same = filled.groupBy("text_key").agg(F.min("id").alias("node"))
+    # Equal word sequences are one node, whatever their ids: an id may have several texts.
     nodes = stored(
-        filled.groupBy("text_key").agg(F.min(F.struct("id", "n_shingles", "bits", "bands")).alias("x")).select(
-            F.col("x.id").alias("node"), "x.n_shingles", "x.bits", "x.bands"), "nodes")
+        filled.groupBy("text_key").agg(F.min(F.struct("id", "text_hash", "n_shingles", "bits", "bands")).alias("x")).select(
+            F.xxhash64("text_key").alias("node"), "x.id", "x.text_hash", "x.n_shingles", "x.bits", "x.bands"), "nodes")
     keyed = nodes.select("node", F.explode("bands").alias("key"))
     crowded = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
     members = stored(keyed.join(crowded.select("key", "leader"), "key"), "band-members")
@@ -196,9 +195,10 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
     starts = members.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     starts = starts.join(side("a"), "a").join(side("b"), "b").where(hopeful).select("a", "b")
 
-    ids = members.select(F.col("node").alias("id")).distinct()
-    texts = df.select(node.alias("id"), F.col(text_col).alias("text")).join(ids, "id", "left_semi")
-    texts = stored(texts.groupBy(F.col("id").alias("node")).agg(F.min("text").alias("text")), "candidate-texts")
+    # One row, the first, gives a node its text and its id.
+    first = nodes.join(members.select("node").distinct(), "node", "left_semi").select("node", "id", "text_hash")
+    texts = stored(texts.join(first, ["id", "text_hash"]).groupBy("id", "text_hash", "node").agg(
+        F.min("text").alias("text")).drop("text_hash"), "candidate-texts")
     links = _confirmed(starts, texts, percent)
 
     # Keys that still hold several components: the texts outside the largest one meet all others.
@@ -227,9 +227,11 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
     rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     more = _confirmed(rest.join(starts, ["a", "b"], "left_anti"), texts, percent)
 
-    # Versions of one document share its id but not their words.
-    versions = filled.join(same, "text_key").where("id <> node").select(F.col("node").alias("a"), F.col("id").alias("b"))
-    components = connected_components(links.union(more).union(versions.distinct()))
+    # Nodes give way to ids, which link the versions of a document; rows of equal words are linked by their first id.
+    same = filled.groupBy("text_key").agg(F.min("id").alias("first_id"))
+    copies = filled.join(same, "text_key").where("id <> first_id").select(F.col("first_id").alias("a"), F.col("id").alias("b"))
+    near = links.union(more).select(F.col("id_a").alias("a"), F.col("id_b").alias("b"))
+    components = connected_components(near.union(copies.distinct()))
     return rows.join(components, rows["id"] == components["node"], "left").select(
         "id", "text_hash", "n_shingles", F.coalesce("component", "id").alias("group"))
 
