@@ -59,6 +59,21 @@ def test_odd_pages(spark):
     assert got[6].n_chars == 500_000 - 1
 
 
+def test_embedded_elements_end_where_they_should():
+    pages = {
+        '<body><svg class="i"/><article><p>Kept</p></article></body>': ["Kept"],
+        '<body><div><svg class="i"><path d="M0"></div><p>Kept</p></body>': ["Kept"],
+        '<body><svg class="i"><g><article><p>Kept</p></article></body>': ["Kept"],
+        '<body><div><object data="x">Left out<p>Left out</div><p>Kept</p></body>': ["Kept"],
+        '<p><a href="/"><svg class="i"><path d="M0"></a>Kept</p>': ["Kept"],
+        "<div><object><svg><g><p>Left out</p>Left out</object>Kept</div>": ["Kept"],
+        "<p>One<svg><title>Icon</title><g><text>Drawn</text></g></svg> two</p>": ["One two"],
+        "<div><svg><foreignObject><div>Drawn</div></foreignObject><text>Drawn</text></svg>Kept</div>": ["Kept"],
+        "<div><object><object>Left out</object>Left out</object>Kept</div></object><p>Kept</p>": ["Kept", "Kept"],
+    }
+    assert {source: [text for _, text, _ in dom.parse(source).texts] for source in pages} == pages
+
+
 def test_alignment_finds_the_slots_that_two_pages_share():
     one = dom.parse("<body><h1>a</h1><div class='x'>b</div><p>c</p></body>").shape
     two = dom.parse("<body><div class='y'>n</div><h1>a</h1><p>c</p></body>").shape

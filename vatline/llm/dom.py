@@ -25,10 +25,15 @@ NOT_CONTENT_NAMES = frozenset(
     "alert newsletter subscribe subscription popup modal overlay comment comments reply replies disqus sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer header masthead toolbar social share sharing related recommended "
     "widget login signup search pagination copyright disclaimer".split())
+# What is in these is drawn or replaced, not read as text; the second kind holds ordinary markup within a drawing.
+EMBEDDED = frozenset(("svg", "object"))
+MARKUP_IN_DRAWINGS = frozenset(("foreignobject", "desc", "title"))
+# Elements around an icon that make no slot of their own; their ends close an icon left open.
+INLINE = frozenset("a abbr b bdi bdo cite code em font i mark q s small span strong sub sup u".split())
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|textarea|iframe|svg|object)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
+    r"|<(?P<raw>script|style|noscript|template|textarea|iframe)\b[^>]*>.*?(?:</(?P=raw)\s*>|\Z)"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>"
     r"|<[!?][^>]*>",
     re.IGNORECASE | re.DOTALL)
@@ -57,6 +62,8 @@ def parse(source: str) -> Page:
     texts: list[tuple[int, str, bool]] = []
     pending: list[str] = []
     in_link = False
+    # Open elements from the outermost embedded one inwards; their text is left out.
+    embedded: list[str] = []
 
     def end_text() -> None:
         text = " ".join("".join(pending).split())
@@ -65,7 +72,7 @@ def parse(source: str) -> Page:
             texts.append((open_slots[-1], text, in_link))
 
     def add_text(raw: str) -> None:
-        if raw:
+        if raw and not embedded:
             pending.append(html.unescape(raw) if "&" in raw else raw)
 
     at = 0
@@ -76,6 +83,10 @@ def parse(source: str) -> Page:
         if not tag:
             continue
         tag = tag.lower()
+        if embedded or tag in EMBEDDED:
+            if _stays_embedded(embedded, tag, bool(mark["end"]), mark["attributes"].endswith("/"), open_tags):
+                continue
+            embedded.clear()
         signature = _signature(tag, mark["attributes"]) if not mark["end"] else tag
         if tag == "br":
             pending.append(" ")
@@ -102,6 +113,28 @@ def parse(source: str) -> Page:
     return Page("\n".join(f"{parent} {signature}" for parent, signature in slots), texts)
 
 
+def _stays_embedded(embedded: list[str], tag: str, ends: bool, empty: bool, open_tags: list[str]) -> bool:
+    """Follow a tag at or within an embedded element; False if the tag belongs to the page around it.
+
+    An element that is never closed ends with its parent, a drawing also before
+    a block, which cannot be part of it.
+    """
+    if ends:
+        if tag in embedded:
+            del embedded[len(embedded) - 1 - embedded[::-1].index(tag):]
+            return True
+        return tag not in open_tags and tag not in INLINE
+    if tag in BLOCKS:
+        around = [k for k, name in enumerate(embedded) if name in EMBEDDED or name in MARKUP_IN_DRAWINGS]
+        while around and embedded[around[-1]] == "svg":
+            del embedded[around.pop():]
+        if not embedded:
+            return False
+    if not empty:
+        embedded.append(tag)
+    return True
+
+
 @lru_cache(maxsize=10_000)
 def is_boilerplate(signature: str) -> bool:
     """Whether a slot's own tag or names say that it is not part of an article."""
