@@ -48,6 +48,15 @@ def test_copies_of_a_page_do_not_make_its_text_template(spark):
         58: "Own Own text Quoted", 59: "Copied Copied text Another"}
 
 
+def test_template_of_a_second_layout(spark):
+    first = "<html><body><div class='one'><p>First {n}</p></div></body></html>"
+    second = "<html><body><section><div>Same words</div><p>Second {n}</p>{more}</section></body></html>"
+    pages = {n: first if n < 30 else second.replace("{more}", "<pre>Code</pre>" if n % 2 else "") for n in range(38)}
+    got = extract(spark, [(n, "http://h.example.org", page.replace("{n}", str(n))) for n, page in pages.items()])
+    assert {n: r.text for n, r in got.items()} == {
+        n: f"First {n}" if n < 30 else f"Second {n}" + " Code" * (n % 2) for n in pages}
+
+
 def test_odd_pages(spark):
     long = "<p>" + "word " * 100_000
     got = extract(spark, [

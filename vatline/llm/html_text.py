@@ -1,7 +1,8 @@
 """Main text of web pages by wrapper induction.
 
 The most common page shape of a host is its wrapper.  Every other shape of the
-host is aligned with it, and the texts found in each slot of the wrapper are
+host is aligned with it and adds the slots that it has beyond it, by their path
+of tags and names.  The texts found in each slot of the grown wrapper are
 compared over all distinct pages: a text that nearly all of them have in a slot
 is template, any other text there is content.  Slots whose tags or names mark them as menus, adverts,
 comments and the like are never content, nor are slots of links outside an
@@ -108,10 +109,20 @@ def _plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.array(templates, pa.list_(pa.int64()))], names=["host", "shape", "keep", "template"])
 
 
+def _grown_partners(shape: str, wrapper: str) -> list[int]:
+    """For every slot its partner in the wrapper or, where it has none, a negative number that stands for its path."""
+    paths: list[bytes] = []
+    for parent, name in zip(*slots_of(shape)):
+        above = paths[parent] if parent >= 0 else b""
+        paths.append(hashlib.blake2b(above + name.encode(), digest_size=8).digest())
+    return [partner if partner >= 0 else -1 - (int.from_bytes(path, "little") >> 1)
+            for partner, path in zip(align(shape, wrapper), paths)]
+
+
 def _partners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        partners = [align(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
-        yield batch.append_column("partners", pa.array(partners, pa.list_(pa.int32())))
+        partners = [_grown_partners(a, b) for a, b in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())]
+        yield batch.append_column("partners", pa.array(partners, pa.list_(pa.int64())))
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
@@ -127,9 +138,9 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
     shapes = slots.groupBy("host", "shape").agg(F.sum("pages").alias("n"))
     wrappers = shapes.groupBy("host").agg(F.max(F.struct("n", "shape")).getField("shape").alias("wrapper"))
     aligned = shapes.join(wrappers, "host").select("host", "shape", "wrapper").mapInArrow(
-        _partners, "host string, shape string, wrapper string, partners array<int>")
+        _partners, "host string, shape string, wrapper string, partners array<long>")
     texts = slots.join(aligned, ["host", "shape"]).select(
-        "host", F.get("partners", F.col("slot")).alias("slot"), "text", "pages", "chars", "linked").where("slot >= 0")
+        "host", F.get("partners", F.col("slot")).alias("slot"), "text", "pages", "chars", "linked").where("slot IS NOT NULL")
     verdicts = (
         texts.groupBy("host", "slot", "text").agg(*[F.sum(c).alias(c) for c in ("pages", "chars", "linked")])
         .groupBy("host", "slot").agg(F.sum("pages").alias("pages"), F.max(F.struct("pages", "text")).alias("same"),
