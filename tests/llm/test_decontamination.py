@@ -61,6 +61,12 @@ def test_phrases_far_apart_are_no_passage(spark):
     assert set(found(spark, texts, items)) == {(41, 1)}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    items = {1: "Only four short words", 2: "長い川の向こうに古い町がある"}
+    texts = {50: "only four, short words!", 51: "so only four short words here", 52: f"昨日の話。{items[2]}。また明日", 53: "短い文です"}
+    assert found(spark, texts, items) == {(50, 1): 1, (52, 2): 1}
+
+
 def test_leaking_documents_go_and_others_stay(spark):
     rows = [(1, ITEMS[1]), (1, ITEMS[1]), (2, None), (3, ""), (None, "clean text"), (4, prose(7, 100)), (4, prose(7, 100))]
     kept = decontamination.drop_leaking_documents(documents(spark, rows), benchmark(spark))

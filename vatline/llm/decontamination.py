@@ -23,14 +23,17 @@ SHORTEST_ITEM = max(map(len, MASKS))
 TABLE_BITS = 20
 PROBES = 3
 _WORD_BITS = 6
+# Scripts without spaces between words.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
 # So many words in place among so many words in a row of an item are a passage of it, however long the item is.
 STRETCH = 30
 STRETCH_EQUAL = 24
 
 
 def words(text: Column) -> Column:
-    """Lower-case runs of letters and digits."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+"), "")
+    """Lower-case runs of letters and digits; in scripts without spaces each character is a word."""
+    spaced = F.regexp_replace(F.coalesce(text, F.lit("")), UNSPACED, " $0 ")
+    return F.array_remove(F.split(F.lower(spaced), r"[^\p{L}\p{N}]+"), "")
 
 
 def _seeds(df: DataFrame, words_col: str, at: str) -> DataFrame:
@@ -91,17 +94,21 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
     missing words split a passage into parts; an item's words are counted once
     over all parts that such words move apart by less than the item's length,
     or by less than twice that at most.  Of several such places in a document
-    the best one counts.  Items under eight words are not searched for, since so
-    few common words also meet by chance.  Null texts have no words; documents
+    the best one counts.  Items under eight words are only found as the
+    whole of a document, since so few common words also meet by chance.  Null texts have no words; documents
     that repeat an id are reported once under it.
     """
-    items = with_computed(benchmark.select("item_id", "text"), "item_words", words(F.col("text"))).drop("text").where(
-        F.size("item_words") >= SHORTEST_ITEM)
+    all_items = with_computed(benchmark.select("item_id", "text"), "item_words", words(F.col("text"))).drop("text")
+    items = all_items.where(F.size("item_words") >= SHORTEST_ITEM)
     seeds = stored(_seeds(items, "item_words", "item_at"), "benchmark-seeds")
     table = _seed_table(seeds)
 
     texts = documents.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).alias("text"))
     tokens = with_computed(texts, "words", words(F.col("text"))).drop("text")
+    short = all_items.where(F.size("item_words").between(1, SHORTEST_ITEM - 1))
+    n_words = F.size("item_words")
+    whole = tokens.where(F.size("words") < SHORTEST_ITEM).join(short, F.col("words") == F.col("item_words")).select(
+        "id", "item_id", n_words.alias("n_words"), n_words.cast("long").alias("n_equal")).distinct()
     hits = _seeds(tokens, "words", "at").where(_known(F.col("seed"), table))
     alignments = stored(hits.join(seeds, "seed").select(
         "id", "text_key", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct(), "alignments")
@@ -126,6 +133,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, id_col: str = "d
         .withColumn("n_equal", F.size("places").cast("long"))
         .where((F.col("n_equal") / F.col("n_words") >= least_share) | _has_stretch(F.col("places")))
         .groupBy("id", "item_id").agg(F.max("n_words").alias("n_words"), F.max("n_equal").alias("n_equal"))
+        .union(whole)
         .withColumn("share", F.col("n_equal") / F.col("n_words"))
         .withColumnRenamed("id", id_col)
     )
