@@ -1,4 +1,4 @@
-"""From raw documents to training tokens: filter, deduplicate, decontaminate, encode.
+"""From raw documents to training tokens: filter, deduplicate, decontaminate, encode and decode.
 
 Each stage takes (spark, docs, root) and returns the documents that it keeps;
 the last one adds their token ids.  `run` writes every stage's result before
@@ -34,9 +34,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     return decontamination.drop_leaking_documents(docs, read(spark, root, "benchmark"))
 
 
-def encode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents with the ids of their byte-pair tokens."""
-    return bpe.tokenise(docs)
+def encode_and_decode(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents with the ids of their byte-pair tokens and the texts decoded from these."""
+    # Written in between, so that a worker holds one codec for both ways.
+    return bpe.detokenise(stored(bpe.tokenise(docs), "tokens"))
 
 
 STAGES = [
@@ -44,7 +45,7 @@ STAGES = [
     ("exact dedup", drop_exact_copies),
     ("near dedup", drop_near_copies),
     ("benchmark decontamination", drop_benchmark_leaks),
-    ("byte-pair encoding", encode),
+    ("byte-pair encoding", encode_and_decode),
 ]
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.rows import DOCUMENTS, ODD_TEXTS, documents, prose, with_taken_names
-from vatline.llm import decontamination, exact_dedup, html_text, language, line_dedup, near_dedup, quality, sharding, warc
+from vatline.llm import bpe, decontamination, exact_dedup, html_text, language, line_dedup, near_dedup, quality, sharding, warc
 
 ITEM = prose(500, 30)
 
@@ -42,6 +43,16 @@ def test_stages_take_odd_rows_and_further_columns(spark, root):
             assert got.columns == with_taken_names(plain).columns, name
 
 
+def test_last_stage_returns_the_texts_that_its_ids_stand_for(spark, root, monkeypatch):
+    texts = {1: "Two words", 2: "é \U0001f600\n", 3: "", 4: None}
+    _, last = corpus_pipeline.STAGES[-1]
+    assert {r.doc_id: r.text for r in last(spark, documents(spark, texts), root).collect()} == texts
+    # Ids of another text show that the texts come from the ids.
+    tokens = bpe.tokenise(documents(spark, {1: "Two words"}))
+    monkeypatch.setattr(bpe, "tokenise", lambda docs: tokens.withColumn("text", F.lit("lost")))
+    assert [r.text for r in last(spark, documents(spark, texts), root).collect()] == ["Two words"]
+
+
 def test_stages_take_an_empty_table(spark, root):
     empty = spark.createDataFrame([], DOCUMENTS)
     for name, stage in corpus_pipeline.STAGES:

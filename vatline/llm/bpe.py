@@ -31,6 +31,8 @@ from vatline.llm.arrays import slices
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 KNOWN_WORDS = 1_000_000
+# Texts are decoded together up to about so many tokens.
+IDS_AT_ONCE = 250_000
 # Pieces are partial UTF-8, so DuckDB gets each byte as the character 256 + byte.
 BYTE_SHIFT = 256
 # First bytes of the characters that count as white space in UTF-8.
@@ -188,6 +190,21 @@ def add_token_ids(batches: Iterator[pa.RecordBatch], column: str, ranks: Broadca
             yield part.append_column("token_ids", pa.ListArray.from_arrays(pa.array(places), pa.array(ids)))
 
 
+def put_texts(batches: Iterator[pa.RecordBatch], column: str, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
+    """Replace the texts of each batch by those that `token_ids` stand for."""
+    codec = _codec(ranks.value)
+    for batch in batches:
+        at = batch.schema.get_field_index(column)
+        sizes = pc.fill_null(pc.list_value_length(batch.column("token_ids")), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // IDS_AT_ONCE)) + 1
+        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+            part = batch.slice(start, end - start)
+            encoded = [b"" if ids.values is None else ids.values.to_numpy().astype(np.uint32).tobytes()
+                       for ids in part.column("token_ids")]
+            texts = [text.decode() if old else None for text, old in zip(codec.decode(encoded), part.column(at).is_valid().to_pylist())]
+            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+
+
 def _digests(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     codec = _codec(ranks.value)
     for batch in batches:
@@ -218,6 +235,12 @@ def tokenise(df: DataFrame, text_col: str = "text", tokenizer_dir: str | None =
     return df.mapInArrow(lambda batches: add_token_ids(batches, text_col, ranks), schema)
 
 
+def detokenise(df: DataFrame, text_col: str = "text", tokenizer_dir: str | None = None) -> DataFrame:
+    """Replace the texts by those decoded from `token_ids`; null texts stay null."""
+    ranks = _ranks(df, tokenizer_dir)
+    return df.mapInArrow(lambda batches: put_texts(batches, text_col, ranks), df.schema)
+
+
 def token_report(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Per document: number of tokens, SHA-256 of the ids and of the text decoded from them."""
     ranks = _ranks(documents, tokenizer_dir)
