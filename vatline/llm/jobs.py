@@ -12,8 +12,11 @@ from vatline.llm import (
     language,
     line_dedup,
     near_dedup,
+    phrases,
     quality,
+    search,
     sharding,
+    toxicity,
     warc,
 )
 from vatline.llm.tables import read
@@ -67,3 +70,18 @@ def common_lines(spark: SparkSession, root: str) -> DataFrame:
 def exact_copies(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose texts are equal up to white space."""
     return exact_dedup.exact_groups(read(spark, root, "documents"))
+
+
+def benchmark_search(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty documents that answer each benchmark item best, to look for sources and leaks."""
+    return search.ranked_search(read(spark, root, "documents"), read(spark, root, "benchmark"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """Fixed phrases of each language, strongest first."""
+    return phrases.collocations(read(spark, root, "documents"))
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity score of every document, learned from the labelled ones."""
+    return toxicity.toxicity_report(read(spark, root, "documents"), read(spark, root, "labels"))
