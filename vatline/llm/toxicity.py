@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from vatline.llm.language import fold
-from vatline.llm.tables import stored
+from vatline.llm.tables import stored, with_computed
 
 # Bounds of the labelled sample that the model is fitted on, and of the stems learned from it.
 EXAMPLES = 20_000
@@ -131,10 +131,11 @@ def learn_stems(examples: DataFrame) -> dict[str, str]:
     copies of one text are not taken for evidence of their words.
     """
     words = F.array_distinct(F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != ""))
+    split = with_computed(examples.select("label", "text"), "words", words).drop("text")
+    split = with_computed(split, "kin", F.array_min(F.transform("words", lambda w: F.xxhash64(w))))
     once = (
-        examples.select("label", words.alias("words"))
-        .select("label", F.array_min(F.transform("words", lambda w: F.xxhash64(w))).alias("kin"), F.explode("words").alias("word"))
-        .distinct().groupBy("word").agg(F.count_if(F.col("label") == 1).alias("bad"), F.count_if(F.col("label") == 0).alias("good"))
+        split.select("label", "kin", F.explode("words").alias("word")).distinct()
+        .groupBy("word").agg(F.count_if(F.col("label") == 1).alias("bad"), F.count_if(F.col("label") == 0).alias("good"))
     )
     once = stored(once, "labelled-words")
     bad, good = (x or 0 for x in once.agg(F.sum("bad"), F.sum("good")).first())
