@@ -45,3 +45,10 @@ def test_short_keys_are_kept_and_repeats_within_a_document_count_once(spark):
     rows = [(1, "ab\nab\nab\nlonger"), (2, "ab\nlonger"), (3, "x\nx")]
     got = result(line_dedup.drop_common_lines(documents(spark, rows), min_documents=2, min_key_chars=3))
     assert got == plain(rows, 2, 3) == [(1, 4, 1, "ab\nab\nab"), (2, 2, 1, "ab"), (3, 2, 0, "x\nx")]
+
+
+def test_documents_of_very_many_lines_take_no_longer_per_line(spark):
+    """With a comparison of all lines of a document, this would run for many minutes."""
+    rows = [(i, "\n".join(f"line {k} of {i if k % 2 else 'all'}" for k in range(200_000))) for i in range(2)]
+    got = result(line_dedup.drop_common_lines(documents(spark, rows), min_documents=2))
+    assert [(i, n, dropped) for i, n, dropped, _ in got] == [(i, 200_000, 100_000) for i in range(2)]

@@ -37,11 +37,10 @@ def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     dropping; 1 for a null or empty text) and `n_dropped`.  Every row is
     returned, repeated ids and null ids included.
     """
-    # 96 bits: two independent hashes of the key.
+    # 96 bits: two independent hashes of the key, as one plain value, which arrays tell apart in linear time.
     def hashed(line: Column) -> Column:
         key = line_key(line)
-        return F.when(F.char_length(key) >= min_key_chars,
-                      F.struct(F.xxhash64(key).alias("h1"), F.hash(key).alias("h2")))
+        return F.when(F.char_length(key) >= min_key_chars, F.concat(F.hex(F.xxhash64(key)), F.lit("-"), F.hex(F.hash(key))))
 
     keyed = df.drop("n_lines", "n_dropped", "kept_text").select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"))
@@ -51,12 +50,12 @@ def drop_common_lines(df: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # Written, so that Spark can split the join's partition of a line that very many documents have.
     common = stored(
         hashes.select(F.explode(F.array_distinct("hashes")).alias("h")).where("h is not null")
-        .groupBy("h.h1", "h.h2").count().where(F.col("count") >= min_documents).select("h1", "h2"),
+        .groupBy("h").count().where(F.col("count") >= min_documents).select("h"),
         "common-lines")
     # A text's dropped positions depend on the text alone, so repeated rows share them.
     dropped = (
         hashes.select("id", "text_hash", F.posexplode("hashes").alias("pos", "h"))
-        .select("id", "text_hash", "pos", "h.h1", "h.h2").join(common, ["h1", "h2"])
+        .join(common, "h")
         .groupBy(F.col("id").alias("drop_id"), F.col("text_hash").alias("drop_hash"))
         .agg(F.collect_set("pos").alias("dropped"))
     )
