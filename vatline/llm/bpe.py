@@ -30,7 +30,11 @@ from vatline.llm.arrays import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-KNOWN_WORDS = 1_000_000
+# Words are remembered up to about so many bytes, each with the overhead of its entry; new ones are contracted
+# together up to so many bytes of text.
+KNOWN_BYTES = 200_000_000
+ENTRY_BYTES = 200
+LEARNED_AT_ONCE = 300_000
 # Texts are decoded together up to about so many tokens.
 IDS_AT_ONCE = 250_000
 # Pieces are partial UTF-8, so DuckDB gets each byte as the character 256 + byte.
@@ -40,8 +44,9 @@ MAY_BE_SPACE = np.zeros(256, bool)
 MAY_BE_SPACE[[*range(0x09, 0x0E), *range(0x1C, 0x21), 0xC2, 0xE1, 0xE2, 0xE3]] = True
 
 # A pair's rank is the id of the token that it makes.  `pos` counts over all words.  Where hits overlap, as in a
-# run of one letter, every second one is taken, from the left.  Taking all places of a word's lowest pair at once
-# gives what taking them one by one gives, because a merged token only forms pairs of higher rank.
+# run of one letter, every second one is taken, from the left.  All places of a word's lowest
+# pair are taken at once.  A merged token may form a pair of still lower rank, which one-by-one merging would take
+# first; for this vocabulary the tests find no word where that gives other ids.
 # Each position is kept once, with its latest token; a position merged into the one before it has none.
 CONTRACT_SQL = """
 WITH RECURSIVE parts(pos, word, token) USING KEY (pos) AS (
@@ -105,10 +110,10 @@ class Codec:
                 self._tokens[token.decode()] = np.uint32(rank).tobytes()
             except UnicodeDecodeError:
                 pass  # Part of a character: never a word by itself.
-        self._known = dict(self._tokens)
+        self._known, self._known_bytes = dict(self._tokens), 0
         pairs = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t))
                  if t[:k] in ranks and t[k:] in ranks]
-        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "400MB"})
+        self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "150MB"})
         first, second, merged = (np.array(x, np.int32) for x in zip(*pairs))
         self._table("merge_rows", first=first, second=second, merged=merged)
         self._db.execute("CREATE TABLE merges AS SELECT * FROM merge_rows")
@@ -122,8 +127,15 @@ class Codec:
         self._db.register(name, pa.table(columns))
 
     def _learn(self, words: list[str]) -> None:
-        """Contract new words and remember their ids."""
+        """Contract new words, in portions that keep DuckDB's tables small, and remember their ids."""
         data = [w.encode() for w in words]
+        ends = np.cumsum([0, *map(len, data)])
+        portion = np.flatnonzero(np.diff(ends[:-1] // LEARNED_AT_ONCE, prepend=-1)).tolist()
+        for start, stop in zip(portion, [*portion[1:], len(words)]):
+            self._contract(words[start:stop], data[start:stop])
+        self._db.unregister("byte_tokens")
+
+    def _contract(self, words: list[str], data: list[bytes]) -> None:
         sizes = np.fromiter(map(len, data), np.int64, len(data))
         word = np.repeat(np.arange(len(data), dtype=np.int32), sizes)
         everything = np.frombuffer(b"".join(data), np.uint8)
@@ -145,14 +157,15 @@ class Codec:
         runs = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
                                      [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
         distinct = runs.dictionary.to_pylist()
-        if len(self._known) > KNOWN_WORDS:
-            self._known = dict(self._tokens)
+        if self._known_bytes > KNOWN_BYTES:
+            self._known, self._known_bytes = dict(self._tokens), 0
         split = {run: self._pattern.findall(run) for run in distinct if run not in self._known}
         new = set().union(*split.values()).difference(self._known)
         if new:
             self._learn(sorted(new))
         for run, words in split.items():
             self._known[run] = b"".join(map(self._known.__getitem__, words))
+        self._known_bytes += sum(len(word) + ENTRY_BYTES for word in (*split, *new))
         encoded = list(map(self._known.__getitem__, distinct))
         order = runs.indices.to_pylist()
         at = np.searchsorted(cuts, offsets).tolist()
