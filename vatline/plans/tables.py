@@ -119,8 +119,11 @@ def discount_cell_violations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_lines_from_cells(spark: SparkSession, root: str) -> DataFrame:
-    """Typed, filled order lines decoded from matching-sheet cells."""
-    return cells.order_lines_from_cells(_cells(spark, root))
+    """Typed, filled order lines decoded from matching-sheet cells.
+
+    The decoded rows are stored, since the fill-down reads them twice.
+    """
+    return cleaning.clean_order_lines(stored(cells.decoded_order_lines(_cells(spark, root)), "decoded-lines"))
 
 
 def sku_discounts_from_cells(spark: SparkSession, root: str) -> DataFrame:

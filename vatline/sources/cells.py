@@ -3,15 +3,15 @@
 Input is one row per sheet row: `batch_id` (the workbook), `sheet`,
 `row_no` (1-based) and `cells` (cell texts by column, NULL when blank).
 Everything here is plain column expressions plus grouping and joins on
-`batch_id`, so a workbook's rows are never gathered into one task: the
-per-workbook facts (which sheets exist, where the discount headers are, the
-last non-blank row, whether a number is malformed) are small aggregates that
-are joined back to the rows.
+`batch_id`.  One pass over the cells gives one row of facts per workbook
+(`workbook_facts`: which sheets exist, where the discount headers are, the
+last non-blank rows, how many numbers are malformed); a second pass reads the
+rows that these facts point to.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,27 +95,42 @@ def first_valid_batch(gate: DataFrame) -> DataFrame:
     )
 
 
-def accepted_cells(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
-    """Rows of the workbooks that pass the sheet gate."""
-    gate = required_sheet_gate(cells, config).where("accepted").select("batch_id")
-    return cells.join(gate, "batch_id", "left_semi")
+def workbook_facts(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
+    """What the later steps must know of each workbook, from one pass over its cells.
 
-
-def sheet_rows_to_last(cells: DataFrame, sheet: str, first_row: int) -> DataFrame:
-    """Rows of one sheet from `first_row` to the sheet's last row with content.
-
-    Trailing blank rows are dropped, as a spreadsheet reader does; blank
-    rows inside the data stay.
+    One row per `batch_id`: `missing_sheets` and `missing_headers` list what is
+    absent, in fixed order (headers only where the source sheet exists);
+    `lines_end` and `discounts_end` are the last rows with content of the two
+    sheets, as a spreadsheet reader sees them; `bad_numbers` counts
+    matching-sheet cells that hold other text than a number; `pos_<name>` is
+    the 1-based column of the first cell of the source sheet's row 1 that
+    equals a discount header (0 or NULL when absent).
     """
-    rows = cells.where(F.col("sheet") == F.lit(sheet))
-    last = rows.groupBy("batch_id").agg(
-        F.max(F.when(row_has_content(F.col("cells")), F.col("row_no"))).alias("_last_row")
+    config = config or InvoiceConfig()
+    in_lines = F.col("sheet") == F.lit(config.lines_sheet)
+    in_discounts = F.col("sheet") == F.lit(config.discounts_sheet)
+    content_row = F.when(row_has_content(F.col("cells")), F.col("row_no")).cast("long")
+    bad = sum((F.coalesce(cell_violates(_cell(pos), pos in WHOLE_POSITIONS), F.lit(False)).cast("long")
+               for pos in NUMERIC_POSITIONS), F.lit(0).cast("long"))
+    facts = cells.groupBy("batch_id").agg(
+        F.bool_or(in_lines).alias("has_lines"),
+        F.bool_or(in_discounts).alias("has_discounts"),
+        F.max(F.when(in_lines, content_row)).alias("lines_end"),
+        F.max(F.when(in_discounts, content_row)).alias("discounts_end"),
+        F.coalesce(F.sum(F.when(in_lines & (F.col("row_no") >= config.first_data_row), bad)), F.lit(0)).alias("bad_numbers"),
+        *[
+            F.max(F.when(in_discounts & (F.col("row_no") == 1), F.array_position(F.col("cells"), h))).cast("int").alias(f"pos_{name}")
+            for h, name in DISCOUNT_HEADERS.items()
+        ],
     )
-    return (
-        rows.where(F.col("row_no") >= F.lit(first_row))
-        .join(last, "batch_id")
-        .where(F.col("row_no") <= F.col("_last_row"))
-        .drop("_last_row")
+    sheets = [F.when(~F.col("has_lines"), F.lit(config.lines_sheet)), F.when(~F.col("has_discounts"), F.lit(config.discounts_sheet))]
+    headers = [F.when(F.col("has_discounts") & (F.coalesce(F.col(f"pos_{name}"), F.lit(0)) == 0), F.lit(h))
+               for h, name in DISCOUNT_HEADERS.items()]
+    return facts.select(
+        "batch_id",
+        F.array_compact(F.array(*sheets)).alias("missing_sheets"),
+        F.array_compact(F.array(*headers)).alias("missing_headers"),
+        *[c for c in facts.columns if c != "batch_id"],
     )
 
 
@@ -152,87 +167,62 @@ def _typed_cell(name: str, dtype: T.DataType) -> Column:
     return value.cast(dtype).alias(name)
 
 
-def order_lines_from_cells(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
-    """Matching-sheet cells of accepted workbooks to clean order lines.
+def decoded_order_lines(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
+    """Matching-sheet rows of sound workbooks as typed order lines, not filled yet.
 
     Cells bind by position to the 19 sheet columns; numbers are parsed
     strictly, and a workbook with any malformed number yields no rows (see
-    `numeric_cell_violations`).  Texts stay exact.  Keys are then stripped
-    and blanks filled from above as in `clean_order_lines`.
+    `numeric_cell_violations`).  Texts stay exact.  Trailing blank rows are
+    dropped, blank rows inside the data stay.
     """
     config = config or InvoiceConfig()
-    accepted = accepted_cells(cells, config)
-    bad = numeric_cell_violations(accepted, config).select("batch_id").distinct()
-    rows = sheet_rows_to_last(accepted, config.lines_sheet, config.first_data_row).join(
-        bad, "batch_id", "left_anti"
-    )
-    typed = rows.select(
-        "batch_id", F.col("row_no").cast("long"), *[_typed_cell(n, t) for n, t in SHEET_COLUMNS]
+    sound = workbook_facts(cells, config).where((F.size("missing_sheets") == 0) & (F.col("bad_numbers") == 0))
+    rows = cells.where((F.col("sheet") == F.lit(config.lines_sheet)) & (F.col("row_no") >= config.first_data_row))
+    return (
+        rows.join(sound.select("batch_id", "lines_end"), "batch_id").where(F.col("row_no") <= F.col("lines_end"))
+        .select("batch_id", F.col("row_no").cast("long"), *[_typed_cell(n, t) for n, t in SHEET_COLUMNS])
     )
-    return clean_order_lines(typed)
 
 
-def discount_header_positions(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
-    """Where each required header sits in each source sheet's row 1.
+def order_lines_from_cells(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
+    """Clean order lines of accepted workbooks: `decoded_order_lines`, stripped and filled from above."""
+    return clean_order_lines(decoded_order_lines(cells, config))
+
 
-    One row per workbook with a source sheet: `_pos_<name>` is the 1-based
-    column of the first cell equal to the header (0 when absent), and
-    `missing_headers` lists the absent ones in their fixed order.  A source
-    sheet without a row 1 lacks all of them.
+def discount_header_check(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
+    """Per workbook with a source sheet: the absent discount headers.
+
+    A source sheet without a row 1 lacks all of them.
     """
-    config = config or InvoiceConfig()
-    src = cells.where(F.col("sheet") == F.lit(config.discounts_sheet))
-    header = src.where(F.col("row_no") == 1).select(
-        "batch_id",
-        *[
-            F.array_position(F.col("cells"), h).cast("int").alias(f"_pos_{name}")
-            for h, name in DISCOUNT_HEADERS.items()
-        ],
-    )
-    # Per workbook, the first header cell wins; repeated row-1 rows are copies.
-    header = header.groupBy("batch_id").agg(
-        *[F.max(f"_pos_{name}").alias(f"_pos_{name}") for name in DISCOUNT_HEADERS.values()]
-    )
-    present = src.select("batch_id").distinct()
-    joined = present.join(header, "batch_id", "left")
-    missing = F.array_compact(
-        F.array(
-            *[
-                F.when(F.coalesce(F.col(f"_pos_{name}"), F.lit(0)) == 0, F.lit(h))
-                for h, name in DISCOUNT_HEADERS.items()
-            ]
-        )
-    )
-    return joined.withColumn("missing_headers", missing).withColumn(
-        "accepted", F.size("missing_headers") == 0
-    )
+    return workbook_facts(cells, config).where("has_discounts").select(
+        "batch_id", "missing_headers", (F.size("missing_headers") == 0).alias("accepted"))
 
 
-def discount_header_check(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
-    """Per workbook with a source sheet: the absent discount headers."""
-    return discount_header_positions(cells, config).select("batch_id", "missing_headers", "accepted")
+def _discount_rows(cells: DataFrame, facts: DataFrame, config: InvoiceConfig) -> DataFrame:
+    """Source-sheet rows below the headers of the workbooks in `facts`, with `violates` marking malformed discounts."""
+    rows = cells.where((F.col("sheet") == F.lit(config.discounts_sheet)) & (F.col("row_no") >= 2))
+    places = [f"pos_{name}" for name in DISCOUNT_HEADERS.values()]
+    located = rows.join(facts.select("batch_id", "discounts_end", *places), "batch_id").where(
+        F.col("row_no") <= F.col("discounts_end"))
 
+    def cell(name: str) -> Column:
+        at = F.coalesce(F.col(f"pos_{name}"), F.lit(0))
+        return F.when(at > 0, F.get(F.col("cells"), at - 1))
 
-def _discount_rows(cells: DataFrame, config: InvoiceConfig) -> DataFrame:
-    accepted = accepted_cells(cells, config)
-    headers = discount_header_positions(accepted, config).where("accepted")
-    rows = sheet_rows_to_last(accepted, config.discounts_sheet, 2).join(headers, "batch_id")
-    pos = {name: F.col(f"_pos_{name}") for name in DISCOUNT_HEADERS.values()}
-    return rows.select(
-        "batch_id",
-        F.col("row_no").cast("long"),
-        F.get(F.col("cells"), pos["order_id"] - 1).alias("_order_id"),
-        F.get(F.col("cells"), pos["sku_id"] - 1).alias("_sku_id"),
-        F.get(F.col("cells"), pos["sku_seller_discount"] - 1).alias("_discount"),
-    )
+    return located.select(
+        "batch_id", F.col("row_no").cast("long"), *[cell(name).alias(name) for name in DISCOUNT_HEADERS.values()]
+    ).withColumn("violates", F.coalesce(cell_violates(F.col("sku_seller_discount"), whole=False), F.lit(False)))
+
+
+def _readable_discounts(cells: DataFrame, config: InvoiceConfig) -> DataFrame:
+    facts = workbook_facts(cells, config)
+    return _discount_rows(cells, facts.where((F.size("missing_sheets") == 0) & (F.size("missing_headers") == 0)), config)
 
 
 def discount_cell_violations(cells: DataFrame, config: InvoiceConfig | None = None) -> DataFrame:
     """Source-sheet discount cells holding text that is not a number."""
-    config = config or InvoiceConfig()
-    rows = _discount_rows(cells, config)
-    return rows.where(cell_violates(F.col("_discount"), whole=False)).select(
-        "batch_id", "row_no", F.lit("sku_seller_discount").alias("column"), F.col("_discount").alias("cell_value")
+    return _readable_discounts(cells, config or InvoiceConfig()).where("violates").select(
+        "batch_id", "row_no", F.lit("sku_seller_discount").alias("column"), F.col("sku_seller_discount").alias("cell_value")
     )
 
 
@@ -243,16 +233,16 @@ def sku_discounts_from_cells(cells: DataFrame, config: InvoiceConfig | None = No
     position.  Every later row up to the last non-blank one gives a row,
     repeats kept.  IDs stay exact; a workbook lacking a header or holding a
     malformed discount yields no rows (see `discount_header_check` and
-    `discount_cell_violations`).
+    `discount_cell_violations`).  A window finds the latter: a workbook has no
+    more rows than a sheet can hold, and the window spills.
     """
-    config = config or InvoiceConfig()
-    rows = _discount_rows(cells, config)
-    bad = rows.where(cell_violates(F.col("_discount"), whole=False)).select("batch_id").distinct()
-    discount = cell_text(F.col("_discount"))
-    return rows.join(bad, "batch_id", "left_anti").select(
+    rows = _readable_discounts(cells, config or InvoiceConfig())
+    spoilt = F.bool_or("violates").over(Window.partitionBy("batch_id"))
+    discount = cell_text(F.col("sku_seller_discount"))
+    return rows.withColumn("spoilt", spoilt).where(~F.col("spoilt")).select(
         "batch_id",
-        cell_text(F.col("_order_id")).alias("order_id"),
-        cell_text(F.col("_sku_id")).alias("sku_id"),
+        cell_text(F.col("order_id")).alias("order_id"),
+        cell_text(F.col("sku_id")).alias("sku_id"),
         F.when(is_number_text(discount), _number_value(discount)).cast("double").alias("sku_seller_discount"),
     )
 
@@ -263,22 +253,13 @@ def workbook_checks(cells: DataFrame, config: InvoiceConfig | None = None) -> Da
     `missing_sheets` and `missing_headers` list what is absent (headers only
     where the source sheet exists); `bad_numbers` and `bad_discounts` count
     cells that hold other text than a number.  `usable` is true when nothing
-    is wrong.
+    is wrong.  Reads the cells twice.
     """
     config = config or InvoiceConfig()
-
-    def per_workbook(violations: DataFrame, name: str) -> DataFrame:
-        return violations.groupBy("batch_id").agg(F.count(F.lit(1)).alias(name))
-
-    none = F.array().cast("array<string>")
-    checks = (
-        required_sheet_gate(cells, config).select("batch_id", F.col("missing").alias("missing_sheets"))
-        .join(discount_header_check(cells, config).select("batch_id", "missing_headers"), "batch_id", "left")
-        .join(per_workbook(numeric_cell_violations(cells, config), "bad_numbers"), "batch_id", "left")
-        .join(per_workbook(discount_cell_violations(cells, config), "bad_discounts"), "batch_id", "left")
-        .withColumn("missing_headers", F.coalesce("missing_headers", none))
-        .fillna(0, ["bad_numbers", "bad_discounts"])
-    )
+    facts = workbook_facts(cells, config)
+    bad = _discount_rows(cells, facts, config).where("violates").groupBy("batch_id").agg(F.count(F.lit(1)).alias("bad_discounts"))
+    checks = facts.select("batch_id", "missing_sheets", "missing_headers", "bad_numbers").join(bad, "batch_id", "left").fillna(
+        0, ["bad_discounts"])
     wrong = F.size("missing_sheets") + F.size("missing_headers") + F.col("bad_numbers") + F.col("bad_discounts")
     return checks.withColumn("usable", wrong == 0)
 
