@@ -74,8 +74,8 @@ def test_folder_run_matches_table_computation(spark, odd_root):
 
 def test_first_only_takes_one_accepted_workbook(spark, odd_root):
     root, names = _build_data_folder(spark, odd_root)
-    lines, discounts, gate = load_order_workbooks(spark, f"{root}/ecom_processed_data", first_only=True)
-    accepted = sorted(r.batch_id for r in gate.where("accepted").collect())
+    lines, discounts, checks = load_order_workbooks(spark, f"{root}/ecom_processed_data", first_only=True)
+    accepted = sorted(r.batch_id for r in checks.collect() if not r.missing_sheets)
     assert accepted
     assert {r.batch_id for r in lines.select("batch_id").distinct().collect()} <= {accepted[0]}
     assert {r.batch_id for r in discounts.select("batch_id").distinct().collect()} <= {accepted[0]}

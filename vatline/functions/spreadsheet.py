@@ -17,7 +17,7 @@ import io
 import posixpath
 import re
 import zipfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape, quoteattr
 
@@ -204,18 +204,65 @@ def _cell_xml(ref: str, value) -> str:
     return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>'
 
 
-def _sheet_xml(rows: Iterable[tuple[int, Sequence]], width: int, last_row: int) -> Iterator[str]:
-    yield f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{MAIN_NS}">'
-    if width and last_row:
-        yield f'<dimension ref="A1:{column_letters(width)}{last_row}"/>'
-    yield "<sheetData>"
-    for row_no, values in rows:
-        cells = "".join(
-            _cell_xml(f"{column_letters(i)}{row_no}", v) for i, v in enumerate(values, start=1) if v is not None
-        )
-        if cells:
-            yield f'<row r="{row_no}">{cells}</row>'
-    yield "</sheetData></worksheet>"
+def _sheet_start(width: int, last_row: int) -> str:
+    used = f'<dimension ref="A1:{column_letters(width)}{last_row}"/>' if width and last_row else ""
+    return f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<worksheet xmlns="{MAIN_NS}">{used}<sheetData>'
+
+
+def _row_xml(row_no: int, values: Sequence) -> str:
+    cells = "".join(_cell_xml(f"{column_letters(i)}{row_no}", v) for i, v in enumerate(values, start=1) if v is not None)
+    return f'<row r="{row_no}">{cells}</row>' if cells else ""
+
+
+_SHEET_END = "</sheetData></worksheet>"
+
+
+def _write_package(archive: zipfile.ZipFile, names: Sequence[str], macro_enabled: bool) -> None:
+    """The parts of a workbook file that name its sheets and point to them."""
+    numbered = list(enumerate(names, start=1))
+    overrides = "".join(
+        f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{_SHEET_TYPE}"/>' for i, _ in numbered)
+    entries = "".join(f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>' for i, name in numbered)
+    links = "".join(
+        f'<Relationship Id="rId{i}" Type="{_SHEET_REL}" Target="worksheets/sheet{i}.xml"/>' for i, _ in numbered)
+    head = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
+    archive.writestr(
+        "[Content_Types].xml",
+        f'{head}<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_XLSM_MAIN if macro_enabled else _XLSX_MAIN}"/>{overrides}</Types>')
+    archive.writestr(
+        "_rels/.rels",
+        f'{head}<Relationships xmlns="{PKG_REL_NS}">'
+        f'<Relationship Id="rId1" Type="{_DOC_REL}" Target="xl/workbook.xml"/></Relationships>')
+    archive.writestr(
+        "xl/workbook.xml",
+        f'{head}<workbook xmlns="{MAIN_NS}" xmlns:r="{DOC_REL_NS}"><sheets>{entries}</sheets></workbook>')
+    archive.writestr("xl/_rels/workbook.xml.rels", f'{head}<Relationships xmlns="{PKG_REL_NS}">{links}</Relationships>')
+
+
+class SheetWriter:
+    """A workbook file of one sheet that is written row by row, so that its rows need not be held together.
+
+    `width` and `last_row` give the used range.  Row numbers must rise.
+    """
+
+    def __init__(self, name: str, width: int, last_row: int):
+        self._buffer = io.BytesIO()
+        self._archive = zipfile.ZipFile(self._buffer, "w", zipfile.ZIP_DEFLATED)
+        _write_package(self._archive, [name], macro_enabled=False)
+        self._part = self._archive.open("xl/worksheets/sheet1.xml", "w")
+        self._part.write(_sheet_start(width, last_row).encode())
+
+    def add(self, row_no: int, values: Sequence) -> None:
+        self._part.write(_row_xml(row_no, values).encode())
+
+    def finish(self) -> bytes:
+        self._part.write(_SHEET_END.encode())
+        self._part.close()
+        self._archive.close()
+        return self._buffer.getvalue()
 
 
 def write_workbook(sheets: Sequence[tuple[str, Sequence[tuple[int, Sequence]]]], macro_enabled: bool = False) -> bytes:
@@ -228,48 +275,15 @@ def write_workbook(sheets: Sequence[tuple[str, Sequence[tuple[int, Sequence]]]],
     """
     buffer = io.BytesIO()
     with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as archive:
-        main_type = _XLSM_MAIN if macro_enabled else _XLSX_MAIN
-        overrides = "".join(
-            f'<Override PartName="/xl/worksheets/sheet{i}.xml" ContentType="{_SHEET_TYPE}"/>'
-            for i in range(1, len(sheets) + 1)
-        )
-        archive.writestr(
-            "[Content_Types].xml",
-            '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n'
-            '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-            '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-            '<Default Extension="xml" ContentType="application/xml"/>'
-            f'<Override PartName="/xl/workbook.xml" ContentType="{main_type}"/>{overrides}</Types>',
-        )
-        archive.writestr(
-            "_rels/.rels",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{PKG_REL_NS}">'
-            f'<Relationship Id="rId1" Type="{_DOC_REL}" Target="xl/workbook.xml"/></Relationships>',
-        )
-        entries = "".join(
-            f'<sheet name={quoteattr(name)} sheetId="{i}" r:id="rId{i}"/>'
-            for i, (name, _) in enumerate(sheets, start=1)
-        )
-        archive.writestr(
-            "xl/workbook.xml",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<workbook xmlns="{MAIN_NS}" '
-            f'xmlns:r="{DOC_REL_NS}"><sheets>{entries}</sheets></workbook>',
-        )
-        links = "".join(
-            f'<Relationship Id="rId{i}" Type="{_SHEET_REL}" Target="worksheets/sheet{i}.xml"/>'
-            for i in range(1, len(sheets) + 1)
-        )
-        archive.writestr(
-            "xl/_rels/workbook.xml.rels",
-            f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>\n<Relationships xmlns="{PKG_REL_NS}">'
-            f"{links}</Relationships>",
-        )
+        _write_package(archive, [name for name, _ in sheets], macro_enabled)
         for i, (_, rows) in enumerate(sheets, start=1):
             width = max((len(values) for _, values in rows), default=0)
             last_row = max((row_no for row_no, _ in rows), default=0)
             if last_row > MAX_SHEET_ROWS:
                 raise ValueError(f"sheet {i} has row {last_row}, beyond the sheet limit of {MAX_SHEET_ROWS}")
             with archive.open(f"xl/worksheets/sheet{i}.xml", "w") as part:
-                for chunk in _sheet_xml(rows, width, last_row):
-                    part.write(chunk.encode("utf-8"))
+                part.write(_sheet_start(width, last_row).encode())
+                for row_no, values in rows:
+                    part.write(_row_xml(row_no, values).encode())
+                part.write(_SHEET_END.encode())
     return buffer.getvalue()

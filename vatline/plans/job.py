@@ -159,21 +159,24 @@ def load_order_workbooks(
     config: InvoiceConfig | None = None,
     first_only: bool = False,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Order workbook files under `folder` to (order lines, discounts, gate).
+    """Order workbook files under `folder` to (order lines, discounts, checks).
 
-    Lock files are skipped; workbooks lacking a required sheet are rejected
-    in the gate (`batch_id`, `missing`, `accepted`) and give no rows.  With
-    `first_only`, only the first accepted workbook by path is used, as a
+    Lock files are skipped.  `checks` tells for each workbook what is wrong
+    (see `workbook_checks`; `usable` when nothing is).  Only usable workbooks
+    give rows: one whose discounts cannot be read gives no order lines either,
+    since an invoice without its discounts would be wrong.  With `first_only`,
+    only the first workbook by path that has both sheets is used, as a
     single-workbook run would.
     """
     config = config or InvoiceConfig()
     cells = decode_workbook_cells(spark, spreadsheets.read_spreadsheet_files(spark, folder, "*.xlsm"))
-    gate = cell_source.required_sheet_gate(cells, config)
+    checks = cell_source.workbook_checks(cells, config).checkpoint(eager=True)
+    usable = checks.where("usable")
     if first_only:
-        cells = cells.join(cell_source.first_valid_batch(gate).select("batch_id"), "batch_id", "left_semi")
-    lines = cell_source.order_lines_from_cells(cells, config)
-    discounts = cell_source.sku_discounts_from_cells(cells, config)
-    return lines, discounts, gate
+        gate = checks.select("batch_id", (F.size("missing_sheets") == 0).alias("accepted"))
+        usable = usable.join(cell_source.first_valid_batch(gate), "batch_id", "left_semi")
+    cells = cells.join(usable.select("batch_id"), "batch_id", "left_semi")
+    return cell_source.order_lines_from_cells(cells, config), cell_source.sku_discounts_from_cells(cells, config), checks
 
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:

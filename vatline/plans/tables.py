@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
 from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
+from vatline.plans import shop_run
 from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
 from vatline.session import scratch_path, stored
@@ -146,6 +147,23 @@ def input_manifest_audit(spark: SparkSession, root: str) -> DataFrame:
     return files.input_manifest_audit(tables.workbook_files(spark, root))
 
 
+def shop_folder_run(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """Invoice lines delivered by a run over all shop folders.
+
+    The spreadsheets and reports go to a new folder under the session's
+    checkpoint folder, which must be mounted on every executor.
+    """
+    out = scratch_path(spark, "shop-folders")
+    paths = shop_run.Deliveries(f"{out}/invoices", f"{out}/failed_inputs", f"{out}/workbooks", f"{out}/missing_products")
+    return shop_run.run_shop_folders(
+        tables.workbook_files(spark, root), _cells(spark, root), tables.catalog(spark, root), paths, config)
+
+
+def workbook_run_report(spark: SparkSession, root: str) -> DataFrame:
+    """What such a run does with each order workbook: lines invoiced, or every fault."""
+    return shop_run.workbook_run_report(tables.workbook_files(spark, root), _cells(spark, root), tables.catalog(spark, root))
+
+
 # Checks of the inputs.
 
 

@@ -1,10 +1,10 @@
 """Invoices delivered as spreadsheet files, one new file per workbook.
 
 Each workbook's laid-out invoice lines are rendered into the first sheet of
-a new spreadsheet by `applyInPandas`, grouped by workbook: the lines of one
-workbook are shuffled to one task, sorted by sheet row and encoded there.
-A group is bounded by the sheet format (about a million rows), and a
-workbook beyond that fails loudly instead of losing lines.
+a new spreadsheet.  The lines are partitioned by workbook and sorted by sheet
+row; a task writes them row by row, so it holds one compressed file, never a
+workbook's lines.  A workbook with more lines than a sheet can hold gets no
+file and is named in the result; the others are not affected.
 """
 
 from __future__ import annotations
@@ -27,6 +27,7 @@ RENDERED_SCHEMA = T.StructType(
         T.StructField("batch_id", T.StringType()),
         T.StructField("file_name", T.StringType()),
         T.StructField("n_lines", T.LongType()),
+        # NULL for a workbook with more lines than a sheet can hold.
         T.StructField("content", T.BinaryType()),
     ]
 )
@@ -51,12 +52,12 @@ def invoice_file_name(batch_id: F.Column) -> F.Column:
     return F.concat(stem, F.lit("-"), F.lower(F.hex(F.xxhash64(batch_id))), F.lit(".xlsx"))
 
 
-def _cell_value(value):
-    if value is None or (isinstance(value, float) and value != value):
+def _cell_value(value, whole: bool):
+    if value is None or value != value:
         return None
-    if hasattr(value, "item"):
-        return value.item()
-    return value
+    if whole:
+        return int(value)
+    return value.item() if hasattr(value, "item") else value
 
 
 def render_invoice_workbooks(
@@ -70,37 +71,46 @@ def render_invoice_workbooks(
     Each field goes to its grid column at its `sheet_row`; other cells stay
     blank.  Numbers are written as numbers and text as text.  `header_rows`
     (row number, values) are placed above the lines, e.g. a template's
-    banner and column titles.
+    banner and column titles.  `content` is NULL for a workbook that does not
+    fit into one sheet.
     """
     config = config or InvoiceConfig()
     fields = list(config.grid_positions)
     integer_fields = {f.name for f in layout.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))}
-    positions = [config.grid_positions[f] for f in fields]
+    places = [(config.grid_positions[f] - 1, f in integer_fields) for f in fields]
     width = config.grid_width
     header = [(int(r), list(v)) for r, v in header_rows]
 
-    def render(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("sheet_row", kind="stable")
-        rows = list(header)
-        for record in group.itertuples(index=False):
-            values: list = [None] * width
-            for name, pos in zip(fields, positions):
-                v = _cell_value(getattr(record, name))
-                if v is not None and name in integer_fields:
-                    v = int(v)
-                values[pos - 1] = v
-            rows.append((int(record.sheet_row), values))
-        content = spreadsheet.write_workbook([(sheet_name, rows)])
-        return pd.DataFrame(
-            {"batch_id": [key[0]], "file_name": [group["file_name"].iloc[0]], "n_lines": [len(group)],
-             "content": [content]}
-        )
+    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def finished() -> pd.DataFrame:
+            content = None if writer is None else writer.finish()
+            return pd.DataFrame([(batch_id, name, n_lines, content)], columns=RENDERED_SCHEMA.fieldNames())
 
+        batch_id = writer = None
+        for batch in batches:
+            for row_batch, name_here, last_row, n_here, sheet_row, *values in batch.itertuples(index=False, name=None):
+                if row_batch != batch_id:
+                    if batch_id is not None:
+                        yield finished()
+                    batch_id, name, n_lines, writer = row_batch, name_here, n_here, None
+                    if last_row <= spreadsheet.MAX_SHEET_ROWS:
+                        writer = spreadsheet.SheetWriter(sheet_name, width, last_row)
+                        for row_no, cells in header:
+                            writer.add(row_no, cells)
+                if writer is not None:
+                    cells = [None] * width
+                    for (place, whole), value in zip(places, values):
+                        cells[place] = _cell_value(value, whole)
+                    writer.add(sheet_row, cells)
+        if batch_id is not None:
+            yield finished()
+
+    sizes = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last_row"), F.count(F.lit(1)).alias("n_lines"))
     return (
-        layout.select("batch_id", "sheet_row", *fields)
-        .withColumn("file_name", invoice_file_name(F.col("batch_id")))
-        .groupBy("batch_id")
-        .applyInPandas(render, RENDERED_SCHEMA)
+        layout.select("batch_id", "sheet_row", *fields).join(sizes, "batch_id")
+        .select("batch_id", invoice_file_name(F.col("batch_id")).alias("file_name"), "last_row", "n_lines", "sheet_row", *fields)
+        .repartition("batch_id").sortWithinPartitions("batch_id", "sheet_row")
+        .mapInPandas(render, RENDERED_SCHEMA)
     )
 
 
@@ -125,7 +135,7 @@ def write_workbook_files(rendered: DataFrame, folder: str) -> DataFrame:
     The folder must be a file system path mounted on every executor.  Each
     file is written under a unique temporary name and then renamed, so a
     retried task replaces the file whole and a reader never sees half of
-    it.  Lazy: run an action on the result, e.g. `collect()`, to write.
+    it.  Rows without content write nothing and leave an earlier file alone.  Lazy: run an action on the result, e.g. `collect()`, to write.
     """
     folder = mounted_path(folder)
 
@@ -142,4 +152,4 @@ def write_workbook_files(rendered: DataFrame, folder: str) -> DataFrame:
                 out.append((batch_id, target, len(content)))
             yield pd.DataFrame(out, columns=WRITTEN_SCHEMA.fieldNames())
 
-    return rendered.select("batch_id", "file_name", "content").mapInPandas(write, WRITTEN_SCHEMA)
+    return rendered.where("content IS NOT NULL").select("batch_id", "file_name", "content").mapInPandas(write, WRITTEN_SCHEMA)
