@@ -16,7 +16,7 @@ def _text(cell: str) -> str:
     return f"CASE WHEN {cell} IN ({_MARKERS}) THEN NULL ELSE {cell} END"
 
 
-def _violates(cell: str, whole: bool) -> str:
+def violates(cell: str, whole: bool) -> str:
     bad = f"NOT regexp_matches({cell}, '{NUMBER_PATTERN}')"
     if whole:
         value = f"TRY_CAST(trim({cell}) AS DOUBLE)"
@@ -52,7 +52,7 @@ def _violation_select(source: str) -> str:
         cell = f"cells[{pos}]"
         parts.append(
             f"SELECT batch_id, CAST(row_no AS BIGINT) AS row_no, '{name}' AS \"column\", {cell} AS cell_value "
-            f"FROM {source} WHERE sheet = 'GHEPSP' AND row_no >= 11 AND {_violates(cell, whole)}"
+            f"FROM {source} WHERE sheet = 'GHEPSP' AND row_no >= 11 AND {violates(cell, whole)}"
         )
     return "\nUNION ALL\n".join(parts)
 
@@ -126,14 +126,14 @@ discount_rows AS (
 
 DISCOUNT_CELL_VIOLATIONS_SQL = f"""WITH {_DISCOUNT_ROWS}
 SELECT batch_id, row_no, 'sku_seller_discount' AS "column", discount AS cell_value
-FROM discount_rows WHERE {_violates("discount", False)}"""
+FROM discount_rows WHERE {violates("discount", False)}"""
 
 SKU_DISCOUNTS_FROM_CELLS_SQL = f"""WITH {_DISCOUNT_ROWS}
 SELECT batch_id, {_text("order_id")} AS order_id, {_text("sku_id")} AS sku_id,
        CASE WHEN regexp_matches({_text("discount")}, '{NUMBER_PATTERN}')
             THEN CAST(trim(discount) AS DOUBLE) END AS sku_seller_discount
 FROM discount_rows
-WHERE batch_id NOT IN (SELECT batch_id FROM discount_rows WHERE {_violates("discount", False)})"""
+WHERE batch_id NOT IN (SELECT batch_id FROM discount_rows WHERE {violates("discount", False)})"""
 
 WORKBOOK_SHEET_COUNTS_SQL = """SELECT batch_id, sheet, count(*) AS n_rows, max(CAST(row_no AS BIGINT)) AS max_row_no,
        count(*) FILTER (WHERE len(list_filter(cells, lambda x: x IS NOT NULL)) > 0) AS n_nonblank

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
-from vatline.operators import audits, cleaning, invoice, pricing, reports, vouchers
+from vatline.operators import audits, cleaning, controls, deliveries, invoice, matching, pricing, reports, vouchers
 from vatline.plans import shop_run
 from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
@@ -255,6 +255,28 @@ def blank_order_rows(spark: SparkSession, root: str) -> DataFrame:
     return audits.blank_order_rows(tables.order_lines(spark, root))
 
 
+def missing_product_candidates(
+    spark: SparkSession, root: str, min_similarity: float = matching.MIN_SIMILARITY
+) -> DataFrame:
+    """Catalog items with the most similar name for each item whose code is not in the catalog."""
+    return matching.missing_product_candidates(missing_products(spark, root), clean_catalog(spark, root), min_similarity)
+
+
+def orders_in_several_workbooks(spark: SparkSession, root: str) -> DataFrame:
+    """Orders that each of two or more workbooks would invoice."""
+    return deliveries.orders_in_several_workbooks(clean_lines(spark, root))
+
+
+def overlapping_workbooks(spark: SparkSession, root: str, min_share: float = deliveries.MIN_SHARE) -> DataFrame:
+    """Pairs of workbooks that share most of their orders, such as a corrected redelivery."""
+    return deliveries.overlapping_workbooks(clean_lines(spark, root), min_share)
+
+
+def price_outliers(spark: SparkSession, root: str, factor: float = controls.PRICE_FACTOR) -> DataFrame:
+    """Order lines priced far from their item's usual price."""
+    return controls.price_outliers(stored(clean_lines(spark, root), "order-lines"), factor)
+
+
 # Reports over invoice lines.
 
 
@@ -296,6 +318,22 @@ def invoice_rerun_diff(spark: SparkSession, root: str, config: InvoiceConfig | N
     return reports.invoice_rerun_diff(tables.prior_invoices(spark, root), invoice_detail(spark, root, config))
 
 
+def invoice_line_changes(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """Every line that the new invoices add, remove or change in those already issued."""
+    return controls.invoice_line_changes(tables.prior_invoices(spark, root), invoice_detail(spark, root, config))
+
+
+def order_value_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Goods value invoiced against the order value the shop recorded, per invoice."""
+    lines = stored(clean_lines(spark, root), "order-lines")
+    return controls.order_value_reconciliation(lines, pricing.priced_lines_detail(lines, clean_catalog(spark, root)))
+
+
+def voucher_remainders(spark: SparkSession, root: str) -> DataFrame:
+    """What rounding changes in each invoice's discount, and whole amounts that add up to it."""
+    return controls.voucher_remainders(stored(line_discount_shares(spark, root), "discount-shares"))
+
+
 def invoice_upsert(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """The invoice table after a run: rerun workbooks replaced whole.
 
