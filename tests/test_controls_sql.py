@@ -19,6 +19,8 @@ CASES = [
     ("price_outliers", S.PRICE_OUTLIERS_SQL),
     ("invoice_line_changes", S.INVOICE_LINE_CHANGES_SQL),
     ("voucher_remainders", S.VOUCHER_REMAINDERS_SQL),
+    ("run_row_balance", S.RUN_ROW_BALANCE_SQL),
+    ("returned_sales", S.RETURNED_SALES_SQL),
 ]
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+from vatline.functions.spreadsheet import MAX_SHEET_ROWS
+
 # Default buyer code written on every invoice line.
 DEFAULT_BUYER_CODE = "11204625"
 
@@ -34,6 +36,8 @@ class InvoiceConfig:
     # First data row of the matching sheet and of the invoice grid (1-based).
     first_data_row: int = 11
     grid_width: int = 40
+    # Last row that one sheet can hold; a longer invoice gets no spreadsheet.
+    last_sheet_row: int = MAX_SHEET_ROWS
     # 1-based grid column of each invoice field.
     grid_positions: dict = field(
         default_factory=lambda: {

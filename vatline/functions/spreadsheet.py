@@ -16,8 +16,11 @@ from __future__ import annotations
 import io
 import posixpath
 import re
+import struct
 import zipfile
+import zlib
 from collections.abc import Iterator, Sequence
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 from xml.sax.saxutils import escape, quoteattr
 
@@ -114,7 +117,13 @@ def shared_strings(archive: zipfile.ZipFile) -> list[str]:
     return out
 
 
-def _cell_text(cell: ET.Element, strings: list[str]) -> str | None:
+def plain_number(text: str) -> str:
+    """A stored number as plain decimal text, without an exponent or a needless point: '8.1153E4' is '81153'."""
+    plain = format(Decimal(repr(float(text))), "f")
+    return plain.rstrip("0").rstrip(".") if "." in plain else plain
+
+
+def _cell_text(cell: ET.Element, strings: list[str], plain_numbers: bool = False) -> str | None:
     kind = cell.get("t", "n")
     if kind == "inlineStr":
         item = cell.find(f"{_M}is")
@@ -128,11 +137,11 @@ def _cell_text(cell: ET.Element, strings: list[str]) -> str | None:
         return "TRUE" if value.text.strip() == "1" else "FALSE"
     if kind == "str":
         return _unescape(value.text)
-    return value.text
+    return plain_number(value.text) if plain_numbers and kind == "n" else value.text
 
 
 def iter_sheet_rows(
-    archive: zipfile.ZipFile, part: str, strings: list[str]
+    archive: zipfile.ZipFile, part: str, strings: list[str], plain_numbers: bool = False
 ) -> Iterator[tuple[int, list[str | None]]]:
     """(row number, cell texts) of every row of a sheet, blank rows included.
 
@@ -160,7 +169,7 @@ def iter_sheet_rows(
                     col = _split_ref(ref)[0] if ref else col + 1
                     if col > len(cells):
                         cells.extend([None] * (col - len(cells)))
-                    cells[col - 1] = _cell_text(cell, strings)
+                    cells[col - 1] = _cell_text(cell, strings, plain_numbers)
                 yield row_no, cells
                 next_row = row_no + 1
                 elem.clear()
@@ -178,6 +187,22 @@ def read_workbook(data: bytes) -> Iterator[tuple[int, str, int, list[str | None]
                 yield index, name, row_no, cells
 
 
+def read_first_sheet(data: bytes) -> Iterator[tuple[int, list[str | None]]]:
+    """(row number, cell texts) of the first sheet in workbook order, numbers as plain decimal text.
+
+    Raises one of DAMAGED for bytes that are no whole workbook file, possibly
+    after some rows.
+    """
+    with zipfile.ZipFile(io.BytesIO(data)) as archive:
+        _, part = sheet_parts(archive)[0]
+        yield from iter_sheet_rows(archive, part, shared_strings(archive), plain_numbers=True)
+
+
+# What reading a cut-off or otherwise damaged file can raise.
+DAMAGED = (zipfile.BadZipFile, zlib.error, ET.ParseError, KeyError, IndexError, ValueError, TypeError, EOFError,
+           NotImplementedError, struct.error)
+
+
 def list_sheets(data: bytes) -> list[str]:
     """Sheet names of a workbook, in order."""
     with zipfile.ZipFile(io.BytesIO(data)) as archive:

@@ -4,7 +4,7 @@ the controls before issuing return.  The tests compare the Spark jobs with them.
 
 from __future__ import annotations
 
-from vatline.functions.text import WHITESPACE_CLASS
+from vatline.functions.text import STRIP_PATTERN, WHITESPACE_CLASS
 from vatline.plans.audit_sql import MISSING_PRODUCTS_SQL
 from vatline.plans.cells_sql import (
     DISCOUNT_HEADER_CHECK_SQL,
@@ -149,3 +149,39 @@ ranked AS (
 SELECT batch_id, order_group, tax_percentage, discount, issued, issued - discount AS rounding,
        CAST(floor(discount) + CASE WHEN place <= lacking THEN 1 ELSE 0 END AS BIGINT) AS proposed
 FROM ranked"""
+
+RUN_ROW_BALANCE_SQL = f"""WITH {INVOICE_CTES},
+extra AS (SELECT item_code, count(*) - 1 AS extra FROM catalog_items WHERE item_code IS NOT NULL GROUP BY item_code),
+ordered AS (
+    SELECT f.batch_id, count(*) AS order_lines, CAST(coalesce(sum(e.extra), 0) AS BIGINT) AS extra_lines
+    FROM filled f LEFT JOIN extra e ON e.item_code = f.item_code GROUP BY f.batch_id
+),
+issued AS (SELECT batch_id, count(item_group) AS goods, count(*) - count(item_group) AS vouchers FROM invoice GROUP BY batch_id)
+SELECT o.batch_id, o.order_lines, o.extra_lines, coalesce(i.goods, 0) AS goods_lines, coalesce(i.vouchers, 0) AS voucher_lines,
+       coalesce(i.goods, 0) = o.order_lines + o.extra_lines AS balanced
+FROM ordered o LEFT JOIN issued i ON i.batch_id = o.batch_id"""
+
+
+def _stripped(column: str) -> str:
+    return f"regexp_replace({column}, '{STRIP_PATTERN}', '', 'g')"
+
+
+RETURNED_SALES_SQL = f"""WITH {VOUCHER_CTES},
+returned AS (
+    SELECT DISTINCT batch_id, {_stripped("order_id")} AS order_id, {_stripped("sku_id")} AS sku_id
+    FROM seller_discounts WHERE order_status IN ('Đã hủy', 'Trả hàng/Hoàn tiền')
+),
+goods AS (
+    SELECT batch_id, order_id, sku_id, count(*) AS n_lines, coalesce(sum(total_value_novat), 0) AS net, coalesce(sum(tax_amount), 0) AS vat
+    FROM priced GROUP BY ALL
+),
+taken AS (
+    SELECT batch_id, order_id, sku_id, sum(net) AS net, sum(vat) AS vat FROM shares s
+    WHERE EXISTS (SELECT 1 FROM vouchers v WHERE v.batch_id = s.batch_id AND v.order_group IS NOT DISTINCT FROM s.order_group
+                  AND v.tax_percentage IS NOT DISTINCT FROM s.tax_percentage)
+    GROUP BY ALL
+)
+SELECT g.batch_id, g.order_id, g.sku_id, g.n_lines, g.net AS goods_net, g.vat AS goods_vat,
+       coalesce(t.net, 0) AS discount_net, coalesce(t.vat, 0) AS discount_vat
+FROM goods g JOIN returned r ON r.batch_id = g.batch_id AND r.order_id = {_stripped("g.order_id")} AND r.sku_id = {_stripped("g.sku_id")}
+LEFT JOIN taken t ON t.batch_id = g.batch_id AND t.order_id = g.order_id AND t.sku_id = g.sku_id"""

@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatline.config import InvoiceConfig
-from vatline.functions.spreadsheet import MAX_SHEET_ROWS
 from vatline.operators import audits, cleaning, invoice
 from vatline.operators.pricing import priced_lines_detail
 from vatline.session import stored
@@ -128,7 +127,7 @@ def run_shop_folders(
     sinks.write_report(audits.missing_products(lines, products), paths.missing_products)
 
     layout = stored(invoice.invoice_layout(_invoice_detail(lines, discounts, products, config)), "invoice-layout")
-    too_long = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last")).where(F.col("last") > MAX_SHEET_ROWS)
+    too_long = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last")).where(F.col("last") > config.last_sheet_row)
     layout = layout.join(too_long, "batch_id", "left_anti")
     written = spreadsheet_sinks.write_workbook_files(
         spreadsheet_sinks.render_invoice_workbooks(layout, config), paths.spreadsheets)

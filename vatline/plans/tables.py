@@ -16,7 +16,7 @@ from vatline.plans import shop_run
 from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
 from vatline.session import scratch_path, stored
-from vatline.sources import cells, files, tables
+from vatline.sources import catalogs, cells, files, tables
 from vatline.streaming.invoice_stream import StreamPaths, read_stream_output, start_invoice_stream
 
 
@@ -164,6 +164,28 @@ def workbook_run_report(spark: SparkSession, root: str) -> DataFrame:
     return shop_run.workbook_run_report(tables.workbook_files(spark, root), _cells(spark, root), tables.catalog(spark, root))
 
 
+# Catalogs that shops deliver as spreadsheet files.
+
+
+def _scanned_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    return stored(catalogs.scan_catalog_files(tables.catalog_files(spark, root)), "catalog-rows")
+
+
+def shop_catalogs(spark: SparkSession, root: str) -> DataFrame:
+    """Typed rows of all sound catalog files."""
+    return catalogs.shop_catalogs(_scanned_catalogs(spark, root))
+
+
+def catalog_file_faults(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog files that were set aside, each with its fault."""
+    return catalogs.catalog_file_faults(_scanned_catalogs(spark, root))
+
+
+def shop_rate_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Items that the shops' catalogs tax at different rates, with the files that say so."""
+    return catalogs.shop_rate_conflicts(shop_catalogs(spark, root))
+
+
 # Checks of the inputs.
 
 
@@ -334,6 +356,20 @@ def voucher_remainders(spark: SparkSession, root: str) -> DataFrame:
     return controls.voucher_remainders(stored(line_discount_shares(spark, root), "discount-shares"))
 
 
+def run_row_balance(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
+    """Order lines of a run against the invoice lines that it wrote, per workbook."""
+    lines = stored(clean_lines(spark, root), "order-lines")
+    written = stored(invoice_detail(spark, root, config, lines=lines), "invoice-lines")
+    return controls.run_row_balance(lines, clean_catalog(spark, root), written)
+
+
+def returned_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Goods still invoiced although their order was cancelled or returned."""
+    priced = stored(pricing.priced_lines_detail(clean_lines(spark, root), clean_catalog(spark, root)), "priced-lines")
+    shares = stored(vouchers.line_discount_shares(priced, clean_discounts(spark, root)), "discount-shares")
+    return controls.returned_sales(tables.seller_discounts(spark, root), priced, shares)
+
+
 def invoice_upsert(spark: SparkSession, root: str, config: InvoiceConfig | None = None) -> DataFrame:
     """The invoice table after a run: rerun workbooks replaced whole.
 

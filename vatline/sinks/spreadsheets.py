@@ -93,7 +93,7 @@ def render_invoice_workbooks(
                     if batch_id is not None:
                         yield finished()
                     batch_id, name, n_lines, writer = row_batch, name_here, n_here, None
-                    if last_row <= spreadsheet.MAX_SHEET_ROWS:
+                    if last_row <= config.last_sheet_row:
                         writer = spreadsheet.SheetWriter(sheet_name, width, last_row)
                         for row_no, cells in header:
                             writer.add(row_no, cells)

@@ -14,6 +14,7 @@ CATALOG = "catalog_items"
 PRIOR_INVOICES = "prior_invoice_lines"
 WORKBOOK_CELLS = "workbook_cells"
 WORKBOOK_FILES = "workbook_files"
+CATALOG_FILES = "catalog_files"
 
 
 def table_path(root: str, name: str) -> str:
@@ -56,3 +57,7 @@ def workbook_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def workbook_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, WORKBOOK_FILES)
+
+
+def catalog_files(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, CATALOG_FILES)
