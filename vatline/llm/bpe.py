@@ -32,7 +32,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # Words are remembered up to about so many bytes, each with the overhead of its entry; new ones are contracted
 # together up to so many bytes of text.
-KNOWN_BYTES = 200_000_000
+KNOWN_BYTES = 100_000_000
 ENTRY_BYTES = 200
 LEARNED_AT_ONCE = 300_000
 # Texts are decoded together up to about so many tokens.
