@@ -121,7 +121,8 @@ def _add_flow(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
 
 
 def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
-    """Rows (lang, text, lang name) to (word hash, lang name, word) of the words in a bit table."""
+    """Rows (lang, text, lang name) to (word hash, lang name, word) of the words in a bit table, hardly ever twice."""
+    known = np.empty(0, np.uint64)
     for batch in batches:
         langs = batch.column(0).to_numpy().view(np.uint64)
         names = batch.column(2).to_pylist()
@@ -132,7 +133,9 @@ def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.
             starts[offsets[:-1][np.diff(offsets) > 0]] = _KINDS[data[offsets[:-1][np.diff(offsets) > 0]]] > 0
             starts = np.flatnonzero(starts)
             found, first = np.unique(words, return_index=True)
-            first = first[may_hold(wanted.value, found)]
+            new = may_hold(wanted.value, found) & ~np.isin(found, known, assume_unique=True)
+            first = first[new]
+            known = np.union1d(known if len(known) < WORDS_AT_ONCE else known[:0], found[new])
             stops = np.append(np.flatnonzero(_KINDS[data] == 0), len(data))
             ends = np.minimum(stops[np.searchsorted(stops, starts[first])], offsets[text[first] + 1])
             spelled = [data[a:b].tobytes().lower().decode() for a, b in zip(starts[first], ends)]
