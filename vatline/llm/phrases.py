@@ -203,8 +203,8 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
 
     used = scored.select(F.explode(F.array(*GRAM)).alias("word")).where("word <> 0").distinct()
     wanted = spark.sparkContext.broadcast(bit_table(used, WORD_TABLE_BITS))
-    spelled = stored(rows.mapInArrow(partial(_spell, wanted=wanted), "word long, lang string, spelling string").join(
-        used, "word").distinct(), "spellings")
+    spelled = rows.mapInArrow(partial(_spell, wanted=wanted), "word long, lang string, spelling string").distinct()
+    spelled = stored(spelled.join(used, "word"), "spellings")
     named = scored
     for w in GRAM:
         side = spelled.select(F.col("word").alias(w), F.col("spelling").alias(f"{w}_text"), *([F.col("lang")] if w == GRAM[0] else []))
