@@ -11,6 +11,7 @@ from vatline.plans import tables
 
 CASES = [
     ("shop_folder_run", S.SHOP_FOLDER_RUN_SQL),
+    ("shop_upload_files", S.SHOP_UPLOAD_FILES_SQL),
     ("workbook_run_report", S.WORKBOOK_RUN_REPORT_SQL),
     ("missing_product_candidates", S.MISSING_PRODUCT_CANDIDATES_SQL),
     ("orders_in_several_workbooks", S.ORDERS_IN_SEVERAL_WORKBOOKS_SQL),

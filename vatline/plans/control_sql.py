@@ -5,6 +5,7 @@ the controls before issuing return.  The tests compare the Spark jobs with them.
 from __future__ import annotations
 
 from vatline.functions.text import STRIP_PATTERN, WHITESPACE_CLASS
+from vatline.operators.uploads import MAX_LINES
 from vatline.plans.audit_sql import MISSING_PRODUCTS_SQL
 from vatline.plans.cells_sql import (
     DISCOUNT_HEADER_CHECK_SQL,
@@ -185,3 +186,25 @@ SELECT g.batch_id, g.order_id, g.sku_id, g.n_lines, g.net AS goods_net, g.vat AS
        coalesce(t.net, 0) AS discount_net, coalesce(t.vat, 0) AS discount_vat
 FROM goods g JOIN returned r ON r.batch_id = g.batch_id AND r.order_id = {_stripped("g.order_id")} AND r.sku_id = {_stripped("g.sku_id")}
 LEFT JOIN taken t ON t.batch_id = g.batch_id AND t.order_id = g.order_id AND t.sku_id = g.sku_id"""
+
+SHOP_UPLOAD_FILES_SQL = f"""WITH RECURSIVE {INVOICE_CTES},
+invoices AS (
+    SELECT split_part(batch_id, '/ecom_processed_data/', 1) AS data_root, batch_id, order_group, count(*) AS n_lines
+    FROM invoice GROUP BY ALL
+),
+numbered AS (
+    SELECT *, row_number() OVER w AS upload_group, CAST(sum(n_lines) OVER w AS BIGINT) AS total
+    FROM invoices WINDOW w AS (PARTITION BY data_root ORDER BY batch_id, order_group NULLS LAST ROWS UNBOUNDED PRECEDING)
+),
+files AS (
+    SELECT data_root, CAST(1 AS BIGINT) AS file_no, upload_group AS opens, total - n_lines AS lines_before FROM numbered WHERE upload_group = 1
+    UNION ALL
+    SELECT data_root, file_no + 1, opens, lines_before FROM (
+        SELECT f.data_root, f.file_no, n.upload_group AS opens, n.total - n.n_lines AS lines_before,
+               row_number() OVER (PARTITION BY f.data_root ORDER BY n.upload_group) AS place
+        FROM files f JOIN numbered n ON n.data_root = f.data_root AND n.upload_group > f.opens AND n.total - f.lines_before > {MAX_LINES}
+    ) WHERE place = 1
+)
+SELECT n.data_root, f.file_no, n.upload_group, n.batch_id, n.order_group,
+       11 + n.total - n.n_lines - f.lines_before AS first_row, n.n_lines
+FROM numbered n ASOF JOIN files f ON n.data_root = f.data_root AND n.upload_group >= f.opens"""

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vatline.config import InvoiceConfig
-from vatline.operators import audits, cleaning, invoice
+from vatline.operators import audits, cleaning, invoice, uploads
 from vatline.operators.pricing import priced_lines_detail
 from vatline.session import stored
 from vatline.sinks import spreadsheets as spreadsheet_sinks
@@ -138,3 +138,24 @@ def run_shop_folders(
     reported = problems.join(too_long, "batch_id", "left").withColumn("problems", F.concat("problems", size))
     sinks.write_report(_with_line_counts(reported, delivered), paths.workbook_report)
     return delivered
+
+
+def deliver_upload_files(
+    layout: DataFrame, template: DataFrame, folder: str, max_lines: int = uploads.MAX_LINES, config: InvoiceConfig | None = None
+) -> DataFrame:
+    """Combine the laid-out invoices of each shop's workbooks into upload files and write these.
+
+    `template` holds the rows of each shop's invoice template (`data_root`,
+    `row_no`, `cells`); a shop without one gets files without titles.  `folder`
+    must be mounted on every executor, and new for each run: files that a
+    shorter run does not replace would be uploaded again.  Returns one row per
+    invoice, with its file (see `uploads.upload_files`).  An invoice longer
+    than a sheet gets its row, but no file.
+    """
+    layout = stored(layout, "invoice-layout")
+    placed = stored(uploads.upload_files(layout, max_lines), "upload-files")
+    rendered = spreadsheet_sinks.render_invoice_workbooks(
+        uploads.upload_layout(layout, placed), config, titles=uploads.upload_titles(template, placed))
+    # Storing the list of files writes them, once.
+    stored(spreadsheet_sinks.write_workbook_files(rendered, folder), "delivered-files")
+    return placed.drop("layout_row")

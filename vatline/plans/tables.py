@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vatline.config import InvoiceConfig
-from vatline.operators import audits, cleaning, controls, deliveries, invoice, matching, pricing, reports, vouchers
+from vatline.operators import audits, cleaning, controls, deliveries, invoice, matching, pricing, reports, uploads, vouchers
 from vatline.plans import shop_run
 from vatline.sinks import spreadsheets as spreadsheet_sinks
 from vatline.sinks import tables as sinks
@@ -164,6 +164,19 @@ def workbook_run_report(spark: SparkSession, root: str) -> DataFrame:
     return shop_run.workbook_run_report(tables.workbook_files(spark, root), _cells(spark, root), tables.catalog(spark, root))
 
 
+def shop_upload_files(
+    spark: SparkSession, root: str, max_lines: int = uploads.MAX_LINES, config: InvoiceConfig | None = None
+) -> DataFrame:
+    """Every invoice with its place in the files that its shop uploads.
+
+    The files go to a new folder under the session's checkpoint folder, which
+    must be mounted on every executor.
+    """
+    return shop_run.deliver_upload_files(
+        invoice_layout(spark, root, config), tables.invoice_templates(spark, root), scratch_path(spark, "upload-files"),
+        max_lines, config)
+
+
 # Catalogs that shops deliver as spreadsheet files.
 
 

@@ -65,14 +65,16 @@ def render_invoice_workbooks(
     config: InvoiceConfig | None = None,
     sheet_name: str = "Sheet1",
     header_rows: Sequence[tuple[int, Sequence]] = (),
+    titles: DataFrame | None = None,
 ) -> DataFrame:
     """One spreadsheet per workbook from `invoice_layout` output.
 
     Each field goes to its grid column at its `sheet_row`; other cells stay
     blank.  Numbers are written as numbers and text as text.  `header_rows`
     (row number, values) are placed above the lines, e.g. a template's
-    banner and column titles.  `content` is NULL for a workbook that does not
-    fit into one sheet.
+    banner and column titles.  `titles` (`batch_id`, `sheet_row`, `cells`) does
+    the same with texts of each workbook's own.  `content` is NULL for a
+    workbook that does not fit into one sheet.
     """
     config = config or InvoiceConfig()
     fields = list(config.grid_positions)
@@ -88,7 +90,7 @@ def render_invoice_workbooks(
 
         batch_id = writer = None
         for batch in batches:
-            for row_batch, name_here, last_row, n_here, sheet_row, *values in batch.itertuples(index=False, name=None):
+            for row_batch, name_here, last_row, n_here, sheet_row, texts, *values in batch.itertuples(index=False, name=None):
                 if row_batch != batch_id:
                     if batch_id is not None:
                         yield finished()
@@ -97,7 +99,9 @@ def render_invoice_workbooks(
                         writer = spreadsheet.SheetWriter(sheet_name, width, last_row)
                         for row_no, cells in header:
                             writer.add(row_no, cells)
-                if writer is not None:
+                if writer is not None and texts is not None:
+                    writer.add(sheet_row, texts[:width])
+                elif writer is not None:
                     cells = [None] * width
                     for (place, whole), value in zip(places, values):
                         cells[place] = _cell_value(value, whole)
@@ -106,9 +110,12 @@ def render_invoice_workbooks(
             yield finished()
 
     sizes = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last_row"), F.count(F.lit(1)).alias("n_lines"))
+    rows = layout.select("batch_id", "sheet_row", F.lit(None).cast("array<string>").alias("cells"), *fields)
+    if titles is not None:
+        rows = rows.unionByName(titles.select("batch_id", "sheet_row", "cells"), allowMissingColumns=True)
     return (
-        layout.select("batch_id", "sheet_row", *fields).join(sizes, "batch_id")
-        .select("batch_id", invoice_file_name(F.col("batch_id")).alias("file_name"), "last_row", "n_lines", "sheet_row", *fields)
+        rows.join(sizes, "batch_id")
+        .select("batch_id", invoice_file_name(F.col("batch_id")).alias("file_name"), "last_row", "n_lines", "sheet_row", "cells", *fields)
         .repartition("batch_id").sortWithinPartitions("batch_id", "sheet_row")
         .mapInPandas(render, RENDERED_SCHEMA)
     )

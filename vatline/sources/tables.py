@@ -15,6 +15,7 @@ PRIOR_INVOICES = "prior_invoice_lines"
 WORKBOOK_CELLS = "workbook_cells"
 WORKBOOK_FILES = "workbook_files"
 CATALOG_FILES = "catalog_files"
+INVOICE_TEMPLATES = "invoice_template_rows"
 
 
 def table_path(root: str, name: str) -> str:
@@ -61,3 +62,7 @@ def workbook_files(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_files(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, CATALOG_FILES)
+
+
+def invoice_templates(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, INVOICE_TEMPLATES)
