@@ -57,6 +57,21 @@ def test_template_of_a_second_layout(spark):
         n: f"First {n}" if n < 30 else f"Second {n}" + " Code" * (n % 2) for n in pages}
 
 
+def test_the_whole_article_is_kept(spark):
+    pages = {
+        "<main><h1>Title {n}</h1><p>Lead {n}</p><article><p>Story {n} goes on</p></article></main>": "Title {n} Lead {n} Story {n} goes on",
+        "<div><p>A long story {n} with many words</p></div><article class='card'><p>Teaser</p></article>":
+            "A long story {n} with many words Teaser",
+        "<article><div class='notice-period'><p>Notice {n}</p></div><p id='social-history'>History {n}</p>"
+        "<div class='ad-slot top'>Buy {n}</div><div class='site_footer'>End {n}</div></article>": "Notice {n} History {n}",
+        "<article><p>Story {n} with words</p></article><div>Other {n}</div>": "Story {n} with words",
+    }
+    got = extract(spark, [(10 * k + n, f"http://k{k}.example.org", f"<html><body>{page}</body></html>".replace("{n}", str(n)))
+                          for k, page in enumerate(pages) for n in range(3)])
+    assert {i: r.text for i, r in got.items()} == {
+        10 * k + n: text.replace("{n}", str(n)) for k, text in enumerate(pages.values()) for n in range(3)}
+
+
 def test_odd_pages(spark):
     long = "<p>" + "word " * 100_000
     got = extract(spark, [

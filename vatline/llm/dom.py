@@ -25,6 +25,11 @@ NOT_CONTENT_NAMES = frozenset(
     "alert newsletter subscribe subscription popup modal overlay comment comments reply replies disqus sidebar menu nav "
     "navbar navigation breadcrumb breadcrumbs footer header masthead toolbar social share sharing related recommended "
     "widget login signup search pagination copyright disclaimer".split())
+# Words that say how a block is laid out, not what it holds: "ad-slot" is an advert, "notice-period" no notice.
+LAYOUT_WORDS = frozenset(
+    "area articles bar block body bottom box button buttons card container content fixed form frame group icons inner item "
+    "items left link links list main message outer panel posts primary right row secondary section slot text thread top "
+    "unit wrap wrapper zone".split())
 # What is in these is drawn or replaced, not read as text; the second kind holds ordinary markup within a drawing.
 EMBEDDED = frozenset(("svg", "object"))
 MARKUP_IN_DRAWINGS = frozenset(("foreignobject", "desc", "title"))
@@ -51,8 +56,8 @@ class Page:
 
 @lru_cache(maxsize=10_000)
 def _signature(tag: str, attributes: str) -> str:
-    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower()
-    return " ".join([tag, *sorted(set(_WORD.findall(names)))])
+    names = " ".join("".join(found) for found in _NAMES.findall(attributes)).lower().split()
+    return " ".join([tag, *sorted({"-".join(_WORD.findall(name)) for name in names} - {""})])
 
 
 def parse(source: str) -> Page:
@@ -135,11 +140,19 @@ def _stays_embedded(embedded: list[str], tag: str, ends: bool, empty: bool, open
     return True
 
 
+def _names_boilerplate(name: str) -> bool:
+    """Whether the last word of a name that is not about layout is one for boilerplate: it says what the block is."""
+    words = name.split("-")
+    while len(words) > 1 and words[-1] in LAYOUT_WORDS:
+        words.pop()
+    return words[-1] in NOT_CONTENT_NAMES
+
+
 @lru_cache(maxsize=10_000)
 def is_boilerplate(signature: str) -> bool:
     """Whether a slot's own tag or names say that it is not part of an article."""
     tag, *names = signature.split()
-    return tag in NOT_CONTENT_TAGS or tag not in ("html", "body", "article", "main") and not NOT_CONTENT_NAMES.isdisjoint(names)
+    return tag in NOT_CONTENT_TAGS or tag not in ("html", "body", "article", "main") and any(map(_names_boilerplate, names))
 
 
 def slots_of(shape: str) -> tuple[list[int], list[str]]:

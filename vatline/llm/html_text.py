@@ -5,8 +5,9 @@ host is aligned with it and adds the slots that it has beyond it, by their path
 of tags and names.  The texts found in each slot of the grown wrapper are
 compared over all distinct pages: a text that nearly all of them have in a slot
 is template, any other text there is content.  Slots whose tags or names mark them as menus, adverts,
-comments and the like are never content, nor are slots of links outside an
-article.
+comments and the like are never content.  If a layout marks its article, or the
+main part around it, and most text is in there, the rest of the page is left
+out; otherwise only slots made of links are.
 """
 
 from __future__ import annotations
@@ -42,7 +43,7 @@ def _places(shape: str) -> tuple[list[bool], list[bool]]:
         heading = within and name.split()[0] == "header"
         excluded.append(parent >= 0 and excluded[parent] or is_boilerplate(name)
                         or name.split()[0] == "header" and not heading)
-        in_article.append(within or name.split()[0] == "article")
+        in_article.append(within or name.split()[0] in ("article", "main"))
     return excluded, in_article
 
 
@@ -80,10 +81,12 @@ _OUTLINE_DDL = ("host string, shape string, page long, "
                 "slots array<struct<slot: int, text: long, chars: long, linked: long>>")
 
 
-def content_slots(shape: str, linked: set[int]) -> list[bool]:
-    """Which slots may hold content, given those made of links."""
+def content_slots(shape: str, linked: set[int], own: dict[int, int]) -> list[bool]:
+    """Which slots may hold content, given those made of links and the characters outside links of each slot."""
     excluded, in_article = _places(shape)
-    if not any(inside and not out for inside, out in zip(in_article, excluded)):
+    marked = sum(n for slot, n in own.items() if in_article[slot] and not excluded[slot])
+    # An article with less text than stands around it is a teaser beside the real one.
+    if 2 * marked <= sum(n for slot, n in own.items() if not excluded[slot] and (in_article[slot] or slot not in linked)):
         in_article = [True] * len(excluded)
     else:
         linked = set()
@@ -94,10 +97,11 @@ def _plans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows (host, shape, partners, constant, linked) to the shape's content slots and the template text of each slot."""
     for batch in batches:
         keeps, templates = [], []
-        for row in batch.select(["shape", "partners", "constant", "linked"]).to_pylist():
+        for row in batch.select(["shape", "sizes", "partners", "constant", "linked"]).to_pylist():
             constant = {c["slot"]: c["text"] for c in row["constant"] or ()}
             linked = set(row["linked"] or ())
-            keep = content_slots(row["shape"], {s for s, p in enumerate(row["partners"]) if p in linked})
+            own = {size["slot"]: size["own"] for size in row["sizes"] if size["slot"] is not None}
+            keep = content_slots(row["shape"], {s for s, p in enumerate(row["partners"]) if p in linked}, own)
             template = [constant.get(p) for p in row["partners"]]
             # Pages that agree in all of their content are copies of one page, not a template without content.
             if not any(k and t is None for k, t in zip(keep[1:], template[1:])):
@@ -135,10 +139,13 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
         "host", "shape", "s.slot", "s.text").agg(
         F.count(F.lit(1)).alias("pages"), F.sum("s.chars").alias("chars"), F.sum("s.linked").alias("linked"))
     slots = stored(slots, "page-slots")
-    shapes = slots.groupBy("host", "shape").agg(F.sum("pages").alias("n"))
+    shapes = (
+        slots.groupBy("host", "shape", "slot").agg(F.sum("pages").alias("pages"), F.sum(F.col("chars") - F.col("linked")).alias("own"))
+        .groupBy("host", "shape").agg(F.sum("pages").alias("n"), F.collect_list(F.struct("slot", "own")).alias("sizes"))
+    )
     wrappers = shapes.groupBy("host").agg(F.max(F.struct("n", "shape")).getField("shape").alias("wrapper"))
-    aligned = shapes.join(wrappers, "host").select("host", "shape", "wrapper").mapInArrow(
-        _partners, "host string, shape string, wrapper string, partners array<long>")
+    aligned = shapes.join(wrappers, "host").select("host", "shape", "wrapper", "sizes").mapInArrow(
+        _partners, "host string, shape string, wrapper string, sizes array<struct<slot: int, own: long>>, partners array<long>")
     texts = slots.join(aligned, ["host", "shape"]).select(
         "host", F.get("partners", F.col("slot")).alias("slot"), "text", "pages", "chars", "linked").where("slot IS NOT NULL")
     verdicts = (
@@ -151,7 +158,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
                 F.struct("slot", "same.text"))).alias("constant"),
             F.collect_list(F.when(F.col("linked") > LINK_SHARE * F.col("chars"), F.col("slot"))).alias("linked"))
     )
-    return aligned.join(verdicts, "host", "left").select("host", "shape", "partners", "constant", "linked").mapInArrow(
+    return aligned.join(verdicts, "host", "left").select("host", "shape", "sizes", "partners", "constant", "linked").mapInArrow(
         _plans, "host string, shape string, keep array<boolean>, template array<long>")
 
 
