@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
+import re
+from datetime import datetime, timedelta, timezone
 
 from vatline.llm import warc
 
@@ -30,6 +33,18 @@ def test_records_read_back_equal_the_pages(spark, tmp_path):
     assert sum(r.record_type == "response" for r in records) == len({h or "" for _, _, h in PAGES})
 
 
+def test_dates_are_utc_in_any_session_time_zone(spark, tmp_path):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Ho_Chi_Minh")
+    try:
+        warc.write_archives(spark.createDataFrame(PAGES[:1], SCHEMA), str(tmp_path / "out"))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    content = b"".join(gzip.decompress(file.read_bytes()) for file in (tmp_path / "out").glob("*.gz")).decode()
+    written = datetime.fromisoformat(re.search(r"WARC-Date: (\S+)", content)[1])
+    assert abs(datetime.now(timezone.utc) - written) < timedelta(minutes=10)
+
+
 def test_report_names_the_largest_page_as_response(spark):
     rows = warc.archive_report(spark.createDataFrame(PAGES, SCHEMA)).collect()
     by_id = {r.page_id: r for r in rows if r.page_id != 7}

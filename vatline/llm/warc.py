@@ -65,11 +65,12 @@ def write_archives(pages: DataFrame, path: str) -> None:
     revisit = F.col("original").isNotNull()
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]+", "")
     payload = F.when(revisit, F.lit("")).otherwise(F.col("html"))
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
     headers = [
         F.lit("WARC/1.1"),
         F.concat(F.lit("WARC-Type: "), F.when(revisit, "revisit").otherwise("response")),
         F.concat(F.lit("WARC-Record-ID: "), _record_id(F.col("name"))),
-        F.concat(F.lit("WARC-Date: "), F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        F.concat(F.lit("WARC-Date: "), F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
         F.when(F.col("url").isNotNull(), F.concat(F.lit("WARC-Target-URI: "), url)),
         F.concat(F.lit("WARC-Payload-Digest: sha1:"), F.col("digest")),
         F.when(revisit, F.concat(F.lit("WARC-Refers-To: "), _record_id(F.col("original")))),
