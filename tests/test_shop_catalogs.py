@@ -38,6 +38,12 @@ def test_conflicting_rates_name_their_files(spark):
     assert {(r.item_code, r.tax_ratio): r.paths for r in found.collect()} == {("B", 0.1): ["2"], ("B", 0.05): ["1", "3"]}
 
 
+def test_a_malformed_rate_does_not_stop_the_search_for_conflicts(spark):
+    files = {"1": file((2, [None, 0.08, "A"])), "2": file((2, [None, 0.1, "A"])), "3": file((2, [None, 0.05, "A"]), (3, [None, "0,08", "A"]))}
+    found = catalogs.shop_rate_conflicts(catalogs.shop_catalogs(scan(spark, files)))
+    assert {(r.item_code, r.tax_ratio): r.paths for r in found.collect()} == {("A", 0.08): ["1"], ("A", 0.1): ["2"]}
+
+
 @pytest.mark.parametrize(("stored", "plain"), [("81153", "81153"), ("8.1153E4", "81153"), ("8.0000000000000002E-2", "0.08"), ("-1.50", "-1.5"), ("100", "100")])
 def test_numbers_become_plain_text(stored, plain):
     assert spreadsheet.plain_number(stored) == plain

@@ -82,7 +82,8 @@ def shop_catalogs(scanned: DataFrame) -> DataFrame:
     rows = _judged(scanned).where(F.col("row_no") <= F.col("last_row")).join(faulty, "path", "left_anti")
     return rows.select(
         "path", "row_no", *[cell_text(F.col(name)).alias(name) for name in ("item_code", "item_name", "item_unit")],
-        F.trim(cell_text(F.col("tax_ratio"))).cast("double").alias("tax_ratio"))
+        # Spark may read the rates before it drops the faulty files, whose texts must not stop the job.
+        F.trim(cell_text(F.col("tax_ratio"))).try_cast("double").alias("tax_ratio"))
 
 
 def shop_rate_conflicts(catalogs: DataFrame) -> DataFrame:
