@@ -54,3 +54,12 @@ def test_every_delivered_file_is_loaded_or_named(spark, sf_small):
     loaded = {r.path for r in tables.shop_catalogs(spark, sf_small).select("path").distinct().collect()}
     faulty = {r.path for r in tables.catalog_file_faults(spark, sf_small).collect()}
     assert loaded and faulty and not loaded & faulty and loaded | faulty == files
+
+
+def test_delivered_catalogs_conflict_where_their_sound_rows_do(spark, sf_medium):
+    rates = {}
+    for r in tables.shop_catalogs(spark, sf_medium).collect():
+        if r.item_code is not None and r.tax_ratio is not None:
+            rates.setdefault(r.item_code, {}).setdefault(r.tax_ratio, set()).add(r.path)
+    expected = {(code, rate): sorted(paths) for code, found in rates.items() if len(found) > 1 for rate, paths in found.items()}
+    assert {(r.item_code, r.tax_ratio): r.paths for r in tables.shop_rate_conflicts(spark, sf_medium).collect()} == expected
