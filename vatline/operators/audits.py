@@ -283,6 +283,15 @@ def _row_hashes(raw: DataFrame) -> DataFrame:
     )
 
 
+def _row_digest() -> Column:
+    """SHA-256 of a whole row: each value's text with its length, or a mark for NULL, so that only equal rows read alike."""
+    parts = [F.col("row_no").cast("string")]
+    # Adding zero makes -0.0 and 0.0 one value.
+    parts += [(F.col(name) + F.lit(0.0) if kind.typeName() == "double" else F.col(name)).cast("string") for name, kind in SHEET_COLUMNS]
+    marked = [F.coalesce(F.concat(F.octet_length(part).cast("string"), F.lit(":"), part), F.lit("-")) for part in parts]
+    return F.unhex(F.sha2(F.concat(*marked).cast("binary"), 256))
+
+
 def redelivered_workbooks(raw_lines: DataFrame) -> DataFrame:
     """Workbooks whose raw rows equal, as multisets, those of another.
 
@@ -290,7 +299,8 @@ def redelivered_workbooks(raw_lines: DataFrame) -> DataFrame:
     each is then compared row by row with the smallest `batch_id` of its
     class, so only true copies are reported.  The comparison joins each
     copy's rows with its representative's and cancels equal rows by
-    counting, so no workbook is gathered into a single task.
+    counting, so no workbook is gathered into a single task.  Rows are moved
+    and compared as SHA-256 digests of all their values.
     """
     raw = raw_lines.select("batch_id", "row_no", *SHEET_COLUMN_NAMES)
     prints = _row_hashes(raw).groupBy("batch_id").agg(
@@ -304,16 +314,12 @@ def redelivered_workbooks(raw_lines: DataFrame) -> DataFrame:
         .where(F.col("batch_id") != F.col("copy_of"))
         .select("batch_id", "copy_of")
     )
-    row_cols = ["row_no", *SHEET_COLUMN_NAMES]
-    mine = raw.join(pairs, "batch_id").select("batch_id", "copy_of", *row_cols, F.lit(1).alias("_sign"))
-    theirs = (
-        raw.withColumnRenamed("batch_id", "copy_of")
-        .join(pairs, "copy_of")
-        .select("batch_id", "copy_of", *row_cols, F.lit(-1).alias("_sign"))
-    )
+    rows = raw.select("batch_id", _row_digest().alias("_row"))
+    mine = rows.join(pairs, "batch_id").select("batch_id", "_row", F.lit(1).alias("_sign"))
+    theirs = rows.withColumnRenamed("batch_id", "copy_of").join(pairs, "copy_of").select("batch_id", "_row", F.lit(-1).alias("_sign"))
     differing = (
         mine.unionByName(theirs)
-        .groupBy("batch_id", "copy_of", *row_cols)
+        .groupBy("batch_id", "_row")
         .agg(F.sum("_sign").alias("_balance"))
         .where(F.col("_balance") != 0)
         .select("batch_id")
