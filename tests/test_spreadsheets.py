@@ -209,3 +209,32 @@ def test_export_folder_must_be_a_mounted_path():
     assert sinks.mounted_path("/data/out") == "/data/out"
     with pytest.raises(ValueError):
         sinks.mounted_path("hdfs://namenode/data/out")
+
+
+def test_rows_rendered_together_equal_rows_rendered_singly():
+    import pyarrow as pa
+
+    columns = {
+        2: pa.array([1, None, 2**60 + 1, None]), 28: pa.array(["a & <b>", "", "_x000D_\r", None]),
+        3: pa.array([0.08, float("nan"), 1e16, None]), 30: pa.array([-0.0, 10000.0, float("inf"), None]),
+    }
+    rows = spreadsheet.rows_xml(pa.array([11, 12, 13, 14]), columns)
+    grid = [[columns[c][i].as_py() if c in columns else None for c in range(1, 31)] for i in range(4)]
+    assert rows.to_pylist() == [spreadsheet._row_xml(11 + i, cells) for i, cells in enumerate(grid)]
+    files = [spreadsheet.SheetWriter("S", 30, 14) for _ in range(2)]
+    files[0].add_xml(rows.slice(0, 1))
+    files[0].add_xml(rows.slice(1, 3))
+    for i, cells in enumerate(grid):
+        files[1].add(11 + i, cells)
+    assert list(spreadsheet.read_workbook(files[0].finish())) == list(spreadsheet.read_workbook(files[1].finish()))
+
+
+def test_an_invoice_longer_than_a_sheet_gets_no_file(spark):
+    config = InvoiceConfig(last_sheet_row=12)
+    lines = [("long", 11), ("long", 12), ("long", 13), ("short", 11), ("short", 12)]
+    fields = [f"cast(null as string) AS {name}" for name in config.grid_positions if name != "item_name"]
+    layout = spark.createDataFrame(lines, "batch_id string, sheet_row long").selectExpr("*", "'x' AS item_name", *fields)
+    files = {r.batch_id: (r.n_lines, r.content is None) for r in sinks.render_invoice_workbooks(layout, config).collect()}
+    assert files == {"long": (3, True), "short": (2, False)}
+    written = sinks.deliver_invoice_workbooks(layout, tempfile.mkdtemp(prefix="export-"), config).collect()
+    assert [r.batch_id for r in written] == ["short"] and os.path.getsize(written[0].path) == written[0].length

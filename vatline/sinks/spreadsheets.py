@@ -12,9 +12,11 @@ from __future__ import annotations
 import os
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,12 +54,62 @@ def invoice_file_name(batch_id: F.Column) -> F.Column:
     return F.concat(stem, F.lit("-"), F.lower(F.hex(F.xxhash64(batch_id))), F.lit(".xlsx"))
 
 
-def _cell_value(value, whole: bool):
-    if value is None or value != value:
-        return None
-    if whole:
-        return int(value)
-    return value.item() if hasattr(value, "item") else value
+def _workbook_files(
+    layout: DataFrame, config: InvoiceConfig, sheet_name: str, header_rows: Sequence[tuple[int, Sequence]], titles: DataFrame | None
+) -> tuple[DataFrame, Callable[[Iterator[pa.RecordBatch]], Iterator[tuple]]]:
+    """The rows of all spreadsheets, dealt to tasks by workbook, and the function that makes a task's files of them.
+
+    The function yields `RENDERED_SCHEMA` tuples.  Each workbook's rows begin
+    with one that tells its size, so the lines need no join with the sizes.
+    """
+    columns = {position: name for name, position in config.grid_positions.items()}
+    header = [(int(r), list(v)) for r, v in header_rows]
+    width, last_sheet_row = config.grid_width, config.last_sheet_row
+
+    def render(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        book = writer = None
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            xml = spreadsheet.rows_xml(batch["sheet_row"], {position: batch[name] for position, name in columns.items()})
+            # Rows that are no invoice lines: a workbook's size, or titles.
+            special = pc.indices_nonzero(pc.or_(batch["n_lines"].is_valid(), batch["cells"].is_valid())).to_pylist()
+            done = 0
+            for at in [*special, batch.num_rows]:
+                if writer is not None and at > done:
+                    writer.add_xml(xml.slice(done, at - done))
+                done = at + 1
+                if at == batch.num_rows:
+                    break
+                n_lines = batch["n_lines"][at].as_py()
+                if n_lines is None:
+                    if writer is not None:
+                        writer.add(batch["sheet_row"][at].as_py(), batch["cells"][at].as_py()[:width])
+                    continue
+                if book is not None:
+                    yield *book, None if writer is None else writer.finish()
+                book = batch["batch_id"][at].as_py(), batch["file_name"][at].as_py(), n_lines
+                last_row, writer = batch["last_row"][at].as_py(), None
+                if last_row <= last_sheet_row:
+                    writer = spreadsheet.SheetWriter(sheet_name, width, last_row)
+                    for row_no, cells in header:
+                        writer.add(row_no, cells)
+        if book is not None:
+            yield *book, None if writer is None else writer.finish()
+
+    sizes = layout.where("batch_id IS NOT NULL").groupBy("batch_id").agg(
+        F.max("sheet_row").cast("long").alias("last_row"), F.count(F.lit(1)).alias("n_lines"))
+    sizes = sizes.withColumn("sheet_row", F.lit(0).cast("long")).withColumn("file_name", invoice_file_name(F.col("batch_id")))
+    # What a sheet cannot hold is not written, so no task receives more than a sheet of one workbook.
+    lines = layout.where(F.col("batch_id").isNotNull() & (F.col("sheet_row") <= last_sheet_row)).select(
+        "batch_id", F.col("sheet_row").cast("long"), *columns.values())
+    rows = lines.unionByName(sizes, allowMissingColumns=True)
+    if titles is None:
+        rows = rows.withColumn("cells", F.lit(None).cast("array<string>"))
+    else:
+        titles = titles.select("batch_id", F.col("sheet_row").cast("long"), "cells").join(sizes.select("batch_id"), "batch_id", "left_semi")
+        rows = rows.unionByName(titles, allowMissingColumns=True)
+    return rows.repartition("batch_id").sortWithinPartitions("batch_id", "sheet_row"), render
 
 
 def render_invoice_workbooks(
@@ -74,51 +126,43 @@ def render_invoice_workbooks(
     (row number, values) are placed above the lines, e.g. a template's
     banner and column titles.  `titles` (`batch_id`, `sheet_row`, `cells`) does
     the same with texts of each workbook's own.  `content` is NULL for a
-    workbook that does not fit into one sheet.
+    workbook that does not fit into one sheet.  Reads `layout` twice.
     """
-    config = config or InvoiceConfig()
-    fields = list(config.grid_positions)
-    integer_fields = {f.name for f in layout.schema.fields if isinstance(f.dataType, (T.IntegerType, T.LongType))}
-    places = [(config.grid_positions[f] - 1, f in integer_fields) for f in fields]
-    width = config.grid_width
-    header = [(int(r), list(v)) for r, v in header_rows]
+    rows, render = _workbook_files(layout, config or InvoiceConfig(), sheet_name, header_rows, titles)
 
-    def render(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def finished() -> pd.DataFrame:
-            content = None if writer is None else writer.finish()
-            return pd.DataFrame([(batch_id, name, n_lines, content)], columns=RENDERED_SCHEMA.fieldNames())
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in render(batches):
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([value], kind) for value, kind in zip(file, (pa.string(), pa.string(), pa.int64(), pa.binary()))],
+                RENDERED_SCHEMA.fieldNames())
 
-        batch_id = writer = None
-        for batch in batches:
-            for row_batch, name_here, last_row, n_here, sheet_row, texts, *values in batch.itertuples(index=False, name=None):
-                if row_batch != batch_id:
-                    if batch_id is not None:
-                        yield finished()
-                    batch_id, name, n_lines, writer = row_batch, name_here, n_here, None
-                    if last_row <= config.last_sheet_row:
-                        writer = spreadsheet.SheetWriter(sheet_name, width, last_row)
-                        for row_no, cells in header:
-                            writer.add(row_no, cells)
-                if writer is not None and texts is not None:
-                    writer.add(sheet_row, texts[:width])
-                elif writer is not None:
-                    cells = [None] * width
-                    for (place, whole), value in zip(places, values):
-                        cells[place] = _cell_value(value, whole)
-                    writer.add(sheet_row, cells)
-        if batch_id is not None:
-            yield finished()
-
-    sizes = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last_row"), F.count(F.lit(1)).alias("n_lines"))
-    rows = layout.select("batch_id", "sheet_row", F.lit(None).cast("array<string>").alias("cells"), *fields)
-    if titles is not None:
-        rows = rows.unionByName(titles.select("batch_id", "sheet_row", "cells"), allowMissingColumns=True)
-    return (
-        rows.join(sizes, "batch_id")
-        .select("batch_id", invoice_file_name(F.col("batch_id")).alias("file_name"), "last_row", "n_lines", "sheet_row", "cells", *fields)
-        .repartition("batch_id").sortWithinPartitions("batch_id", "sheet_row")
-        .mapInPandas(render, RENDERED_SCHEMA)
-    )
+    return rows.mapInArrow(files, RENDERED_SCHEMA)
+
+
+def deliver_invoice_workbooks(
+    layout: DataFrame,
+    folder: str,
+    config: InvoiceConfig | None = None,
+    sheet_name: str = "Sheet1",
+    header_rows: Sequence[tuple[int, Sequence]] = (),
+    titles: DataFrame | None = None,
+) -> DataFrame:
+    """Render each workbook as `render_invoice_workbooks` does and write it as `write_workbook_files` does.
+
+    The task that renders a file writes it at once, so it holds one file at a
+    time.  Lazy, and returns what was written.
+    """
+    folder = mounted_path(folder)
+    rows, render = _workbook_files(layout, config or InvoiceConfig(), sheet_name, header_rows, titles)
+
+    def files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch_id, name, _, content in render(batches):
+            if content is not None:
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([batch_id]), pa.array([_write_file(folder, name, content)]), pa.array([len(content)], pa.int64())],
+                    WRITTEN_SCHEMA.fieldNames())
+
+    return rows.mapInArrow(files, WRITTEN_SCHEMA)
 
 
 def mounted_path(path: str) -> str:
@@ -136,6 +180,17 @@ def mounted_path(path: str) -> str:
     return path
 
 
+def _write_file(folder: str, name: str, content: bytes) -> str:
+    """Write under a unique temporary name, then rename: a reader never sees half a file."""
+    os.makedirs(folder, exist_ok=True)
+    target = os.path.join(folder, name)
+    partial = f"{target}.{uuid.uuid4().hex}.partial"
+    with open(partial, "wb") as f:
+        f.write(content)
+    os.replace(partial, target)
+    return target
+
+
 def write_workbook_files(rendered: DataFrame, folder: str) -> DataFrame:
     """Write each rendered file into `folder`; returns what was written.
 
@@ -147,16 +202,9 @@ def write_workbook_files(rendered: DataFrame, folder: str) -> DataFrame:
     folder = mounted_path(folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(folder, exist_ok=True)
         for batch in batches:
-            out = []
-            for batch_id, name, content in zip(batch["batch_id"], batch["file_name"], batch["content"]):
-                target = os.path.join(folder, name)
-                partial = f"{target}.{uuid.uuid4().hex}.partial"
-                with open(partial, "wb") as f:
-                    f.write(bytes(content))
-                os.replace(partial, target)
-                out.append((batch_id, target, len(content)))
+            out = [(batch_id, _write_file(folder, name, bytes(content)), len(content))
+                   for batch_id, name, content in zip(batch["batch_id"], batch["file_name"], batch["content"])]
             yield pd.DataFrame(out, columns=WRITTEN_SCHEMA.fieldNames())
 
     return rendered.where("content IS NOT NULL").select("batch_id", "file_name", "content").mapInPandas(write, WRITTEN_SCHEMA)
