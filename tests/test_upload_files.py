@@ -58,6 +58,20 @@ def test_files_fill_up_in_order_over_many_runs(spark, max_lines):
     assert {(r.batch_id, r.order_group): (r.file_no, r.upload_group, r.first_row) for r in rows} == packed(invoices, max_lines)
 
 
+def test_a_large_shop_is_packed_in_runs_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(uploads, "RUN_BITS", 2)
+    invoices = [("/s/ecom_processed_data/a.xlsm", group, 1 + group % 5) for group in range(50)]
+    pack = uploads._pack
+
+    def watched(run, max_lines):
+        assert len(run) <= 4
+        return pack(run, max_lines)
+
+    monkeypatch.setattr(uploads, "_pack", watched)
+    rows = uploads.upload_files(layout_of(spark, invoices), 9).collect()
+    assert {(r.batch_id, r.order_group): (r.file_no, r.upload_group, r.first_row) for r in rows} == packed(invoices, 9)
+
+
 def test_spreadsheets_hold_titles_and_whole_invoices(spark):
     out = tempfile.mkdtemp(prefix="uploads-")
     a, b = "/s/ecom_processed_data/a.xlsm", "/s/ecom_processed_data/b.xlsm"

@@ -26,6 +26,8 @@ from vatline.session import stored
 # Lines that the invoice template has room for.
 MAX_LINES = 9990
 FIRST_ROW = 11
+# A run of invoices that one Python call packs has up to 2**16 of them, however large the shop.
+RUN_BITS = 16
 ORDERS_FOLDER = "/ecom_processed_data/"
 
 
@@ -114,17 +116,17 @@ def upload_files(layout: DataFrame, max_lines: int = MAX_LINES) -> DataFrame:
     invoices = (
         layout.groupBy("batch_id", "order_group").agg(F.count(F.lit(1)).alias("n_lines"), F.min("sheet_row").alias("layout_row"))
         .withColumn("data_root", data_root(F.col("batch_id")))
-        # Sorted ranges of about equal size are the runs.  Storing them fixes where they are cut.
+        # Sorted ranges are cut into runs of up to 2**RUN_BITS invoices.  Storing them fixes where they are cut.
         .repartitionByRange(*order).sortWithinPartitions(*order)
-        .withColumn("place", F.monotonically_increasing_id()).withColumn("run", F.spark_partition_id())
+        .withColumn("place", F.monotonically_increasing_id()).withColumn("run", F.shiftright("place", RUN_BITS))
     )
     invoices = stored(invoices, "shop-invoices")
     tables = invoices.select("data_root", "run", "place", "n_lines").groupBy("data_root", "run").applyInPandas(
-        lambda run: _run_table(run, max_lines), "data_root string, run int, n_invoices long, n_lines long, "
+        lambda run: _run_table(run, max_lines), "data_root string, run long, n_invoices long, n_lines long, "
         "ends array<long>, files array<long>, left array<long>")
     begins = tables.repartition("data_root").sortWithinPartitions("data_root", "run").mapInPandas(
         partial(_follow, max_lines=max_lines),
-        "data_root string, run int, invoices_before long, files_before long, used long")
+        "data_root string, run long, invoices_before long, files_before long, used long")
     return invoices.join(begins, ["data_root", "run"]).groupBy("data_root", "run").applyInPandas(
         lambda run: _pack(run, max_lines), "data_root string, file_no long, upload_group long, batch_id string, "
         "order_group long, first_row long, n_lines long, layout_row long")

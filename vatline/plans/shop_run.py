@@ -129,8 +129,7 @@ def run_shop_folders(
     layout = stored(invoice.invoice_layout(_invoice_detail(lines, discounts, products, config)), "invoice-layout")
     too_long = layout.groupBy("batch_id").agg(F.max("sheet_row").alias("last")).where(F.col("last") > config.last_sheet_row)
     layout = layout.join(too_long, "batch_id", "left_anti")
-    written = spreadsheet_sinks.write_workbook_files(
-        spreadsheet_sinks.render_invoice_workbooks(layout, config), paths.spreadsheets)
+    written = spreadsheet_sinks.deliver_invoice_workbooks(layout, paths.spreadsheets, config)
     # Storing the list of files writes them, once.
     delivered = layout.join(stored(written, "delivered-files").select("batch_id"), "batch_id", "left_semi")
 
@@ -154,8 +153,8 @@ def deliver_upload_files(
     """
     layout = stored(layout, "invoice-layout")
     placed = stored(uploads.upload_files(layout, max_lines), "upload-files")
-    rendered = spreadsheet_sinks.render_invoice_workbooks(
-        uploads.upload_layout(layout, placed), config, titles=uploads.upload_titles(template, placed))
+    lines = stored(uploads.upload_layout(layout, placed), "upload-layout")
+    written = spreadsheet_sinks.deliver_invoice_workbooks(lines, folder, config, titles=uploads.upload_titles(template, placed))
     # Storing the list of files writes them, once.
-    stored(spreadsheet_sinks.write_workbook_files(rendered, folder), "delivered-files")
+    stored(written, "delivered-files")
     return placed.drop("layout_row")
