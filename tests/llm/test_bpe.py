@@ -61,3 +61,14 @@ def test_report_and_token_column(spark):
     assert sorted((r.doc_id or 0, r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in got) == sorted(expected)
     tokens = bpe.tokenise(documents(spark, {1: "Some text", 2: None})).collect()
     assert {r.doc_id: r.token_ids for r in tokens} == {1: reference.encode_ordinary("Some text"), 2: []}
+
+
+def test_words_in_use_stay_remembered(monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_BYTES", 4000)
+    codec, learned = bpe.Codec(ranks_file()), []
+    contract = codec._contract
+    monkeypatch.setattr(codec, "_contract", lambda words, data: (learned.extend(words), contract(words, data)))
+    for k in range(12):
+        encode(codec, [" qzxvqzxv" + "".join(f" qj{chr(97 + k)}x{chr(97 + n)}zq" for n in range(12))])
+    assert learned.count(" qzxvqzxv") == 1
+    assert len(codec._known) + len(codec._older) < 60

@@ -14,8 +14,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import duckdb
 import numpy as np
@@ -30,8 +31,8 @@ from vatline.llm.arrays import slices
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
-# Words are remembered up to about so many bytes, each with the overhead of its entry; new ones are contracted
-# together up to so many bytes of text.
+# Words are remembered up to about so many bytes, each with the overhead of its entry; those not met again since
+# half of that was filled are forgotten.  New ones are contracted together up to so many bytes of text.
 KNOWN_BYTES = 100_000_000
 ENTRY_BYTES = 200
 LEARNED_AT_ONCE = 300_000
@@ -110,7 +111,9 @@ class Codec:
                 self._tokens[token.decode()] = np.uint32(rank).tobytes()
             except UnicodeDecodeError:
                 pass  # Part of a character: never a word by itself.
-        self._known, self._known_bytes = dict(self._tokens), 0
+        self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._known_bytes = 0
         pairs = [(ranks[t[:k]], ranks[t[k:]], rank) for t, rank in ranks.items() for k in range(1, len(t))
                  if t[:k] in ranks and t[k:] in ranks]
         self._db = duckdb.connect(":memory:", config={"threads": 1, "memory_limit": "150MB"})
@@ -142,13 +145,25 @@ class Codec:
         self._table("byte_tokens", word=word, pos=np.arange(len(everything), dtype=np.int32),
                     token=self._byte_ids[everything])
         out = self._db.sql(CONTRACT_SQL).to_arrow_table()
-        ids = out.column("token").to_numpy().astype(np.uint32)
-        ends = np.searchsorted(out.column("word").to_numpy(), np.arange(len(data)), side="right")
+        ids = out.column("token").to_numpy().astype(np.uint32).tobytes()
+        ends = 4 * np.searchsorted(out.column("word").to_numpy(), np.arange(len(data)), side="right")
         start = 0
         for w, end in zip(words, ends.tolist()):
-            self._known[w] = ids[start:end].tobytes()
+            self._known[w] = ids[start:end]
             start = end
 
+    def _unknown(self, words: Iterable[str]) -> list[str]:
+        """Words that are neither remembered nor tokens; the others are remembered from now on."""
+        absent = [word for word in words if word not in self._known]
+        unknown = []
+        for word in absent:
+            ids = self._older.get(word) or self._tokens.get(word)
+            if ids is None:
+                unknown.append(word)
+            else:
+                self._known[word] = ids
+        return unknown
+
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> list[bytes]:
         """Token ids, as little-endian unsigned 32-bit integers, of each text of UTF-8 bytes laid end to end."""
         if not len(data):
@@ -156,20 +171,27 @@ class Codec:
         cuts = _run_borders(data, offsets)
         runs = pa.Array.from_buffers(pa.string(), len(cuts) - 1,
                                      [None, pa.py_buffer(cuts.astype(np.int32)), pa.py_buffer(data)]).dictionary_encode()
-        distinct = runs.dictionary.to_pylist()
-        if self._known_bytes > KNOWN_BYTES:
-            self._known, self._known_bytes = dict(self._tokens), 0
-        split = {run: self._pattern.findall(run) for run in distinct if run not in self._known}
-        new = set().union(*split.values()).difference(self._known)
+        distinct = runs.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if self._known_bytes > KNOWN_BYTES // 2:
+            self._older, self._known, self._known_bytes = self._known, {}, 0
+        before = len(self._known)
+        split = {run: self._pattern.findall(run) for run in self._unknown(distinct)}
+        new = self._unknown(set(chain.from_iterable(split.values())))
         if new:
             self._learn(sorted(new))
         for run, words in split.items():
-            self._known[run] = b"".join(map(self._known.__getitem__, words))
-        self._known_bytes += sum(len(word) + ENTRY_BYTES for word in (*split, *new))
+            if len(words) > 1:
+                self._known[run] = b"".join(map(self._known.__getitem__, words))
+        self._known_bytes += sum(map(len, split)) + ENTRY_BYTES * (len(self._known) - before)
         encoded = list(map(self._known.__getitem__, distinct))
-        order = runs.indices.to_pylist()
-        at = np.searchsorted(cuts, offsets).tolist()
-        return [b"".join([encoded[k] for k in order[start:end]]) for start, end in zip(at[:-1], at[1:])]
+        # The ids of all runs in the order of the texts, taken from those of the distinct runs laid end to end.
+        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
+        order = runs.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(sizes[order])])
+        shift = (np.cumsum(sizes) - sizes)[order] - ends[:-1]
+        ids = np.frombuffer(b"".join(encoded), np.uint32)[np.repeat(shift, sizes[order]) + np.arange(ends[-1])].tobytes()
+        at = (4 * ends[np.searchsorted(cuts, offsets)]).tolist()
+        return [ids[start:end] for start, end in zip(at[:-1], at[1:])]
 
     def decode(self, encoded: list[bytes]) -> list[bytes]:
         """The bytes that each list of ids stands for."""
