@@ -54,3 +54,16 @@ def test_phrases_have_their_exact_counts_and_scores(spark, monkeypatch, least, m
 def test_few_or_no_words_give_no_phrases(spark):
     for rows in ([], [(1, None), (2, ""), (3, " ,.\n"), (4, "one two")]):
         assert phrases.collocations(with_taken_names(documents(spark, rows)).withColumn("lang", F.lit("en"))).count() == 0
+
+
+def test_only_words_of_the_strongest_phrases_are_spelled(spark, monkeypatch):
+    frames = {}
+
+    def keep(df, name):
+        return frames.setdefault(name, df.cache())
+
+    monkeypatch.setattr(phrases, "stored", keep)
+    rows = [(f"a{k} b{k}. " * 5 + f"a{k}. " * k, "en") for k in range(40)]
+    found = phrases.collocations(spark.createDataFrame(rows, "text string, lang string"), least=4, most=3).collect()
+    assert sorted(map(tuple, found)) == plain(rows, 4, 3)
+    assert sorted(r.spelling for r in frames["spellings"].collect()) == ["a0", "a1", "a2", "b0", "b1", "b2"]

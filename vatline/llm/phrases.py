@@ -38,6 +38,7 @@ _KINDS = (~_MARKS).astype(np.uint8)
 _KINDS[list(b" \t")] = 0
 _PAIR_KEY = np.uint64(0x9E3779B97F4A7C15)
 GRAM = [f"w{k}" for k in range(WORDS)]
+EDGE = [*GRAM, "lang", "n"]
 
 
 def _pieces(data: np.ndarray, offsets: np.ndarray, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -80,7 +81,6 @@ def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_edges(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iterator[pa.RecordBatch]:
     """Rows (lang, text) to counted runs of one to four words; a language's own number counts all its words."""
-    names = [*GRAM, "n"]
     for words, follows, langs in _word_runs(batches):
         goes_on = follows & may_hold(frequent.value, _pair_hashes(words))
         gram, key, whole = [words], words, np.ones(len(words), bool)
@@ -92,10 +92,11 @@ def _count_edges(batches: Iterator[pa.RecordBatch], frequent: Broadcast) -> Iter
         # In the order of their words, equal hashes lie close together and compress well.
         order = np.lexsort((gram[1][first], words[first]))
         yield pa.RecordBatch.from_arrays(
-            [*(pa.array(g[first[order]].view(np.int64)) for g in gram), pa.array(counts[order])], names=names)
+            [*(pa.array(g[first[order]].view(np.int64)) for g in (*gram, langs)), pa.array(counts[order])], names=EDGE)
         langs, counts = np.unique(langs, return_counts=True)
         none = pa.array(np.zeros(len(langs), np.int64))
-        yield pa.RecordBatch.from_arrays([pa.array(langs.view(np.int64)), *[none] * (WORDS - 1), pa.array(counts)], names=names)
+        langs = pa.array(langs.view(np.int64))
+        yield pa.RecordBatch.from_arrays([langs, *[none] * (WORDS - 1), langs, pa.array(counts)], names=EDGE)
 
 
 def _add_flow(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
@@ -104,7 +105,7 @@ def _add_flow(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
     A partition holds all edges with the same first two words, so only counts of
     single words are parts of a whole; longer phrases under `least` are left out.
     """
-    unfinished = [np.empty((0, WORDS + 1), np.int64) for _ in GRAM]
+    unfinished = [np.empty((0, len(EDGE)), np.int64) for _ in GRAM]
     for batch in chain(batches, [None]):
         for k in range(WORDS):
             done = unfinished[k]
@@ -114,10 +115,10 @@ def _add_flow(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.Reco
                 edges = np.concatenate([done, edges])
                 first = np.flatnonzero(np.concatenate([[True], (edges[1:, :WORDS] != edges[:-1, :WORDS]).any(axis=1)]))
                 done = edges[first]
-                done[:, WORDS] = np.add.reduceat(edges[:, WORDS], first)
+                done[:, -1] = np.add.reduceat(edges[:, -1], first)
                 done, unfinished[k] = done[:-1], done[-1:]
-            done = done[(done[:, k] != 0) & ((done[:, WORDS] >= least) | (k == 0))]
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in done.T], names=[*GRAM, "n"])
+            done = done[(done[:, k] != 0) & ((done[:, -1] >= least) | (k == 0))]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in done.T], names=EDGE)
 
 
 def _spell(batches: Iterator[pa.RecordBatch], wanted: Broadcast) -> Iterator[pa.RecordBatch]:
@@ -174,12 +175,12 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     texts = rows.select("lang", "text")
     pairs = texts.mapInArrow(_count_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
     frequent = spark.sparkContext.broadcast(bit_table(pairs.where(F.col("n") >= least).select("pair"), PAIR_TABLE_BITS))
-    schema = ", ".join(f"{name} long" for name in [*GRAM, "n"])
+    schema = ", ".join(f"{name} long" for name in EDGE)
     edges = texts.mapInArrow(partial(_count_edges, frequent=frequent), schema)
     flow = edges.repartition("w0", "w1").sortWithinPartitions(*GRAM).mapInArrow(partial(_add_flow, least=least), schema)
     words = [F.col(w) for w in GRAM]
     counts = stored(
-        flow.groupBy(*GRAM).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        flow.groupBy(*GRAM).agg(F.first("lang").alias("lang_key"), F.sum("n").alias("a")).where(F.col("a") >= least)
         .select("*", sum(((F.col(w) != 0).cast("int") for w in GRAM), F.lit(0)).alias("size"), _key(words).alias("key")), "phrase-counts")
 
     phrases = counts.where("size > 1")
@@ -194,11 +195,14 @@ def collocations(documents: DataFrame, text_col: str = "text", lang_col: str = "
     parts = counts.select("key", "a")
     score = F.expr("(CAST(2000000 AS DECIMAL(10,0)) * CAST(a AS DECIMAL(20,0))) div CAST(l + r AS DECIMAL(20,0))")
     scored = (
-        kept.select("key", "a", *GRAM, F.explode(F.array_compact(cuts)).alias("cut")).select("key", "a", *GRAM, "cut.*")
+        kept.select("key", "lang_key", "a", *GRAM, F.explode(F.array_compact(cuts)).alias("cut")).select("key", "lang_key", "a", *GRAM, "cut.*")
         .join(parts.select(F.col("key").alias("left"), F.col("a").alias("l")), "left")
         .join(parts.select(F.col("key").alias("right"), F.col("a").alias("r")), "right")
-        .groupBy("key", "a", *GRAM).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
+        .groupBy("key", "lang_key", "a", *GRAM).agg(F.min(F.struct(score.alias("score"), "k", "l", "r")).alias("cut"))
     )
+    # Only phrases that may be among the first are spelled: equal ones at the end all stay until their texts decide.
+    strongest = Window.partitionBy("lang_key").orderBy(F.desc("cut.score"), F.desc("a"))
+    scored = scored.withColumn("place", F.rank().over(strongest)).where(F.col("place") <= most)
     scored = stored(scored.select("a", *GRAM, "cut.*"), "scored-phrases")
 
     used = scored.select(F.explode(F.array(*GRAM)).alias("word")).where("word <> 0").distinct()
