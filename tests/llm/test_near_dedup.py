@@ -63,6 +63,24 @@ def test_groups_equal_those_of_all_pairs(spark, percent):
     assert got == {i: (len(sets[i]), expected[i], expected[i] == i) for i in texts}
 
 
+def test_a_crowd_just_under_the_threshold_needs_few_comparisons(spark, monkeypatch):
+    """Copies of one text with two words changed in each: most pairs are 81% alike, those with a changed word in common more."""
+    pick, words = random.Random(4), prose(77, 200).split()
+    texts = {}
+    for number in range(240):
+        changed = list(words)
+        for _ in range(2):
+            changed[pick.randrange(200)] = f"x{pick.randrange(10**6)}"
+        texts[number] = " ".join(changed)
+    compared, confirmed = [], near_dedup._confirmed
+    monkeypatch.setattr(near_dedup, "_confirmed", lambda pairs, *rest: (compared.append(pairs.count()), confirmed(pairs, *rest))[1])
+    got = {r.doc_id: r.component_id for r in near_dedup.near_groups(documents(spark, texts), percent=85).collect()}
+    sets = {i: shingles(t) for i, t in texts.items()}
+    links = [(a, b) for a, b in combinations(texts, 2) if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b])]
+    assert got == smallest_reachable(texts, links)
+    assert sum(compared) < 20 * len(texts), compared
+
+
 def test_estimate_follows_the_similarity(spark):
     words = prose(1, 2000).split()
     changed = words[:1700] + prose(2, 300).split()

@@ -7,12 +7,15 @@ longs: the number of equal 4-bit fields, corrected for chance collisions,
 estimates the similarity and discards hopeless candidates.  The remaining ones
 are confirmed on the full shingle sets.
 
-Within a band key, texts are first compared with one leader.  Only keys that
-still hold several components afterwards are compared further, and there only
-texts outside the key's largest component, so a large group of near copies
-costs a number of comparisons in proportion to its size.  Those texts first get
-a finer signature, one bit of each of 1,024 minima, since many of them are
-almost but not quite similar enough.
+Within a band key, texts are first compared with one leader, the text whose
+keys are the most crowded ones: it lies in the middle of a group of copies.
+Keys that still hold several components are searched by differences.  Two texts
+that are alike, but not both like their leader, must differ from it in the same
+shingles, so only texts that share such a shingle are compared.  Shingles that
+the leader lacks are looked at first, since few texts have the same ones.  A
+crowd of texts that each differ in their own way therefore costs comparisons in
+proportion to its size.  A finer signature, one bit of each of 1,024 minima,
+discards pairs that are almost but not quite similar enough.
 """
 
 from __future__ import annotations
@@ -163,6 +166,34 @@ def _confirm(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
         yield batch.select([0, 1, 4, 5]).take(pa.array(linked, pa.int64()))
 
 
+def _differences(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Rows (leader, node, text_a, text_b) to the shingles that only one of both texts has, as far as they are needed.
+
+    Texts a and b are linked if they differ in at most `share` * (|a| + |b|) shingles.  So their differences from the
+    leader have at least (|Da| + |Db| - share * (|a| + |b|)) / 2 shingles in common, and the first common one stands
+    so far from the end of both lists.  The lists end where no text that fits could have its first common one.
+    """
+    share = (100 - percent) / (100 + percent)
+    known: tuple[int | None, np.ndarray] = (None, np.empty(0, np.uint64))
+    for batch in batches:
+        leaders = batch.column(0).to_pylist()
+        sizes, lists = [], []
+        for k in range(len(batch)):
+            if known[0] != leaders[k]:
+                known = leaders[k], np.unique(_shingles(*text_bytes(batch.column(2).slice(k, 1)))[2])
+            own, its = np.unique(_shingles(*text_bytes(batch.column(3).slice(k, 1)))[2]), known[1]
+            differing = np.concatenate([np.setdiff1d(own, its, assume_unique=True), np.setdiff1d(its, own, assume_unique=True)])
+            common = max(1.0, len(differing) - share * len(own) * (1 + 100 / percent))
+            if len(differing) <= share * (len(own) + len(its)):
+                # Linked with the leader, so the other text is not.
+                common = max(common, (len(differing) + share * (len(its) - len(own))) / 2)
+            sizes.append(len(differing))
+            lists.append(differing[:int(len(differing) - common + 1 + 1e-6)].view(np.int64))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column(0), batch.column(1), pa.array(sizes, pa.int64()), pa.array(lists, pa.list_(pa.int64()))],
+            names=["leader", "node", "n_differing", "differing"])
+
+
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) linked on their full shingle sets, with an id of each."""
     left = texts.select(F.col("node").alias("a"), F.col("text").alias("text_a"), F.col("id").alias("id_a"))
@@ -182,8 +213,11 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
         filled.groupBy("text_key").agg(F.min(F.struct("id", "text_hash", "n_shingles", "bits", "bands")).alias("x")).select(
             F.xxhash64("text_key").alias("node"), "x.id", "x.text_hash", "x.n_shingles", "x.bits", "x.bands"), "nodes")
     keyed = nodes.select("node", F.explode("bands").alias("key"))
-    crowded = keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last")).where("leader < last")
-    members = stored(keyed.join(crowded.select("key", "leader"), "key"), "band-members")
+    crowded = keyed.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    crowds = stored(keyed.join(crowded, "key"), "crowded-keys")
+    central = crowds.join(crowds.groupBy("node").agg(F.sum("n").alias("crowd")), "node")
+    leaders = central.groupBy("key").agg(F.max(F.struct("crowd", "node")).alias("x")).select("key", F.col("x.node").alias("leader"))
+    members = stored(crowds.drop("n").join(leaders, "key"), "band-members")
 
     sketches = nodes.select("node", "n_shingles", "bits")
 
@@ -192,7 +226,7 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
 
     sizes_fit = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     hopeful = sizes_fit & (estimate(F.col("bits_a"), F.col("bits_b")) >= percent / 100 - ESTIMATE_SLACK)
-    starts = members.where("leader < node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    starts = members.where("leader <> node").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     starts = starts.join(side("a"), "a").join(side("b"), "b").where(hopeful).select("a", "b")
 
     # One row, the first, gives a node its text and its id.
@@ -201,31 +235,33 @@ def _grouped(df: DataFrame, id_col: str, text_col: str, percent: int) -> DataFra
         F.min("text").alias("text")).drop("text_hash"), "candidate-texts")
     links = _confirmed(starts, texts, percent)
 
-    # Keys that still hold several components: the texts outside the largest one meet all others.
+    # Keys that still hold several components: texts that differ from the leader in the same shingles meet.
     found = connected_components(links)
-    placed = members.select("key", "node").join(found, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component"))
-    largest = placed.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("key").agg(
-        F.max(F.struct("n", "component")).alias("most"), F.count(F.lit(1)).alias("components"))
-    split_keys = stored(placed.join(largest.where("components > 1").select("key", F.col("most.component").alias("main")),
-                                    "key"), "split-keys")
-    fine = texts.join(split_keys.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
-        fine_sketch, "node long, fine array<long>").join(nodes.select("node", "n_shingles", "bands"), "node")
-    split = stored(split_keys.join(stored(fine, "fine-sketches"), "node"), "split-members")
-    outside = split.where("component <> main").select(
-        "key", F.col("node").alias("a"), F.col("component").alias("in_a"), F.col("n_shingles").alias("n_a"),
-        F.col("fine").alias("fine_a"), F.col("bands").alias("bands_a"))
-    others = split.select(
-        "key", F.col("node").alias("b"), F.col("component").alias("in_b"), "main", F.col("n_shingles").alias("n_b"),
-        F.col("fine").alias("fine_b"), F.col("bands").alias("bands_b"))
-    # Two texts that are both outside meet once, in the order of their numbers.
-    once = (F.col("in_b") == F.col("main")) | (F.col("a") < F.col("b"))
+    placed = members.join(found, "node", "left").select("key", "leader", "node", F.coalesce("component", "node").alias("component"))
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    split = stored(placed.where("leader <> node").join(several, "key", "left_semi").select("leader", "node", "component").distinct(),
+                   "split-members")
+    both = split.join(texts.select("node", F.col("text").alias("text_b")), "node").join(
+        texts.select(F.col("node").alias("leader"), F.col("text").alias("text_a")), "leader")
+    differing = both.select("leader", "node", "text_a", "text_b").mapInArrow(
+        partial(_differences, percent=percent), "leader long, node long, n_differing long, differing array<long>")
+    fine = texts.join(split.select("node").distinct(), "node", "left_semi").select("node", "text").mapInArrow(
+        fine_sketch, "node long, fine array<long>").join(nodes.select("node", "n_shingles"), "node")
+    differing = stored(differing.join(split, ["leader", "node"]).join(fine, "node"), "differences")
+
+    def differing_side(name: str) -> DataFrame:
+        return differing.select(
+            "leader", F.col("node").alias(name), F.col("component").alias(f"in_{name}"), F.col("n_shingles").alias(f"n_{name}"),
+            F.col("fine").alias(f"fine_{name}"), F.col("n_differing").alias(f"d_{name}"),
+            F.posexplode("differing").alias(f"place_{name}", "shingle"))
+
+    common = (F.col("d_a") + F.col("d_b") - (F.col("n_a") + F.col("n_b")) * F.lit((100 - percent) / (100 + percent))) / 2
+    early = (F.col("place_a") <= F.col("d_a") - common + 1e-6) & (F.col("place_b") <= F.col("d_b") - common + 1e-6)
     alike = sizes_fit & (fine_estimate(F.col("fine_a"), F.col("fine_b")) >= percent / 100 - FINE_SLACK)
-    # Of all the keys that two texts share, only the smallest one names the pair.
-    first_key = outside["key"] == F.array_min(F.array_intersect("bands_a", "bands_b"))
-    rest = outside.join(others, (outside["key"] == others["key"]) & (F.col("in_a") != F.col("in_b")) & once & alike & first_key)
-    rest = rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _confirmed(rest.join(starts, ["a", "b"], "left_anti"), texts, percent)
+    rest = differing_side("a").join(differing_side("b"), ["leader", "shingle"]).where(
+        (F.col("a") < F.col("b")) & (F.col("in_a") != F.col("in_b")) & early & alike).select("a", "b").distinct()
+    tried = starts.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    more = _confirmed(rest.join(tried, ["a", "b"], "left_anti"), texts, percent)
 
     # Nodes give way to ids, which link the versions of a document; rows of equal words are linked by their first id.
     same = filled.groupBy("text_key").agg(F.min("id").alias("first_id"))
