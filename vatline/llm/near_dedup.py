@@ -12,9 +12,10 @@ keys are the most crowded ones: it lies in the middle of a group of copies.
 Keys that still hold several components are searched by differences.  Two texts
 that are alike, but not both like their leader, must differ from it in the same
 shingles, so only texts that share such a shingle are compared.  Shingles that
-the leader lacks are looked at first, since few texts have the same ones.  A
-crowd of texts that each differ in their own way therefore costs comparisons in
-proportion to its size.  A finer signature, one bit of each of 1,024 minima,
+the leader lacks are looked at first, since few texts have the same ones.  In
+a crowd that each differ in their own way from the leader, few pairs are left;
+where the leader has changes of its own, all others differ from it there, and
+many pairs remain.  A finer signature, one bit of each of 1,024 minima,
 discards pairs that are almost but not quite similar enough.
 """
 
