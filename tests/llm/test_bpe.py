@@ -5,9 +5,13 @@ from __future__ import annotations
 import base64
 import hashlib
 import os
+import time
+import weakref
 from functools import lru_cache
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -72,3 +76,26 @@ def test_words_in_use_stay_remembered(monkeypatch):
         encode(codec, [" qzxvqzxv" + "".join(f" qj{chr(97 + k)}x{chr(97 + n)}zq" for n in range(12))])
     assert learned.count(" qzxvqzxv") == 1
     assert len(codec._known) + len(codec._older) < 60
+
+
+def test_a_codec_serves_the_next_task_and_is_freed_when_none_follows(monkeypatch):
+    built, codec = [], bpe.Codec
+    monkeypatch.setattr(bpe, "Codec", lambda ranks: (made := codec(ranks), built.append(weakref.ref(made)))[0])
+    ranks = SimpleNamespace(value=ranks_file())
+    batch = pa.RecordBatch.from_pydict({"text": ["Some text", None]})
+
+    def encode_then_decode():
+        [encoded] = bpe.add_token_ids(iter([batch]), "text", ranks)
+        [decoded] = bpe.put_texts(iter([encoded]), "text", ranks)
+        assert decoded.column("text").to_pylist() == ["Some text", None]
+
+    monkeypatch.setattr(bpe, "KEPT_SECONDS", 60)
+    encode_then_decode()
+    assert len(built) == 1 and built[0]()
+    monkeypatch.setattr(bpe, "KEPT_SECONDS", 0.1)
+    encode_then_decode()
+    assert len(built) == 1
+    until = time.monotonic() + 20
+    while built[0]() and time.monotonic() < until:
+        time.sleep(0.05)
+    assert built[0]() is None

@@ -15,8 +15,10 @@ import base64
 import hashlib
 import os
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from functools import lru_cache
 from itertools import chain
+from threading import Timer
 
 import duckdb
 import numpy as np
@@ -38,6 +40,8 @@ ENTRY_BYTES = 200
 LEARNED_AT_ONCE = 300_000
 # Texts are decoded together up to about so many tokens.
 IDS_AT_ONCE = 250_000
+# A worker keeps its codec for so many seconds after a task.
+KEPT_SECONDS = 5
 # Pieces are partial UTF-8, so DuckDB gets each byte as the character 256 + byte.
 BYTE_SHIFT = 256
 # First bytes of the characters that count as white space in UTF-8.
@@ -204,10 +208,37 @@ class Codec:
 
 
 @lru_cache(maxsize=1)
-def _codec(ranks_file: bytes) -> Codec:
+def _built(ranks_file: bytes) -> Codec:
     return Codec(ranks_file)
 
 
+def _forget() -> None:
+    _built.cache_clear()
+    pa.default_memory_pool().release_unused()
+
+
+_forgetting = Timer(0, _forget)
+
+
+@contextmanager
+def _codec(ranks_file: bytes) -> Iterator[Codec]:
+    """The codec for one task.
+
+    The worker's next task finds it with all words that it remembers.  If none
+    follows soon, its memory is freed for other stages, since Spark lets idle
+    workers live on.
+    """
+    global _forgetting
+    _forgetting.cancel()
+    try:
+        yield _built(ranks_file)
+    finally:
+        _forgetting.cancel()
+        _forgetting = Timer(KEPT_SECONDS, _forget)
+        _forgetting.daemon = True
+        _forgetting.start()
+
+
 def _encoded(batch: pa.RecordBatch, column: str, codec: Codec) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     at = batch.schema.get_field_index(column)
     texts = pc.fill_null(batch.column(at), "")
@@ -217,39 +248,39 @@ def _encoded(batch: pa.RecordBatch, column: str, codec: Codec) -> Iterator[tuple
 
 def add_token_ids(batches: Iterator[pa.RecordBatch], column: str, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Append `token_ids` to each batch."""
-    codec = _codec(ranks.value)
-    for batch in batches:
-        for part, encoded in _encoded(batch, column, codec):
-            places = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
-            ids = np.frombuffer(b"".join(encoded), np.uint32).astype(np.int32)
-            yield part.append_column("token_ids", pa.ListArray.from_arrays(pa.array(places), pa.array(ids)))
+    with _codec(ranks.value) as codec:
+        for batch in batches:
+            for part, encoded in _encoded(batch, column, codec):
+                places = np.concatenate([[0], np.cumsum([len(e) // 4 for e in encoded])]).astype(np.int32)
+                ids = np.frombuffer(b"".join(encoded), np.uint32).astype(np.int32)
+                yield part.append_column("token_ids", pa.ListArray.from_arrays(pa.array(places), pa.array(ids)))
 
 
 def put_texts(batches: Iterator[pa.RecordBatch], column: str, ranks: Broadcast) -> Iterator[pa.RecordBatch]:
     """Replace the texts of each batch by those that `token_ids` stand for."""
-    codec = _codec(ranks.value)
-    for batch in batches:
-        at = batch.schema.get_field_index(column)
-        sizes = pc.fill_null(pc.list_value_length(batch.column("token_ids")), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // IDS_AT_ONCE)) + 1
-        for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
-            part = batch.slice(start, end - start)
-            encoded = [b"" if ids.values is None else ids.values.to_numpy().astype(np.uint32).tobytes()
-                       for ids in part.column("token_ids")]
-            texts = [text.decode() if old else None for text, old in zip(codec.decode(encoded), part.column(at).is_valid().to_pylist())]
-            yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+    with _codec(ranks.value) as codec:
+        for batch in batches:
+            at = batch.schema.get_field_index(column)
+            sizes = pc.fill_null(pc.list_value_length(batch.column("token_ids")), 0).to_numpy(zero_copy_only=False)
+            cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // IDS_AT_ONCE)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)]):
+                part = batch.slice(start, end - start)
+                encoded = [b"" if ids.values is None else ids.values.to_numpy().astype(np.uint32).tobytes()
+                           for ids in part.column("token_ids")]
+                texts = [text.decode() if old else None for text, old in zip(codec.decode(encoded), part.column(at).is_valid().to_pylist())]
+                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
 
 
 def _digests(batches: Iterator[pa.RecordBatch], ranks: Broadcast) -> Iterator[pa.RecordBatch]:
-    codec = _codec(ranks.value)
-    for batch in batches:
-        for part, encoded in _encoded(batch, "text", codec):
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column(0),
-                "n_tokens": pa.array([len(e) // 4 for e in encoded], pa.int64()),
-                "ids_sha256": [hashlib.sha256(e).hexdigest() for e in encoded],
-                "decoded_sha256": [hashlib.sha256(t).hexdigest() for t in codec.decode(encoded)],
-            })
+    with _codec(ranks.value) as codec:
+        for batch in batches:
+            for part, encoded in _encoded(batch, "text", codec):
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part.column(0),
+                    "n_tokens": pa.array([len(e) // 4 for e in encoded], pa.int64()),
+                    "ids_sha256": [hashlib.sha256(e).hexdigest() for e in encoded],
+                    "decoded_sha256": [hashlib.sha256(t).hexdigest() for t in codec.decode(encoded)],
+                })
 
 
 def _ranks(df: DataFrame, tokenizer_dir: str | None) -> Broadcast:
